@@ -1,0 +1,25 @@
+"""Joins of a large fact table to a dimension whose size is checked first."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped to every executor.
+DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
+                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when it is proven small.
+
+    The dimension's rows are counted first (a job over the dimension alone).
+    Up to ``max_broadcast_rows`` it is broadcast and the fact table is never
+    shuffled; above that, a shuffle join is left to the planner, whose
+    adaptive skew handling splits partitions of hot keys.
+    """
+    if dim.count() <= max_broadcast_rows:
+        return fact.join(F.broadcast(dim), on, how)
+    return fact.join(dim, on, how)
