@@ -73,3 +73,9 @@ HUMIDITY_CHANGES_SQL = (
       "AND NOT isnan(current_humidity) AND NOT isnan(previous_humidity) "
       "AND abs(current_humidity - previous_humidity) > 10 "
       "ORDER BY humidity_change DESC, record_datetime, location")
+
+
+def key_by_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor rows as messages keyed record_0, record_1, ... in time order."""
+    from meterlens.streaming.messages import key_by_sequence as keyed
+    return keyed(_sensors(spark, folder).withColumnRenamed("timestamp", "record_datetime"))

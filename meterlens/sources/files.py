@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType,
-                   header: bool = False) -> DataFrame:
+                   header: bool = False, options: dict[str, str] | None = None) -> DataFrame:
     """Read comma-separated text by position into a fixed, nullable schema.
 
     No inference pass: the schema is applied as the file is split and read in
@@ -28,6 +28,7 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType,
             .option("header", str(header).lower())
             .option("mode", "PERMISSIVE")
             .option("enforceSchema", "true")
+            .options(**(options or {}))
             .csv(path))
 
 
@@ -45,9 +46,11 @@ def csv_scan_inferred(spark: SparkSession, path: str, multiline: bool = False) -
             .csv(path))
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error",
+              options: dict[str, str] | None = None) -> None:
     """Write comma-separated text; NULL as an empty field, with optional header."""
     (df.write.mode(mode)
+     .options(**(options or {}))
      .option("header", str(header).lower())
      .option("escape", '"')
      .option("nullValue", "")
