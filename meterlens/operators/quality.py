@@ -1,8 +1,10 @@
 """Table profiling: overview, describe, missing counts and a full quality report.
 
-Each profile is one aggregation pass that computes every column's figures
-together, followed by a reshape of that single result row into one row per
-column.  Nothing is collected to the driver.
+Every profile reads the table once.  Each input row is turned by a
+generator into one small row per profiled column (name, value, flags), and
+the figures are aggregated per column name.  Partial aggregation runs before
+the shuffle, so each task sends at most one row per column, and the plan
+stays small however many columns the table has.
 """
 
 from __future__ import annotations
@@ -25,93 +27,88 @@ def _is_floating(dtype: T.DataType) -> bool:
     return isinstance(dtype, _FLOATING)
 
 
+def _c(name: str) -> Column:
+    return F.col(f"`{name}`")
+
+
 def missing(col: str, dtype: T.DataType) -> Column:
     """NULL, or NaN for floating columns (strings are never tested with ``isnan``)."""
-    c = F.col(col)
+    c = _c(col)
     return (c.isNull() | F.isnan(c)) if _is_floating(dtype) else c.isNull()
 
 
-def _rows_from_single(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
-    return agg_row.select(F.inline(F.array(*structs)))
+def _long_form(df: DataFrame, fields: Sequence[T.StructField], extra: dict[str, Column] | None = None,
+               numeric_value: bool = True) -> DataFrame:
+    """One row per (input row, column): ``column_name, position, value, is_missing,
+    is_present`` plus the ``extra`` per-row columns."""
+    items = []
+    for f in fields:
+        position = df.columns.index(f.name) + 1
+        value = (_c(f.name).cast("double") if numeric_value and isinstance(f.dataType, _NUMERIC)
+                 else F.lit(None).cast("double"))
+        items.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(position).alias("position"),
+                              value.alias("value"), missing(f.name, f.dataType).alias("is_missing"),
+                              _c(f.name).isNotNull().alias("is_present")))
+    extra = extra or {}
+    return df.select(*[v.alias(k) for k, v in extra.items()], F.inline(F.array(*items)))
 
 
-def _n(name: str) -> str:
-    return f"`{name}`"
+def _types(fields: Sequence[T.StructField], name: str = "data_type") -> Column:
+    return F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])
 
 
 def table_overview(df: DataFrame) -> DataFrame:
     """Per column: position, type and non-NULL count, with row and column totals."""
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.count(F.col(_n(f.name))).alias(f"_nn{i}") for i, f in enumerate(fields)]
-    row = df.agg(*aggs)
-    structs = [F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
-                        F.lit(f.dataType.simpleString()).alias("data_type"),
-                        F.col(f"_nn{i}").alias("non_null_count"), F.col("_rows").alias("row_count"),
-                        F.lit(len(fields)).alias("column_count"))
-               for i, f in enumerate(fields)]
-    return _rows_from_single(row, structs)
+    long = _long_form(df, fields, numeric_value=False)
+    return (long.groupBy("column_name", "position")
+            .agg(F.count_if("is_present").alias("non_null_count"), F.count(F.lit(1)).alias("row_count"))
+            .select("column_name", F.col("position").cast("int"),
+                    _types(fields)[F.col("column_name")].alias("data_type"),
+                    "non_null_count", "row_count", F.lit(len(fields)).alias("column_count")))
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """Per column, the NULL values (and NaN values of floating columns)."""
-    fields = df.schema.fields
-    row = df.agg(*[F.count_if(missing(_n(f.name), f.dataType)).alias(f"_m{i}")
-                   for i, f in enumerate(fields)])
-    structs = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"_m{i}").alias("missing_count"))
-               for i, f in enumerate(fields)]
-    return _rows_from_single(row, structs)
+    long = _long_form(df, df.schema.fields, numeric_value=False)
+    return long.groupBy("column_name").agg(F.count_if("is_missing").alias("missing_count"))
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min and max of every numeric column, typed."""
     fields = [f for f in df.schema.fields
               if (cols is None and isinstance(f.dataType, _NUMERIC)) or (cols is not None and f.name in cols)]
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(_n(f.name)).cast("double")
-        aggs += [F.count(c).alias(f"_c{i}"), F.avg(c).alias(f"_a{i}"), F.stddev_samp(c).alias(f"_s{i}"),
-                 F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
-    row = df.agg(*aggs)
-    structs = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"_c{i}").alias("count"),
-                        F.col(f"_a{i}").alias("mean"), F.col(f"_s{i}").alias("stddev"),
-                        F.col(f"_lo{i}").alias("min"), F.col(f"_hi{i}").alias("max"))
-               for i, f in enumerate(fields)]
-    return _rows_from_single(row, structs)
+    long = _long_form(df, fields)
+    v = F.col("value")
+    return long.groupBy("column_name").agg(
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
 
 
 def quality_profile(df: DataFrame, stage: str, hour_cols: Sequence[str] = tuple(HOURS)) -> DataFrame:
     """Per column of one stage: type, counts of rows, non-NULL, missing and
     negative values, rows with a negative hour, and summary statistics for
-    floating columns."""
+    floating columns (NULL for other columns)."""
     fields = df.schema.fields
     has_hours = all(h in df.columns for h in hour_cols)
-    neg_rows = F.count_if(any_negative(hour_cols)) if has_hours else F.lit(None).cast("bigint")
-    aggs = [F.count(F.lit(1)).alias("_rows"), neg_rows.alias("_negrows")]
-    for i, f in enumerate(fields):
-        c = F.col(_n(f.name))
-        aggs += [F.count(c).alias(f"_nn{i}"), F.count_if(missing(_n(f.name), f.dataType)).alias(f"_m{i}")]
-        if _is_floating(f.dataType):
-            aggs += [F.count_if(c < 0).alias(f"_neg{i}"), F.avg(c).alias(f"_a{i}"),
-                     F.stddev_samp(c).alias(f"_s{i}"), F.min(c).cast("double").alias(f"_lo{i}"),
-                     F.max(c).cast("double").alias(f"_hi{i}")]
-    row = df.agg(*aggs)
-    null_long, null_double = F.lit(None).cast("bigint"), F.lit(None).cast("double")
-    structs = []
-    for i, f in enumerate(fields):
-        fl = _is_floating(f.dataType)
-        structs.append(F.struct(
-            F.lit(stage).alias("stage"), F.lit(f.name).alias("column_name"),
-            F.lit("double" if fl else f.dataType.simpleString()).alias("data_type"),
-            F.col("_rows").alias("row_count"), F.col(f"_nn{i}").alias("non_null_count"),
-            F.col(f"_m{i}").alias("missing_count"),
-            (F.col(f"_neg{i}") if fl else null_long).alias("negative_count"),
-            F.col("_negrows").alias("negative_rows"),
-            (F.col(f"_a{i}") if fl else null_double).alias("mean"),
-            (F.col(f"_s{i}") if fl else null_double).alias("stddev"),
-            (F.col(f"_lo{i}") if fl else null_double).alias("min"),
-            (F.col(f"_hi{i}") if fl else null_double).alias("max")))
-    return _rows_from_single(row, structs)
+    neg_row = any_negative(hour_cols) if has_hours else F.lit(None).cast("boolean")
+    long = _long_form(df, fields, {"_neg_row": neg_row})
+    v = F.col("value")
+    floating = F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(_is_floating(f.dataType)))])
+    names = F.create_map(*[x for f in fields for x in (
+        F.lit(f.name), F.lit("double" if _is_floating(f.dataType) else f.dataType.simpleString()))])
+    agg = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_if("is_present").alias("non_null_count"),
+        F.count_if("is_missing").alias("missing_count"), F.count_if(v < 0).alias("negative_count"),
+        F.count_if("_neg_row").alias("negative_rows"), F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"), F.max(v).alias("max"))
+    is_float = floating[F.col("column_name")]
+    return agg.select(
+        F.lit(stage).alias("stage"), "column_name", names[F.col("column_name")].alias("data_type"),
+        "row_count", "non_null_count", "missing_count",
+        F.when(is_float, F.col("negative_count")).alias("negative_count"),
+        (F.col("negative_rows") if has_hours else F.lit(None).cast("bigint")).alias("negative_rows"),
+        *[F.when(is_float, F.col(c)).alias(c) for c in ("mean", "stddev", "min", "max")])
 
 
 def profile_quality_report(raw: DataFrame, clean: DataFrame) -> DataFrame:
