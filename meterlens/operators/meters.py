@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.calendar import day_type
 from meterlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_dimension
-from meterlens.operators.sequence import DEFAULT_BUCKET_ROWS, neighbour_values
+from meterlens.operators.sequence import neighbour_values
 
 # The seven daily statistics and the names of their means in the tariff comparison.
 TARIFF_STATISTICS = {
@@ -149,7 +149,7 @@ def weekday_vs_weekend(daily: DataFrame) -> DataFrame:
 
 
 def neighbour_days(daily: DataFrame, value: str = "energy_sum",
-                   bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                   bucket_rows: int | None = None,
                    num_partitions: int | None = None) -> DataFrame:
     """Each meter day with the ``value`` of the meter's previous and next row.
 
@@ -166,7 +166,7 @@ def neighbour_days(daily: DataFrame, value: str = "energy_sum",
 
 
 def low_consumption_days(daily: DataFrame, threshold: float = 0.1,
-                         bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                         bucket_rows: int | None = None,
                          num_partitions: int | None = None) -> DataFrame:
     """Per meter, the rows whose own and both neighbours' energy are below ``threshold``.
 

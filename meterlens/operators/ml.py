@@ -30,6 +30,29 @@ TREE_DEPTH = 5
 TREE_BINS = 32
 
 
+# Rows per partition of a persisted training or clustering set.  Iterative
+# fits launch many small jobs; partitions sized to the data keep task counts
+# proportional to the work.
+ROWS_PER_PARTITION = 500_000
+
+
+def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Persist ``df`` with a partition count proportional to its row count.
+
+    The rows are counted once; a small set is coalesced (no shuffle) so that
+    each fit iteration runs few tasks, while a large one keeps its partitions.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.count()
+    wanted = max(1, -(-n // rows_per_partition))
+    if wanted >= cached.rdd.getNumPartitions():
+        return cached
+    sized = cached.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+    sized.count()
+    cached.unpersist()
+    return sized
+
+
 def _indexers(cols: Sequence[str], suffix: str = "_index") -> list[StringIndexer]:
     # frequencyDesc: the most frequent value gets 0; equal counts go in text order.
     return [StringIndexer(inputCol=c, outputCol=f"{c}{suffix}", stringOrderType="frequencyDesc",

@@ -1,8 +1,8 @@
 """Table profiling: overview, describe, missing counts and a full quality report.
 
-Every profile reads the table once.  Each input row is turned by a
-generator into one small row per profiled column (name, value, flags), and
-the figures are aggregated per column name.  Partial aggregation runs before
+Every profile reads the table once.  Each input row is unpivoted into one
+small row per profiled column (name, value, flags), and the figures are
+aggregated per column name.  Partial aggregation runs before
 the shuffle, so each task sends at most one row per column, and the plan
 stays small however many columns the table has.
 """
@@ -40,17 +40,26 @@ def missing(col: str, dtype: T.DataType) -> Column:
 def _long_form(df: DataFrame, fields: Sequence[T.StructField], extra: dict[str, Column] | None = None,
                numeric_value: bool = True) -> DataFrame:
     """One row per (input row, column): ``column_name, position, value, is_missing,
-    is_present`` plus the ``extra`` per-row columns."""
-    items = []
+    is_present`` plus the ``extra`` per-row columns.
+
+    Each column becomes a struct of the same type, and ``unpivot`` turns the
+    structs into rows with a single expand step that stays in generated code.
+    """
+    cells = {}
     for f in fields:
         position = df.columns.index(f.name) + 1
         value = (_c(f.name).cast("double") if numeric_value and isinstance(f.dataType, _NUMERIC)
                  else F.lit(None).cast("double"))
-        items.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(position).alias("position"),
-                              value.alias("value"), missing(f.name, f.dataType).alias("is_missing"),
-                              _c(f.name).isNotNull().alias("is_present")))
-    extra = extra or {}
-    return df.select(*[v.alias(k) for k, v in extra.items()], F.inline(F.array(*items)))
+        cells[f.name] = F.struct(F.lit(position).alias("position"), value.alias("value"),
+                                 missing(f.name, f.dataType).alias("is_missing"),
+                                 _c(f.name).isNotNull().alias("is_present"))
+    extra = extra or {"_row": F.lit(True)}
+    slots = [f"_cell{i}" for i in range(len(cells))]
+    wide = df.select(*[v.alias(k) for k, v in extra.items()],
+                     *[c.alias(slot) for slot, c in zip(slots, cells.values())])
+    names = F.create_map(*[x for slot, name in zip(slots, cells) for x in (F.lit(slot), F.lit(name))])
+    long = wide.unpivot(list(extra), slots, "_slot", "_cell")
+    return long.select(*extra, names[F.col("_slot")].alias("column_name"), "_cell.*")
 
 
 def _types(fields: Sequence[T.StructField], name: str = "data_type") -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlens.operators.sequence import DEFAULT_BUCKET_ROWS, neighbour_values
+from meterlens.operators.sequence import neighbour_values
 from meterlens.schemas import ROOM_LABELS, ROOMS, SENSOR_VALUE_COLUMNS
 
 
@@ -50,7 +50,7 @@ def series_order(time_col: str = "timestamp") -> list:
 
 
 def humidity_lag(sensors: DataFrame, offset: int = 4, time_col: str = "timestamp",
-                 bucket_rows: int = DEFAULT_BUCKET_ROWS, num_partitions: int | None = None) -> DataFrame:
+                 bucket_rows: int | None = None, num_partitions: int | None = None) -> DataFrame:
     """Add ``prev_humidity_<room>``: the humidity ``offset`` rows earlier in the whole series.
 
     The offset counts rows (one hour at regular 15-minute ticks). Rows with a
@@ -64,7 +64,7 @@ def humidity_lag(sensors: DataFrame, offset: int = 4, time_col: str = "timestamp
 
 
 def humidity_changes(sensors: DataFrame, offset: int = 4, threshold: float = 10.0,
-                     time_col: str = "timestamp", bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                     time_col: str = "timestamp", bucket_rows: int | None = None,
                      num_partitions: int | None = None) -> DataFrame:
     """Room readings whose humidity moved by more than ``threshold`` points against
     the reading ``offset`` rows earlier, largest change first."""

@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
-DEFAULT_BUCKET_ROWS = 1 << 20
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -36,8 +35,11 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 
 def ordered_index(df: DataFrame, order: Sequence[Column], index_col: str = "_seq",
-                  num_partitions: int | None = None) -> DataFrame:
-    """Add ``index_col``: the row's 0-based position in the total order ``order``."""
+                  num_partitions: int | None = None, total_col: str | None = None) -> DataFrame:
+    """Add ``index_col``: the row's 0-based position in the total order ``order``.
+
+    With ``total_col``, also add the total number of rows as that column.
+    """
     n = _partitions(df, num_partitions)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
@@ -46,18 +48,22 @@ def ordered_index(df: DataFrame, order: Sequence[Column], index_col: str = "_seq
               .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
               .drop("_mid"))
     # One row per range partition: the number of rows before it.
-    starts = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_start", F.coalesce(
-                  F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                  F.lit(0)))
-              .select("_part", "_start"))
-    return (tagged.join(F.broadcast(starts), "_part")
+    # One row per range partition: the rows before it (and, optionally, all rows).
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    keep = ["_part", "_start"]
+    if total_col:
+        starts = starts.withColumn(total_col, F.sum("_n").over(
+            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        keep.append(total_col)
+    return (tagged.join(F.broadcast(starts.select(*keep)), "_part")
             .withColumn(index_col, F.col("_start") + F.col("_local"))
             .drop("_part", "_local", "_start"))
 
 
 def neighbour_values(df: DataFrame, order: Sequence[Column], values: dict[str, tuple[str, int]],
-                     partition_cols: Sequence[str] = (), bucket_rows: int = DEFAULT_BUCKET_ROWS,
+                     partition_cols: Sequence[str] = (), bucket_rows: int | None = None,
                      num_partitions: int | None = None) -> DataFrame:
     """Add lag/lead columns over a total order, within groups of ``partition_cols``.
 
@@ -65,25 +71,33 @@ def neighbour_values(df: DataFrame, order: Sequence[Column], values: dict[str, t
     offset looks that many rows back (lag), a negative one forward (lead).
     Rows of another group, or past either end, give NULL.  The order must
     start with ``partition_cols`` so that each group is contiguous.
+
+    ``bucket_rows`` fixes the bucket size; by default it is the row count
+    divided by the partition count (at least the largest offset), so there
+    are about as many buckets as partitions, each about one partition's rows.
     """
     if not values:
         return df
     k = max(abs(off) for _, off in values.values())
-    if bucket_rows < k:
+    if bucket_rows is not None and bucket_rows < k:
         raise ValueError("bucket_rows must be at least the largest offset")
-    idx = ordered_index(df, order, "_seq", num_partitions)
-    idx = idx.withColumn("_bucket", F.floor(F.col("_seq") / bucket_rows)).withColumn(
-        "_copy", F.lit(False))
-    pos = F.col("_seq") - F.col("_bucket") * bucket_rows
-    parts = [idx]
+    parts = _partitions(df, num_partitions)
+    idx = ordered_index(df, order, "_seq", parts, total_col="_total")
+    size = (F.lit(bucket_rows) if bucket_rows is not None
+            else F.greatest(F.lit(k), F.ceil(F.col("_total") / F.lit(parts))).cast("long"))
+    idx = (idx.withColumn("_size", size).drop("_total")
+           .withColumn("_bucket", F.floor(F.col("_seq") / F.col("_size"))).withColumn("_copy", F.lit(False)))
+    pos = F.col("_seq") - F.col("_bucket") * F.col("_size")
+    bucket_rows = F.col("_size")
+    pieces = [idx]
     if any(off > 0 for _, off in values.values()):
-        parts.append(idx.filter(pos >= bucket_rows - k)
+        pieces.append(idx.filter(pos >= bucket_rows - k)
                      .withColumn("_bucket", F.col("_bucket") + 1).withColumn("_copy", F.lit(True)))
     if any(off < 0 for _, off in values.values()):
-        parts.append(idx.filter(pos < k)
+        pieces.append(idx.filter(pos < k)
                      .withColumn("_bucket", F.col("_bucket") - 1).withColumn("_copy", F.lit(True)))
-    stacked = parts[0]
-    for extra in parts[1:]:
+    stacked = pieces[0]
+    for extra in pieces[1:]:
         stacked = stacked.unionByName(extra)
     w = Window.partitionBy("_bucket").orderBy("_seq")
     out = {}
@@ -97,4 +111,4 @@ def neighbour_values(df: DataFrame, order: Sequence[Column], values: dict[str, t
         same = same & (gap == F.col("_seq") - off)
         out[name] = F.when(same, shifted)
     return (stacked.withColumns(out).filter(~F.col("_copy"))
-            .drop("_bucket", "_copy", "_seq"))
+            .drop("_bucket", "_copy", "_seq", "_size"))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +86,7 @@ TRAIN_TEST_SPLIT_SQL = (
 
 
 def _split_frames(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    tagged = split_training_set(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = ml.persist_sized(split_training_set(spark, folder))
     return (tagged.filter(F.col("split") == "train").drop("split"),
             tagged.filter(F.col("split") == "test").drop("split"))
 
@@ -166,7 +166,7 @@ def segment_consumers(spark: SparkSession, profiles: DataFrame, k: int = 3, seed
 
     The features are built once and persisted for all fits.
     """
-    features = ml.clustering_input(profiles).persist(StorageLevel.MEMORY_AND_DISK)
+    features = ml.persist_sized(ml.clustering_input(profiles))
     elbow = ml.kmeans_elbow(features, seed, elbow_ks)
     model = ml.fit_kmeans(features, k, seed)
     assigned = ml.kmeans_assign(features, model).drop("features")
@@ -181,12 +181,12 @@ def consumer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_elbow(spark: SparkSession, folder: str) -> DataFrame:
     """Within-cluster sums of squares for k = 2..10."""
-    features = ml.clustering_input(cleaned_profiles(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    features = ml.persist_sized(ml.clustering_input(cleaned_profiles(spark, folder)))
     return ml.kmeans_elbow(features, SEED, range(2, 11))
 
 
 def _kmeans3(spark: SparkSession, folder: str):
-    features = ml.clustering_input(cleaned_profiles(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    features = ml.persist_sized(ml.clustering_input(cleaned_profiles(spark, folder)))
     return features, ml.fit_kmeans(features, 3, SEED)
 
 
@@ -217,16 +217,20 @@ def classify_consumer_types(spark: SparkSession, profiles: DataFrame, seed: int
 
     The split is persisted once; all models train and test on the same rows.
     """
-    tagged = ml.split_column(ml.prepare_training_set(profiles), SPLIT_KEY, (0.8, 0.2), seed)
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = ml.persist_sized(ml.split_column(ml.prepare_training_set(profiles), SPLIT_KEY, (0.8, 0.2), seed))
     train = tagged.filter(F.col("split") == "train")
     test = tagged.filter(F.col("split") == "test")
-    models, scores = {}, []
-    for name in names:
+
+    def fit_and_score(name: str):
         model = ml.CLASSIFIERS[name](seed=seed).fit(train)
-        models[name] = model
-        f1 = ml.weighted_f1(model.transform(test)).first()["f1"]
-        scores.append((name, float(f1)))
+        return name, model, float(ml.weighted_f1(model.transform(test)).first()["f1"])
+
+    # The fits are independent: submitting them from parallel driver threads
+    # lets their (many, small) jobs share the executors.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        results = list(pool.map(fit_and_score, names))
+    models = {name: model for name, model, _ in results}
+    scores = [(name, f1) for name, _, f1 in results]
     majority = train.groupBy("label").count().orderBy(F.col("count").desc(), "label").first()["label"]
     baseline = ml.majority_f1(test, majority).first()["f1"]
     return Classification(spark.createDataFrame(scores, "model string, f1 double"), models, float(baseline))
