@@ -41,15 +41,9 @@ def ordered_index(df: DataFrame, order: Sequence[Column], index_col: str = "_seq
     With ``total_col``, also add the total number of rows as that column.
     """
     n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    tagged = (tagged
-              .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
-              .drop("_mid"))
-    # One row per range partition: the number of rows before it.
-    # One row per range partition: the rows before it (and, optionally, all rows).
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    ranged = df.repartitionByRange(n, *order)
+    # One row per range partition: its row count, counted before any sort.
+    counts = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     keep = ["_part", "_start"]
@@ -57,6 +51,13 @@ def ordered_index(df: DataFrame, order: Sequence[Column], index_col: str = "_seq
         starts = starts.withColumn(total_col, F.sum("_n").over(
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
         keep.append(total_col)
+    # Inside a sorted range partition, monotonically_increasing_id is the
+    # partition index (high bits) and the row's position (low bits).
+    tagged = ranged.sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = (tagged
+              .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS).cast("int"))
+              .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1))
+              .drop("_mid"))
     return (tagged.join(F.broadcast(starts.select(*keep)), "_part")
             .withColumn(index_col, F.col("_start") + F.col("_local"))
             .drop("_part", "_local", "_start"))
@@ -86,19 +87,18 @@ def neighbour_values(df: DataFrame, order: Sequence[Column], values: dict[str, t
     size = (F.lit(bucket_rows) if bucket_rows is not None
             else F.greatest(F.lit(k), F.ceil(F.col("_total") / F.lit(parts))).cast("long"))
     idx = (idx.withColumn("_size", size).drop("_total")
-           .withColumn("_bucket", F.floor(F.col("_seq") / F.col("_size"))).withColumn("_copy", F.lit(False)))
+           .withColumn("_bucket", F.floor(F.col("_seq") / F.col("_size"))))
     pos = F.col("_seq") - F.col("_bucket") * F.col("_size")
-    bucket_rows = F.col("_size")
-    pieces = [idx]
+    # Each row goes to its own bucket; rows near a bucket's end (start) are
+    # also copied into the next (previous) bucket, all in one generator pass.
+    targets = [F.struct(F.col("_bucket").alias("b"), F.lit(False).alias("c"))]
     if any(off > 0 for _, off in values.values()):
-        pieces.append(idx.filter(pos >= bucket_rows - k)
-                     .withColumn("_bucket", F.col("_bucket") + 1).withColumn("_copy", F.lit(True)))
+        targets.append(F.when(pos >= F.col("_size") - k,
+                              F.struct((F.col("_bucket") + 1).alias("b"), F.lit(True).alias("c"))))
     if any(off < 0 for _, off in values.values()):
-        pieces.append(idx.filter(pos < k)
-                     .withColumn("_bucket", F.col("_bucket") - 1).withColumn("_copy", F.lit(True)))
-    stacked = pieces[0]
-    for extra in pieces[1:]:
-        stacked = stacked.unionByName(extra)
+        targets.append(F.when(pos < k, F.struct((F.col("_bucket") - 1).alias("b"), F.lit(True).alias("c"))))
+    stacked = (idx.withColumn("_t", F.explode(F.array_compact(F.array(*targets))))
+               .withColumn("_bucket", F.col("_t.b")).withColumn("_copy", F.col("_t.c")).drop("_t"))
     w = Window.partitionBy("_bucket").orderBy("_seq")
     out = {}
     for name, (source, off) in values.items():
