@@ -15,7 +15,8 @@ whole group to one task.  These helpers keep every task bounded instead:
    distribution, and the copies are dropped afterwards.
 
 Rows that tie on the whole order must be interchangeable (equal in every
-column the caller keeps), because their relative order is not fixed.
+column the caller keeps): ties are broken by input position, which is an
+arbitrary but repeatable choice among them.
 """
 
 from __future__ import annotations
@@ -41,7 +42,10 @@ def ordered_index(df: DataFrame, order: Sequence[Column], index_col: str = "_seq
     With ``total_col``, also add the total number of rows as that column.
     """
     n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order)
+    # Rows equal in the whole order are broken by their input position, so
+    # even a large group of copies is split over several ranges.
+    order = list(order) + [F.col("_tie").asc()]
+    ranged = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(n, *order)
     # One row per range partition: its row count, counted before any sort.
     counts = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -60,7 +64,7 @@ def ordered_index(df: DataFrame, order: Sequence[Column], index_col: str = "_seq
               .drop("_mid"))
     return (tagged.join(F.broadcast(starts.select(*keep)), "_part")
             .withColumn(index_col, F.col("_start") + F.col("_local"))
-            .drop("_part", "_local", "_start"))
+            .drop("_part", "_local", "_start", "_tie"))
 
 
 def neighbour_values(df: DataFrame, order: Sequence[Column], values: dict[str, tuple[str, int]],
