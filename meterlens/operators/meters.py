@@ -210,3 +210,26 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] = ()) -> DataFra
 def with_month(daily: DataFrame, col: str = "day", name: str = "month") -> DataFrame:
     """Add the 'yyyy-MM' month of a date (NULL for a NULL date)."""
     return daily.withColumn(name, F.date_format(col, "yyyy-MM"))
+
+
+def energy_by_acorn_group(daily: DataFrame, households: DataFrame,
+                          max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mean daily energy (``energy_sum``) per coarse ACORN group over joined meter days."""
+    return _means_per_household_group(daily, households, "acorn_grouped",
+                                      {"avg_energy_sum": "energy_sum"}, max_broadcast_rows)
+
+
+def meter_day_coverage(daily: DataFrame) -> DataFrame:
+    """Per meter: first and last day with a reading, the distinct days with a
+    reading, and the calendar days in between without one.
+
+    Days are reduced to distinct (meter, day) pairs map-side before counting,
+    so a meter with many rows per day costs one row per task and day.
+    """
+    days = (daily.filter(F.col("lclid").isNotNull() & F.col("day").isNotNull())
+            .select("lclid", "day").distinct())
+    return (days.groupBy("lclid")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                 F.count(F.lit(1)).alias("days_with_readings"))
+            .withColumn("missing_days",
+                        (F.datediff("last_day", "first_day") + 1 - F.col("days_with_readings")).cast("bigint")))

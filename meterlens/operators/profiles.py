@@ -139,3 +139,20 @@ def energy_by_time_band(profiles: DataFrame, bands: dict[str, list[str]] | None
                  .alias("total_energy"))
         for name, cs in bands.items()])
     return sums.select(F.inline(per_band))
+
+
+def month_coverage(profiles: DataFrame) -> DataFrame:
+    """Per consumer: first and last valid month, months present, and months
+    missing in between.  Months that are not valid 'yyyyMM' texts are ignored.
+    """
+    month = F.col("ANOMES")
+    valid = month.rlike(r"^[0-9]{6}$") & F.substring(month, 5, 2).try_cast("int").between(1, 12)
+    months = (profiles.filter(F.col("IDENTIFICADOR").isNotNull() & valid)
+              .select("IDENTIFICADOR", (F.substring(month, 1, 4).try_cast("int") * 12
+                                        + F.substring(month, 5, 2).try_cast("int") - 1).alias("_m"), "ANOMES")
+              .distinct())
+    return (months.groupBy("IDENTIFICADOR")
+            .agg(F.min("ANOMES").alias("first_month"), F.max("ANOMES").alias("last_month"),
+                 F.count(F.lit(1)).alias("months_present"), F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
+            .withColumn("months_missing", (F.col("_hi") - F.col("_lo") + 1 - F.col("months_present")).cast("bigint"))
+            .drop("_lo", "_hi"))

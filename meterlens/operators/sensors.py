@@ -82,3 +82,22 @@ def humidity_changes(sensors: DataFrame, offset: int = 4, threshold: float = 10.
             .filter(F.col("humidity_change") > F.lit(threshold))
             .orderBy(F.col("humidity_change").desc(), F.col("record_datetime").asc(),
                      F.col("location").asc()))
+
+
+def tick_gaps(sensors: DataFrame, tick_minutes: int = 15, time_col: str = "timestamp",
+              num_partitions: int | None = None) -> DataFrame:
+    """Stretches of missing ticks in a regular time series.
+
+    Distinct reading times are put in order with the range-partitioned
+    helpers; each time whose next time is more than one tick later starts a
+    gap: ``(gap_start, gap_end, missing_ticks)``, where ``gap_start`` and
+    ``gap_end`` are the readings on either side.
+    """
+    times = sensors.filter(F.col(time_col).isNotNull()).select(F.col(time_col).alias("t")).distinct()
+    nxt = neighbour_values(times, [F.col("t").asc()], {"next_t": ("t", -1)},
+                           num_partitions=num_partitions)
+    seconds = F.unix_timestamp(F.col("next_t").cast("timestamp")) - F.unix_timestamp(F.col("t").cast("timestamp"))
+    step = tick_minutes * 60
+    return (nxt.filter(seconds > step)
+            .select(F.col("t").alias("gap_start"), F.col("next_t").alias("gap_end"),
+                    (F.ceil(seconds / F.lit(step)) - 1).cast("bigint").alias("missing_ticks")))

@@ -209,3 +209,28 @@ ORDER BY lclid NULLS FIRST, day NULLS FIRST, energy_sum NULLS FIRST, energy_mean
          energy_std NULLS FIRST, energy_count NULLS FIRST
 LIMIT 10
 """
+
+
+def energy_by_acorn_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily energy per coarse ACORN group over joined meter days."""
+    return op.energy_by_acorn_group(_daily(spark, folder), _households(spark, folder))
+
+
+ENERGY_BY_ACORN_GROUP_SQL = """
+SELECT h.acorn_grouped, avg(d.energy_sum) AS avg_energy_sum
+FROM daily_energy d JOIN households h ON d.lclid = h.lclid
+GROUP BY h.acorn_grouped
+"""
+
+
+def meter_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter, the span of days with readings and the days missing inside it."""
+    return op.meter_day_coverage(_daily(spark, folder))
+
+
+METER_DAY_COVERAGE_SQL = """
+WITH d AS (SELECT DISTINCT lclid, day FROM daily_energy WHERE lclid IS NOT NULL AND day IS NOT NULL)
+SELECT lclid, min(day) AS first_day, max(day) AS last_day, count(*) AS days_with_readings,
+       (max(day) - min(day) + 1 - count(*))::BIGINT AS missing_days
+FROM d GROUP BY lclid
+"""

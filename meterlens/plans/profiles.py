@@ -213,3 +213,21 @@ def _quality_sql(stage: str, table: str, columns: list[str]) -> str:
 
 PROFILE_QUALITY_REPORT_SQL = (_CLEAN_CTE + _quality_sql("raw", "hourly_profiles", RAW_COLUMNS)
                               + "\nUNION ALL\n" + _quality_sql("clean", "clean", CLEAN_COLUMNS))
+
+
+def profile_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per consumer, the span of valid months in the raw profiles and the months missing inside it."""
+    return op.month_coverage(raw_profiles(spark, folder))
+
+
+PROFILE_MONTH_COVERAGE_SQL = """
+WITH m AS (
+  SELECT DISTINCT IDENTIFICADOR, ANOMES,
+         left(ANOMES, 4)::INT * 12 + substr(ANOMES, 5, 2)::INT - 1 AS mi
+  FROM hourly_profiles
+  WHERE IDENTIFICADOR IS NOT NULL AND regexp_matches(ANOMES, '^[0-9]{6}$')
+    AND substr(ANOMES, 5, 2)::INT BETWEEN 1 AND 12)
+SELECT IDENTIFICADOR, min(ANOMES) AS first_month, max(ANOMES) AS last_month, count(*) AS months_present,
+       (max(mi) - min(mi) + 1 - count(*))::BIGINT AS months_missing
+FROM m GROUP BY IDENTIFICADOR
+"""

@@ -79,3 +79,17 @@ def key_by_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor rows as messages keyed record_0, record_1, ... in time order."""
     from meterlens.streaming.messages import key_by_sequence as keyed
     return keyed(_sensors(spark, folder).withColumnRenamed("timestamp", "record_datetime"))
+
+
+def sensor_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of missing 15-minute ticks in the sensor log."""
+    return op.tick_gaps(_sensors(spark, folder), 15)
+
+
+SENSOR_GAP_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT timestamp AS t FROM sensor_records WHERE timestamp IS NOT NULL),
+n AS (SELECT t, lead(t) OVER (ORDER BY t) AS next_t FROM t)
+SELECT t AS gap_start, next_t AS gap_end,
+       (ceil(epoch(next_t - t) / 900.0) - 1)::BIGINT AS missing_ticks
+FROM n WHERE epoch(next_t - t) > 900
+"""

@@ -54,6 +54,10 @@ PAIRS = [
     (topics.read_topic, topics.READ_TOPIC_SQL),
     (topics.read_sensor_topic, topics.READ_SENSOR_TOPIC_SQL),
     (topics.recreate_sensor_table, topics.RECREATE_SENSOR_TABLE_SQL),
+    (meters.energy_by_acorn_group, meters.ENERGY_BY_ACORN_GROUP_SQL),
+    (meters.meter_day_coverage, meters.METER_DAY_COVERAGE_SQL),
+    (sensors.sensor_gap_report, sensors.SENSOR_GAP_REPORT_SQL),
+    (profiles.profile_month_coverage, profiles.PROFILE_MONTH_COVERAGE_SQL),
 ]
 
 
@@ -65,7 +69,8 @@ def test_job_matches_sql(spark, tables, job, sql):
 # Jobs whose inputs have many NULLs, repeats and repeated keys in the odd tables.
 ODD = ["tariff_comparison", "avg_consumption_by_acorn", "neighbour_days", "low_consumption_streaks",
        "top_households_by_readings", "profile_quality_report", "subtract_negative_rows", "humidity_changes",
-       "worst_air_quality", "read_topic", "topic_landing", "index_categories", "parse_prices_job"]
+       "worst_air_quality", "read_topic", "topic_landing", "index_categories", "parse_prices_job",
+       "meter_day_coverage", "sensor_gap_report", "profile_month_coverage"]
 
 
 @pytest.mark.parametrize("job,sql", [p for p in PAIRS if p[0].__name__ in ODD],
