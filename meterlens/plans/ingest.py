@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from meterlens.operators import sensors as sensor_ops
 from meterlens.operators.meters import with_month
 from meterlens.operators.profiles import clean_profiles
+from meterlens.operators.tables import SENSOR_TIME_RENAME, rename_columns
 from meterlens.plans.products import PRODUCT_COLUMNS, PRODUCT_PARTITIONS, clean_products
 from meterlens.schemas import DAILY_ENERGY, HOUSEHOLDS, HOURLY_PROFILES, PRODUCTS_RAW, SENSOR_VALUE_COLUMNS
 from meterlens.sources.catalog import create_database, delimited_table, json_table, load_into_table
@@ -130,8 +131,8 @@ def sensor_ingest(spark: SparkSession, csv_path: str, work: str, database: str =
     reports see every published row.
     """
     transport = transport or FileTopics(f"{work}/broker", {"sensors": 1})
-    rows = (csv_scan_typed(spark, csv_path, SENSOR_CSV, header=True, options=TIME_TEXT)
-            .withColumnRenamed("timestamp", "record_datetime"))
+    rows = rename_columns(csv_scan_typed(spark, csv_path, SENSOR_CSV, header=True, options=TIME_TEXT),
+                          SENSOR_TIME_RENAME)
     publish_topic(key_by_sequence(rows, "record_datetime"), "sensors", transport)
     decode = T.StructType(SENSOR_LANDED.fields[1:])
     decode = T.StructType([T.StructField("record_datetime", T.StringType())] + decode.fields[1:])

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.operators import sensors as op
+from meterlens.operators.tables import SENSOR_TIME_RENAME, rename_columns
 from meterlens.schemas import ROOM_LABELS, ROOMS, SENSOR_VALUE_COLUMNS
 from meterlens.sources.files import read_table
+from meterlens.streaming.messages import key_by_sequence as keyed
 
 
 def _sensors(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +79,7 @@ HUMIDITY_CHANGES_SQL = (
 
 def key_by_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor rows as messages keyed record_0, record_1, ... in time order."""
-    from meterlens.streaming.messages import key_by_sequence as keyed
-    return keyed(_sensors(spark, folder).withColumnRenamed("timestamp", "record_datetime"))
+    return keyed(rename_columns(_sensors(spark, folder), SENSOR_TIME_RENAME))
 
 
 def sensor_gap_report(spark: SparkSession, folder: str) -> DataFrame:
