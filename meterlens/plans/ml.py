@@ -182,7 +182,10 @@ def consumer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_elbow(spark: SparkSession, folder: str) -> DataFrame:
     """Within-cluster sums of squares for k = 2..10."""
     features = ml.persist_sized(ml.clustering_input(cleaned_profiles(spark, folder)))
-    return ml.kmeans_elbow(features, SEED, range(2, 11))
+    try:
+        return ml.kmeans_elbow(features, SEED, range(2, 11))
+    finally:
+        features.unpersist()
 
 
 def _kmeans3(spark: SparkSession, folder: str):
@@ -233,6 +236,7 @@ def classify_consumer_types(spark: SparkSession, profiles: DataFrame, seed: int
     scores = [(name, f1) for name, _, f1 in results]
     majority = train.groupBy("label").count().orderBy(F.col("count").desc(), "label").first()["label"]
     baseline = ml.majority_f1(test, majority).first()["f1"]
+    tagged.unpersist()
     return Classification(spark.createDataFrame(scores, "model string, f1 double"), models, float(baseline))
 
 
