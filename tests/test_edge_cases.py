@@ -207,3 +207,33 @@ def test_rows_kept_whole_by_describe(spark):
     df = spark.createDataFrame([Row(a=1.0), Row(a=None), Row(a=3.0)])
     got = quality.describe_columns(df).first()
     assert (got["count"], got["mean"], got["min"], got["max"]) == (2, 2.0, 1.0, 3.0)
+
+
+def test_inferred_csv_reads_quoted_commas_quotes_and_newlines(spark, tmp_path):
+    from meterlens.sources.files import csv_scan_inferred
+    path = tmp_path / "products.csv"
+    # Made-up product rows for the test.
+    path.write_text('product_id,product_name,rating\nB01,"Fan, 2 ""speed""\nmodel",4.1\nB02,Plain,3\n',
+                    encoding="utf-8")
+    rows = csv_scan_inferred(spark, str(path), multiline=True).collect()
+    assert [(r["product_id"], r["product_name"]) for r in rows] == [("B01", 'Fan, 2 "speed"\nmodel'), ("B02", "Plain")]
+
+
+def test_sql_over_a_view(spark):
+    from meterlens.sources.catalog import sql_over_view
+    df = spark.createDataFrame([("T1", 1.0), ("T1", 3.0), ("T2", 5.0)], "CNAE string, v double")
+    got = sql_over_view(df, "profile_values", "SELECT CNAE, avg(v) AS v FROM profile_values GROUP BY CNAE ORDER BY CNAE")
+    assert [tuple(r) for r in got.collect()] == [("T1", 2.0), ("T2", 5.0)]
+
+
+def test_sensor_times_decode_without_time_zone(spark):
+    from meterlens.plans.topics import SENSOR_ROW
+    from meterlens.streaming.topics import decode_values
+    # Made-up sensor message values: a good time, an impossible date, a number, a missing field.
+    values = ['{"record_datetime": "2023-03-26 02:30:00"}', '{"record_datetime": "2023-02-30 00:00:00"}',
+              '{"record_datetime": 5}', '{}']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value string")
+    decoded, quarantine = decode_values(df, SENSOR_ROW)
+    got = {r["offset"]: r["record_datetime"] for r in decoded.collect()}
+    assert quarantine.count() == 0
+    assert got == {0: dt.datetime(2023, 3, 26, 2, 30), 1: None, 2: None, 3: None}
