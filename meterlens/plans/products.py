@@ -96,3 +96,43 @@ def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
 DELIVERY_REPORT_SQL = """
 SELECT topic, "partition", count(*) AS messages FROM topic_messages GROUP BY topic, "partition"
 """
+
+
+def price_outliers(products_df: DataFrame, tolerance_points: float = 1.0) -> DataFrame:
+    """Listings whose prices contradict each other.
+
+    ``issue`` is 'discount_above_price' when the discounted price exceeds the
+    actual price, else 'discount_mismatch' when the stated discount differs
+    from the one the two prices imply by more than ``tolerance_points``.
+    """
+    from pyspark.sql import functions as F
+
+    prices = parse_prices(products_df)
+    implied = F.try_divide((F.col("actual_price") - F.col("discounted_price")) * 100.0, F.col("actual_price"))
+    flagged = prices.select("product_id", "discounted_price", "actual_price", "discount_percentage",
+                            implied.alias("implied_discount"))
+    issue = (F.when(F.col("discounted_price") > F.col("actual_price"), F.lit("discount_above_price"))
+             .when(F.abs(F.col("discount_percentage") - F.col("implied_discount")) > F.lit(tolerance_points),
+                   F.lit("discount_mismatch")))
+    return flagged.withColumn("issue", issue).filter(F.col("issue").isNotNull())
+
+
+def product_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Product listings whose discounted price, actual price and discount disagree."""
+    return price_outliers(_products(spark, folder))
+
+
+PRODUCT_PRICE_OUTLIERS_SQL = f"""
+WITH p AS (
+  SELECT product_id, {price_number_sql('discounted_price')} AS discounted_price,
+         {price_number_sql('actual_price')} AS actual_price,
+         {price_number_sql('discount_percentage')} AS discount_percentage
+  FROM products),
+q AS (
+  SELECT *, CASE WHEN actual_price <> 0 THEN (actual_price - discounted_price) * 100.0 / actual_price END
+         AS implied_discount FROM p)
+SELECT *, CASE WHEN discounted_price > actual_price THEN 'discount_above_price'
+               WHEN abs(discount_percentage - implied_discount) > 1.0 THEN 'discount_mismatch' END AS issue
+FROM q
+WHERE discounted_price > actual_price OR abs(discount_percentage - implied_discount) > 1.0
+"""

@@ -58,6 +58,7 @@ PAIRS = [
     (meters.meter_day_coverage, meters.METER_DAY_COVERAGE_SQL),
     (sensors.sensor_gap_report, sensors.SENSOR_GAP_REPORT_SQL),
     (profiles.profile_month_coverage, profiles.PROFILE_MONTH_COVERAGE_SQL),
+    (products.product_price_outliers, products.PRODUCT_PRICE_OUTLIERS_SQL),
 ]
 
 
@@ -70,7 +71,7 @@ def test_job_matches_sql(spark, tables, job, sql):
 ODD = ["tariff_comparison", "avg_consumption_by_acorn", "neighbour_days", "low_consumption_streaks",
        "top_households_by_readings", "profile_quality_report", "subtract_negative_rows", "humidity_changes",
        "worst_air_quality", "read_topic", "topic_landing", "index_categories", "parse_prices_job",
-       "meter_day_coverage", "sensor_gap_report", "profile_month_coverage"]
+       "meter_day_coverage", "sensor_gap_report", "profile_month_coverage", "product_price_outliers"]
 
 
 @pytest.mark.parametrize("job,sql", [p for p in PAIRS if p[0].__name__ in ODD],
