@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.schemas import HOURS
+from meterlens.session import shared_root
 
 CATEGORY_COLUMNS = ["CNAE", "MERCADO"]
 CLUSTER_FEATURES = HOURS + [f"{c}_index" for c in CATEGORY_COLUMNS]
@@ -42,6 +43,8 @@ def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -
     The rows are counted once; a small set is coalesced (no shuffle) so that
     each fit iteration runs few tasks, while a large one keeps its partitions.
     """
+    # Iterative estimators cut their lineage in the session's checkpoint folder.
+    shared_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = cached.count()
     wanted = max(1, -(-n // rows_per_partition))
