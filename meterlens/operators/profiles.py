@@ -9,8 +9,6 @@ read and combined map-side once per report.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +27,7 @@ TIME_BANDS = {
 
 def any_negative(cols: Sequence[str] = tuple(HOURS)) -> Column:
     """True when any listed column is below 0; a NULL value is not below 0."""
-    return F.coalesce(reduce(or_, [F.col(c) < 0 for c in cols]), F.lit(False))
+    return F.expr("coalesce(" + " OR ".join(f"`{c}` < 0" for c in cols) + ", false)")
 
 
 def drop_columns(df: DataFrame, cols: Sequence[str] = tuple(PROFILE_DROPPED)) -> DataFrame:

@@ -37,6 +37,14 @@ def missing(col: str, dtype: T.DataType) -> Column:
     return (c.isNull() | F.isnan(c)) if _is_floating(dtype) else c.isNull()
 
 
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _long_form(df: DataFrame, fields: Sequence[T.StructField], extra: dict[str, Column] | None = None,
                numeric_value: bool = True) -> DataFrame:
     """One row per (input row, column): ``column_name, position, value, is_missing,
@@ -44,26 +52,31 @@ def _long_form(df: DataFrame, fields: Sequence[T.StructField], extra: dict[str,
 
     Each column becomes a struct of the same type, and ``unpivot`` turns the
     structs into rows with a single expand step that stays in generated code.
+    The structs are written as one list of SQL expressions, parsed in one call.
     """
-    cells = {}
-    for f in fields:
-        position = df.columns.index(f.name) + 1
-        value = (_c(f.name).cast("double") if numeric_value and isinstance(f.dataType, _NUMERIC)
-                 else F.lit(None).cast("double"))
-        cells[f.name] = F.struct(F.lit(position).alias("position"), value.alias("value"),
-                                 missing(f.name, f.dataType).alias("is_missing"),
-                                 _c(f.name).isNotNull().alias("is_present"))
+    positions = {name: i + 1 for i, name in enumerate(df.columns)}
+    cells = []
+    for i, f in enumerate(fields):
+        c = _sql_name(f.name)
+        value = f"CAST({c} AS DOUBLE)" if numeric_value and isinstance(f.dataType, _NUMERIC) else "CAST(NULL AS DOUBLE)"
+        miss = f"({c} IS NULL OR isnan({c}))" if _is_floating(f.dataType) else f"({c} IS NULL)"
+        cells.append(f"named_struct('position', {positions[f.name]}, 'value', {value}, 'is_missing', {miss}, "
+                     f"'is_present', {c} IS NOT NULL) AS _cell{i}")
     extra = extra or {"_row": F.lit(True)}
-    slots = [f"_cell{i}" for i in range(len(cells))]
-    wide = df.select(*[v.alias(k) for k, v in extra.items()],
-                     *[c.alias(slot) for slot, c in zip(slots, cells.values())])
-    names = F.create_map(*[x for slot, name in zip(slots, cells) for x in (F.lit(slot), F.lit(name))])
+    slots = [f"_cell{i}" for i in range(len(fields))]
+    wide = df.select(*[v.alias(k) for k, v in extra.items()], "*").selectExpr(*extra, *cells)
+    names = "map(" + ", ".join(f"'{slot}', {_sql_text(f.name)}" for slot, f in zip(slots, fields)) + ")"
     long = wide.unpivot(list(extra), slots, "_slot", "_cell")
-    return long.select(*extra, names[F.col("_slot")].alias("column_name"), "_cell.*")
+    return long.selectExpr(*extra, f"{names}[_slot] AS column_name", "_cell.*")
+
+
+def _lookup(pairs: Sequence[tuple[str, str]], key: str) -> Column:
+    """``map(name -> SQL value)[key]`` as one parsed expression."""
+    return F.expr("map(" + ", ".join(f"{_sql_text(k)}, {v}" for k, v in pairs) + f")[{key}]")
 
 
-def _types(fields: Sequence[T.StructField], name: str = "data_type") -> Column:
-    return F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(f.dataType.simpleString()))])
+def _types(fields: Sequence[T.StructField]) -> Column:
+    return _lookup([(f.name, _sql_text(f.dataType.simpleString())) for f in fields], "column_name")
 
 
 def table_overview(df: DataFrame) -> DataFrame:
@@ -73,7 +86,7 @@ def table_overview(df: DataFrame) -> DataFrame:
     return (long.groupBy("column_name", "position")
             .agg(F.count_if("is_present").alias("non_null_count"), F.count(F.lit(1)).alias("row_count"))
             .select("column_name", F.col("position").cast("int"),
-                    _types(fields)[F.col("column_name")].alias("data_type"),
+                    _types(fields).alias("data_type"),
                     "non_null_count", "row_count", F.lit(len(fields)).alias("column_count")))
 
 
@@ -99,21 +112,22 @@ def quality_profile(df: DataFrame, stage: str, hour_cols: Sequence[str] = tuple(
     negative values, rows with a negative hour, and summary statistics for
     floating columns (NULL for other columns)."""
     fields = df.schema.fields
-    has_hours = all(h in df.columns for h in hour_cols)
+    present = set(df.columns)
+    has_hours = all(h in present for h in hour_cols)
     neg_row = any_negative(hour_cols) if has_hours else F.lit(None).cast("boolean")
     long = _long_form(df, fields, {"_neg_row": neg_row})
     v = F.col("value")
-    floating = F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(_is_floating(f.dataType)))])
-    names = F.create_map(*[x for f in fields for x in (
-        F.lit(f.name), F.lit("double" if _is_floating(f.dataType) else f.dataType.simpleString()))])
+    floating = _lookup([(f.name, "true" if _is_floating(f.dataType) else "false") for f in fields], "column_name")
+    names = _lookup([(f.name, _sql_text("double" if _is_floating(f.dataType) else f.dataType.simpleString()))
+                     for f in fields], "column_name")
     agg = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_if("is_present").alias("non_null_count"),
         F.count_if("is_missing").alias("missing_count"), F.count_if(v < 0).alias("negative_count"),
         F.count_if("_neg_row").alias("negative_rows"), F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"), F.max(v).alias("max"))
-    is_float = floating[F.col("column_name")]
+    is_float = floating
     return agg.select(
-        F.lit(stage).alias("stage"), "column_name", names[F.col("column_name")].alias("data_type"),
+        F.lit(stage).alias("stage"), "column_name", names.alias("data_type"),
         "row_count", "non_null_count", "missing_count",
         F.when(is_float, F.col("negative_count")).alias("negative_count"),
         (F.col("negative_rows") if has_hours else F.lit(None).cast("bigint")).alias("negative_rows"),
