@@ -9,6 +9,7 @@ a handful of numbers (centroids, importances); only those reach the driver.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -114,13 +115,30 @@ def kmeans(k: int, seed: int = DEFAULT_SEED, max_iter: int = 20, tol: float = 1e
                   featuresCol="features", predictionCol="prediction")
 
 
+def kmeans_fits(features: DataFrame, seed: int = DEFAULT_SEED, ks: Iterable[int] = range(2, 11)) -> dict:
+    """One k-means model per k, fitted concurrently on one persisted copy of the features.
+
+    The fits are independent; submitting them from parallel driver threads
+    lets their many small jobs share the executors.
+    """
+    ks = list(ks)
+    with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
+        models = list(pool.map(lambda k: kmeans(k, seed).fit(features), ks))
+    return dict(zip(ks, models))
+
+
+def elbow_costs(spark: SparkSession, models: dict) -> DataFrame:
+    """Within-cluster sum of squares of each fitted k: ``(k, wssse)``."""
+    costs = [(int(k), float(m.summary.trainingCost)) for k, m in sorted(models.items())]
+    return spark.createDataFrame(costs, "k int, wssse double")
+
+
 def kmeans_elbow(features: DataFrame, seed: int = DEFAULT_SEED, ks: Iterable[int] = range(2, 11)) -> DataFrame:
     """Within-cluster sum of squares for each k: ``(k, wssse)``.
 
     The caller persists ``features`` once; every fit reads that copy.
     """
-    costs = [(int(k), float(kmeans(k, seed).fit(features).summary.trainingCost)) for k in ks]
-    return features.sparkSession.createDataFrame(costs, "k int, wssse double")
+    return elbow_costs(features.sparkSession, kmeans_fits(features, seed, ks))
 
 
 def fit_kmeans(features: DataFrame, k: int = 3, seed: int = DEFAULT_SEED) -> KMeansModel:

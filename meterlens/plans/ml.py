@@ -167,8 +167,10 @@ def segment_consumers(spark: SparkSession, profiles: DataFrame, k: int = 3, seed
     The features are built once and persisted for all fits.
     """
     features = ml.persist_sized(ml.clustering_input(profiles))
-    elbow = ml.kmeans_elbow(features, seed, elbow_ks)
-    model = ml.fit_kmeans(features, k, seed)
+    ks = sorted(set(elbow_ks) | {k})
+    models = ml.kmeans_fits(features, seed, ks)
+    elbow = ml.elbow_costs(spark, {kk: m for kk, m in models.items() if kk in set(elbow_ks)})
+    model = models[k]
     assigned = ml.kmeans_assign(features, model).drop("features")
     return Segmentation(assigned, elbow, ml.kmeans_centroids(spark, model), model)
 
