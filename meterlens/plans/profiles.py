@@ -22,7 +22,7 @@ def cleaned_profiles(spark: SparkSession, folder: str) -> DataFrame:
     return op.clean_profiles(raw_profiles(spark, folder))
 
 
-# --- reference SQL, generated from the column lists -------------------------------------
+# --- expected-result SQL, generated from the column lists -------------------------------------
 
 _NEGATIVE_SQL = " OR ".join(f"{c} < 0" for c in HOURS)
 CLEAN_PROFILES_SQL = (

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each job against its expected-result SQL, run by DuckDB over the same Parquet tables."""
 
 import pytest
 

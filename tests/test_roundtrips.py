@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked by exact round trips against the input rows."""
+"""Jobs without expected-result SQL, checked by exact round trips against the input rows."""
 
 import json
 import math
