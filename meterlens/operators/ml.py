@@ -220,6 +220,24 @@ CLASSIFIERS = {
 }
 
 
+def compare_classifiers(train: DataFrame, test: DataFrame, names: Sequence[str] = tuple(CLASSIFIERS),
+                        seed: int = DEFAULT_SEED) -> tuple[DataFrame, dict]:
+    """Fit each named classifier on ``train`` and score it on ``test`` by weighted F1.
+
+    The fits are independent, so they are submitted from parallel driver
+    threads and their jobs share the executors.  Returns ``(model, f1)`` rows
+    and the fitted models by name.
+    """
+    def fit_and_score(name: str):
+        model = CLASSIFIERS[name](seed=seed).fit(train)
+        return name, model, float(weighted_f1(model.transform(test)).first()["f1"])
+
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        results = list(pool.map(fit_and_score, names))
+    scores = train.sparkSession.createDataFrame([(n, f1) for n, _, f1 in results], "model string, f1 double")
+    return scores, {n: m for n, m, _ in results}
+
+
 def weighted_f1(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Per-class F1 weighted by each class's share of the true labels, as one row ``f1``.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -226,20 +225,11 @@ def classify_consumer_types(spark: SparkSession, profiles: DataFrame, seed: int
     train = tagged.filter(F.col("split") == "train")
     test = tagged.filter(F.col("split") == "test")
 
-    def fit_and_score(name: str):
-        model = ml.CLASSIFIERS[name](seed=seed).fit(train)
-        return name, model, float(ml.weighted_f1(model.transform(test)).first()["f1"])
-
-    # The fits are independent: submitting them from parallel driver threads
-    # lets their (many, small) jobs share the executors.
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        results = list(pool.map(fit_and_score, names))
-    models = {name: model for name, model, _ in results}
-    scores = [(name, f1) for name, _, f1 in results]
+    scores, models = ml.compare_classifiers(train, test, names, seed)
     majority = train.groupBy("label").count().orderBy(F.col("count").desc(), "label").first()["label"]
     baseline = ml.majority_f1(test, majority).first()["f1"]
     tagged.unpersist()
-    return Classification(spark.createDataFrame(scores, "model string, f1 double"), models, float(baseline))
+    return Classification(scores, models, float(baseline))
 
 
 def consumer_type_classification(spark: SparkSession, folder: str) -> DataFrame:
