@@ -96,7 +96,10 @@ def tick_gaps(sensors: DataFrame, tick_minutes: int = 15, time_col: str = "times
     times = sensors.filter(F.col(time_col).isNotNull()).select(F.col(time_col).alias("t")).distinct()
     nxt = neighbour_values(times, [F.col("t").asc()], {"next_t": ("t", -1)},
                            num_partitions=num_partitions)
-    seconds = F.unix_timestamp(F.col("next_t").cast("timestamp")) - F.unix_timestamp(F.col("t").cast("timestamp"))
+    # Seconds between wall-clock readings from calendar days and clock time, so
+    # no time zone (and no daylight-saving shift) is involved.
+    clock = "(hour({0}) * 3600 + minute({0}) * 60 + second({0}))"
+    seconds = F.expr(f"datediff(to_date(next_t), to_date(t)) * 86400 + {clock.format('next_t')} - {clock.format('t')}")
     step = tick_minutes * 60
     return (nxt.filter(seconds > step)
             .select(F.col("t").alias("gap_start"), F.col("next_t").alias("gap_end"),

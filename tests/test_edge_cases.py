@@ -237,3 +237,16 @@ def test_sensor_times_decode_without_time_zone(spark):
     got = {r["offset"]: r["record_datetime"] for r in decoded.collect()}
     assert quarantine.count() == 0
     assert got == {0: dt.datetime(2023, 3, 26, 2, 30), 1: None, 2: None, 3: None}
+
+
+def test_tick_gaps_ignore_daylight_saving(spark):
+    base = dt.datetime(2023, 3, 26, 1, 0)
+    times = [base + dt.timedelta(minutes=15 * i) for i in range(12) if i != 6]
+    df = spark.createDataFrame([(t,) + (None,) * 12 for t in times], SENSOR_RECORDS)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        got = [tuple(r) for r in sensors.tick_gaps(df).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [(dt.datetime(2023, 3, 26, 2, 15), dt.datetime(2023, 3, 26, 2, 45), 1)]
