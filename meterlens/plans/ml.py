@@ -214,6 +214,10 @@ class Classification:
     models: dict = field(repr=False)
     baseline_f1: float = 0.0
 
+    def feature_importances(self, spark: SparkSession, model: str = "boosted_trees") -> DataFrame:
+        """Importance of each hour in one of the fitted models (by default the boosted one)."""
+        return ml.feature_importances(spark, self.models[model], HOURS)
+
 
 def classify_consumer_types(spark: SparkSession, profiles: DataFrame, seed: int = SEED,
                             names=tuple(ml.CLASSIFIERS)) -> Classification:

@@ -99,3 +99,10 @@ def test_boosted_importances(spark, tables):
     assert math.isclose(sum(r["importance"] for r in rows), 1.0, abs_tol=1e-9)
     values = [r["importance"] for r in rows]
     assert values == sorted(values, reverse=True)
+
+
+def test_classification_keeps_its_models(spark, tables):
+    result = ml.classify_consumer_types(spark, cleaned_profiles(spark, tables), names=("decision_tree",))
+    assert [r["model"] for r in result.scores.collect()] == ["decision_tree"]
+    rows = result.feature_importances(spark, "decision_tree").collect()
+    assert len(rows) == 24 and math.isclose(sum(r["importance"] for r in rows), 1.0, abs_tol=1e-9)
