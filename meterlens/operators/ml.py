@@ -57,16 +57,20 @@ def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -
     return sized
 
 
-def _indexers(cols: Sequence[str], suffix: str = "_index") -> list[StringIndexer]:
-    # frequencyDesc: the most frequent value gets 0; equal counts go in text order.
-    return [StringIndexer(inputCol=c, outputCol=f"{c}{suffix}", stringOrderType="frequencyDesc",
-                          handleInvalid="keep") for c in cols]
+def category_indexer(cols: Sequence[str], suffix: str = "_index") -> StringIndexer:
+    """One indexer for all ``cols`` (a single counting pass).
+
+    ``frequencyDesc``: the most frequent value gets 0; equal counts go in
+    text order.  NULL is kept aside by ``handleInvalid='keep'`` and later set
+    back to NULL.
+    """
+    return StringIndexer(inputCols=list(cols), outputCols=[f"{c}{suffix}" for c in cols],
+                         stringOrderType="frequencyDesc", handleInvalid="keep")
 
 
 def index_categories(df: DataFrame, cols: Sequence[str] = tuple(CATEGORY_COLUMNS)) -> DataFrame:
     """Add ``<col>_index``: values coded by frequency (most frequent 0.0), NULL kept NULL."""
-    model = Pipeline(stages=_indexers(cols)).fit(df)
-    coded = model.transform(df)
+    coded = category_indexer(cols).fit(df).transform(df)
     return coded.withColumns({f"{c}_index": F.when(F.col(c).isNotNull(), F.col(f"{c}_index"))
                               for c in cols})
 
