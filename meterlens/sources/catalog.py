@@ -77,7 +77,13 @@ def recreate_table(spark: SparkSession, name: str, schema: T.StructType, path: s
     """Drop a table if present and declare it again over the same folder.
 
     Only the catalog entry goes; the table is external, so its files stay.
+    A managed table of that name is refused rather than dropped, because
+    dropping it would delete its data.
     """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind and kind.upper() == "MANAGED":
+            raise ValueError(f"{name} is a managed table; dropping it would delete its data")
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     if fmt == "json":
         return json_table(spark, name, schema, path, **kwargs)

@@ -250,3 +250,21 @@ def test_tick_gaps_ignore_daylight_saving(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [(dt.datetime(2023, 3, 26, 2, 15), dt.datetime(2023, 3, 26, 2, 45), 1)]
+
+
+def test_recreate_keeps_files_and_refuses_managed_tables(spark, tmp_path):
+    import pytest
+    from meterlens.sources.catalog import create_database, recreate_table
+    from meterlens.plans.topics import SENSOR_ROW
+    folder = tmp_path / "landed"
+    folder.mkdir()
+    (folder / "part-0.json").write_text('{"record_datetime": "2023-03-06 00:00:00", "temperature_salon": 20.5}\n'
+                                        '{"record_datetime": "2023-03-06 00:15:00"\n', encoding="utf-8")
+    create_database(spark, "recreate_test", str(tmp_path / "db"))
+    for _ in range(3):
+        table = recreate_table(spark, "recreate_test.records", SENSOR_ROW, str(folder))
+    assert table.count() == 1 and (folder / "part-0.json").exists()
+    spark.createDataFrame([(1,)], "x int").write.saveAsTable("recreate_test.managed")
+    with pytest.raises(ValueError):
+        recreate_table(spark, "recreate_test.managed", SENSOR_ROW, str(folder))
+    assert spark.table("recreate_test.managed").count() == 1
