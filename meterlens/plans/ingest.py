@@ -70,7 +70,7 @@ def export_daily_energy(daily: DataFrame, path: str) -> None:
 
     Only the months present in ``daily`` are replaced; other months stay.
     """
-    parquet_sink(with_month(daily), path, partition_by=["month"], mode="overwrite")
+    parquet_sink(with_month(daily), path, partition_by=["month"], replace_partitions=True)
 
 
 def read_daily_export(spark: SparkSession, path: str) -> DataFrame:

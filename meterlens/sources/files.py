@@ -59,16 +59,22 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error"
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                 mode: str = "overwrite") -> None:
-    """Save as Snappy Parquet; with ``partition_by``, overwrite only the partitions written.
-
-    Dynamic partition overwrite replaces exactly the partition folders present
-    in ``df`` and leaves the others untouched, so a rerun for one month does
-    not disturb the rest.
+                 replace_partitions: bool = False) -> None:
+    """Save as Snappy Parquet, optionally partitioned.
+
+    By default the path must not exist yet, so nothing already there is
+    touched.  With ``partition_by`` and ``replace_partitions=True``, a rerun
+    replaces exactly the partition folders present in ``df`` (dynamic
+    partition overwrite) and leaves every other partition as it was, so a
+    rerun for one month does not disturb the rest.
     """
-    writer = (df.write.mode(mode)
-              .option("compression", "snappy")
-              .option("partitionOverwriteMode", "dynamic"))
+    writer = df.write.option("compression", "snappy")
+    if replace_partitions:
+        if not partition_by:
+            raise ValueError("replace_partitions needs partition columns")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
