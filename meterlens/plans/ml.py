@@ -202,8 +202,10 @@ def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_centroids(spark: SparkSession, folder: str) -> DataFrame:
     """The three centroids, one named column per feature."""
-    _, model = _kmeans3(spark, folder)
-    return ml.kmeans_centroids(spark, model)
+    features, model = _kmeans3(spark, folder)
+    centroids = ml.kmeans_centroids(spark, model)
+    features.unpersist()
+    return centroids
 
 
 @dataclass
