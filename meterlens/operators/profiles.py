@@ -154,3 +154,21 @@ def month_coverage(profiles: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("months_present"), F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
             .withColumn("months_missing", (F.col("_hi") - F.col("_lo") + 1 - F.col("months_present")).cast("bigint"))
             .drop("_lo", "_hi"))
+
+
+def peak_hour_by_type_and_season(profiles: DataFrame) -> DataFrame:
+    """Per consumer type and season, the hour with the highest mean load.
+
+    One aggregation gives the 24 hourly means per group; the peak is then
+    picked from that small row (the earliest hour wins a tie).  Groups whose
+    hours are all NULL are left out.
+    """
+    curves = profiles.groupBy("CNAE", season("ANOMES").alias("SEASON")).agg(
+        *[F.avg(c).alias(f"H{i}") for i, c in enumerate(HOURS, start=1)])
+    means = F.array(*[F.col(f"H{i}") for i in range(1, 25)])
+    peak = F.array_max(means)
+    return (curves.select("CNAE", "SEASON", peak.alias("peak_load"),
+                          F.array_position(means, peak).cast("int").alias("_h"))
+            .filter(F.col("peak_load").isNotNull())
+            .select("CNAE", "SEASON", F.concat(F.lit("H"), F.col("_h").cast("string")).alias("peak_hour"),
+                    "peak_load"))

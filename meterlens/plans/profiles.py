@@ -231,3 +231,18 @@ SELECT IDENTIFICADOR, min(ANOMES) AS first_month, max(ANOMES) AS last_month, cou
        (max(mi) - min(mi) + 1 - count(*))::BIGINT AS months_missing
 FROM m GROUP BY IDENTIFICADOR
 """
+
+
+def daily_peak_hour_by_cnae(spark: SparkSession, folder: str) -> DataFrame:
+    """Per consumer type and season, the hour of the day with the highest mean load."""
+    return op.peak_hour_by_type_and_season(cleaned_profiles(spark, folder))
+
+
+DAILY_PEAK_HOUR_BY_CNAE_SQL = (
+    _CLEAN_CTE.rstrip("\n") + f", curves AS (SELECT CNAE, {_SEASON_SQL} AS SEASON, "
+    + ", ".join(f"avg({c}) AS H{i}" for i, c in enumerate(HOURS, start=1))
+    + " FROM clean GROUP BY ALL),\nlong AS (\n"
+    + _per_column_union("SELECT CNAE, SEASON, {i} AS h, H{i} AS v FROM curves", [f"H{h}" for h in range(1, 25)])
+    + "),\nranked AS (SELECT *, row_number() OVER (PARTITION BY CNAE, SEASON ORDER BY v DESC, h) AS rn "
+      "FROM long WHERE v IS NOT NULL)\n"
+      "SELECT CNAE, SEASON, 'H' || h AS peak_hour, v AS peak_load FROM ranked WHERE rn = 1")

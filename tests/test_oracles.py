@@ -59,6 +59,7 @@ PAIRS = [
     (sensors.sensor_gap_report, sensors.SENSOR_GAP_REPORT_SQL),
     (profiles.profile_month_coverage, profiles.PROFILE_MONTH_COVERAGE_SQL),
     (products.product_price_outliers, products.PRODUCT_PRICE_OUTLIERS_SQL),
+    (profiles.daily_peak_hour_by_cnae, profiles.DAILY_PEAK_HOUR_BY_CNAE_SQL),
 ]
 
 
