@@ -9,17 +9,46 @@ from pyspark.sql import functions as F
 
 # Largest dimension (in rows) that is shipped to every executor.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+# Fact rows per join task for a hot key when the dimension cannot be broadcast.
+DEFAULT_HOT_KEY_ROWS = 5_000_000
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "inner",
-                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                   hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Join ``fact`` to ``dim``, broadcasting ``dim`` only when it is proven small.
 
     The dimension's rows are counted first (a job over the dimension alone).
     Up to ``max_broadcast_rows`` it is broadcast and the fact table is never
-    shuffled; above that, a shuffle join is left to the planner, whose
-    adaptive skew handling splits partitions of hot keys.
+    shuffled.  Above that, keys holding more than ``hot_key_rows`` fact rows
+    are split: their fact rows are spread over several salt values and their
+    dimension rows repeated once per salt, so no join task gets more than
+    about ``hot_key_rows`` rows of one key.  With ``hot_key_rows=None`` the
+    shuffle join is left to adaptive skew handling.
     """
     if dim.count() <= max_broadcast_rows:
         return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)
+    if hot_key_rows is None:
+        return fact.join(dim, on, how)
+    return salted_join(fact, dim, [on] if isinstance(on, str) else list(on), how, hot_key_rows)
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, keys: list[str], how: str, hot_key_rows: int) -> DataFrame:
+    """Equi-join that splits hot keys over salt values.
+
+    Hot keys are found with one aggregation over the fact's key columns; there
+    are at most (fact rows / ``hot_key_rows``) of them, so their list is
+    broadcast with a proven bound.  A fact row of a hot key takes a salt from
+    its position (copies of one row are spread too); other keys use salt 0.
+    """
+    counts = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = (counts.filter(F.col("_rows") > hot_key_rows)
+           .select(*keys, F.ceil(F.col("_rows") / F.lit(hot_key_rows)).cast("int").alias("_salts")))
+    fact_salted = (fact.join(F.broadcast(hot), keys, "left")
+                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+                       F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_salts")).cast("int")))
+                   .drop("_salts"))
+    dim_salted = (dim.join(F.broadcast(hot), keys, "left")
+                  .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
+                  .drop("_salts"))
+    return fact_salted.join(dim_salted, keys + ["_salt"], how).drop("_salt")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.calendar import day_type
-from meterlens.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, join_dimension
+from meterlens.operators.joins import DEFAULT_HOT_KEY_ROWS, DEFAULT_MAX_BROADCAST_ROWS, join_dimension
 from meterlens.operators.sequence import neighbour_values
 
 # The seven daily statistics and the names of their means in the tariff comparison.
@@ -48,7 +48,8 @@ def _means_per_household_group(daily: DataFrame, households: DataFrame, group_co
                  .agg(*[F.sum(F.col(c).cast("double")).alias(f"_s_{c}") for c in sources],
                       *[F.count(c).alias(f"_n_{c}") for c in sources]))
     dims = households.filter(F.col("lclid").isNotNull()).select("lclid", group_col)
-    joined = join_dimension(per_meter, dims, "lclid", "inner", max_broadcast_rows)
+    # One row per meter on the fact side: no key can be hot, so no salting.
+    joined = join_dimension(per_meter, dims, "lclid", "inner", max_broadcast_rows, hot_key_rows=None)
     summed = joined.groupBy(group_col).agg(
         *[F.sum(f"_s_{c}").alias(f"_s_{c}") for c in sources],
         *[F.sum(f"_n_{c}").alias(f"_n_{c}") for c in sources])
@@ -84,20 +85,22 @@ def tariff_comparison(daily: DataFrame, households: DataFrame,
 
 
 def median_energy_by_tariff(daily: DataFrame, households: DataFrame, accuracy: int = 10_000,
-                            max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                            max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                            hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Approximate median of ``energy_sum`` per tariff over joined meter days.
 
     Households are reduced to (meter, tariff, multiplicity) before the join,
     so the dimension stays deduplicated; each reading is then repeated by its
     multiplicity.  The median is a mergeable quantile sketch (rank error about
     ``1/accuracy``), so its memory per group is bounded however large the group.
-    ``n_days`` is exact.
+    ``n_days`` is exact.  When the households cannot be broadcast, meters with
+    more than ``hot_key_rows`` readings are salted in the join.
     """
     readings = (daily.filter(F.col("lclid").isNotNull() & F.col("energy_sum").isNotNull())
                 .select("lclid", F.col("energy_sum").cast("double").alias("energy_sum")))
     tariffs = (households.filter(F.col("lclid").isNotNull())
                .groupBy("lclid", "stdortou").agg(F.count(F.lit(1)).alias("_mult")))
-    joined = join_dimension(readings, tariffs, "lclid", "inner", max_broadcast_rows)
+    joined = join_dimension(readings, tariffs, "lclid", "inner", max_broadcast_rows, hot_key_rows)
     repeated = joined.select(
         "stdortou", F.explode(F.array_repeat("energy_sum", F.col("_mult").cast("int"))).alias("energy_sum"))
     return (repeated.groupBy("stdortou")

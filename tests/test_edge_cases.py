@@ -268,3 +268,16 @@ def test_recreate_keeps_files_and_refuses_managed_tables(spark, tmp_path):
     with pytest.raises(ValueError):
         recreate_table(spark, "recreate_test.managed", SENSOR_ROW, str(folder))
     assert spark.table("recreate_test.managed").count() == 1
+
+
+def test_salted_join_equals_plain_join(spark):
+    from meterlens.operators.joins import join_dimension
+    fact = spark.createDataFrame([("HOT", i) for i in range(200)] + [("A", 1), ("B", 2), (None, 3), ("Z", 4)],
+                                 "lclid string, v int")
+    dim = spark.createDataFrame([("HOT", "Std"), ("HOT", "ToU"), ("A", "Std"), ("B", None), ("C", "Std")],
+                                "lclid string, stdortou string")
+    salted = join_dimension(fact, dim, "lclid", "inner", max_broadcast_rows=0, hot_key_rows=30)
+    plain = fact.join(dim, "lclid", "inner")
+    assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
+    text = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in text

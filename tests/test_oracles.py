@@ -81,10 +81,19 @@ def test_job_matches_sql_on_odd_rows(spark, odd_tables, job, sql):
     compare(job(spark, odd_tables), sql, odd_tables)
 
 
-def test_median_rank_is_within_tolerance(spark, tables):
+@pytest.mark.parametrize("salted", [False, True])
+def test_median_rank_is_within_tolerance(spark, tables, salted):
     import duckdb
+    from meterlens.operators import meters as meter_ops
+    from meterlens.sources.files import read_table
     con = duckdb.connect()
-    got = {r["stdortou"]: r for r in meters.median_energy_by_tariff(spark, tables).collect()}
+    if salted:
+        result = meter_ops.median_energy_by_tariff(read_table(spark, tables, "daily_energy"),
+                                                   read_table(spark, tables, "households"),
+                                                   max_broadcast_rows=0, hot_key_rows=50)
+    else:
+        result = meters.median_energy_by_tariff(spark, tables)
+    got = {r["stdortou"]: r for r in result.collect()}
     joined = con.execute(f"""
         SELECT h.stdortou, d.energy_sum::DOUBLE AS v FROM read_parquet('{tables}/daily_energy.parquet') d
         JOIN read_parquet('{tables}/households.parquet') h ON d.lclid = h.lclid
