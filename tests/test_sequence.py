@@ -37,3 +37,23 @@ def test_index_is_gapless_and_ordered(spark, values, parts):
     got = ordered_index(df, [F.col("v").asc()], "i", parts).collect()
     assert sorted(r["i"] for r in got) == list(range(len(values)))
     assert [r["v"] for r in sorted(got, key=lambda r: r["i"])] == sorted(values)
+
+
+def _partition_sizes(df):
+    return [r["n"] for r in df.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+
+
+def test_hot_meter_is_spread_over_ranges(spark):
+    rows = spark.range(20000).select(
+        F.when(F.col("id") % 10 < 9, F.lit("HOT")).otherwise(F.concat(F.lit("M"), (F.col("id") % 50).cast("string"))).alias("g"),
+        (F.col("id") % 1000).alias("t"), (F.col("id") % 7).alias("v"))
+    indexed = ordered_index(rows, [F.col("g").asc(), F.col("t").asc(), F.col("v").asc()], "i", 8)
+    sizes = _partition_sizes(indexed)
+    assert sum(sizes) == 20000 and max(sizes) < 2 * 20000 / 8
+
+
+def test_copies_are_spread_over_ranges(spark):
+    rows = spark.range(18000).select(F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id")).alias("v"))
+    indexed = ordered_index(rows, [F.col("v").asc()], "i", 8)
+    sizes = _partition_sizes(indexed)
+    assert sum(sizes) == 18000 and max(sizes) < 2 * 18000 / 8
