@@ -1,19 +1,30 @@
 """Plan shape: no Python in the plans, one scan where one suffices, no hot windows."""
 
+import inspect
 import re
 
 import pytest
 
-from meterlens.plans import meters, profiles, sensors
+from meterlens.plans import meters, products, profiles, sensors
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-BATCH_JOBS = [meters.tariff_comparison, meters.neighbour_days, meters.low_consumption_streaks,
-              meters.median_energy_by_tariff, profiles.hourly_avg_by_season, profiles.profile_quality_report,
-              profiles.top_consumers, sensors.humidity_changes, sensors.worst_air_quality, sensors.key_by_sequence]
+def _jobs(*modules, skip=()):
+    found = []
+    for module in modules:
+        for name in sorted(dir(module)):
+            fn = getattr(module, name)
+            if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
+                    and name not in skip and list(inspect.signature(fn).parameters) == ["spark", "folder"]):
+                found.append(fn)
+    return found
+
+
+# Every batch job of these modules (publishing writes, so it is left out).
+BATCH_JOBS = _jobs(meters, profiles, sensors, products, skip=("publish_twice",))
 
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])
