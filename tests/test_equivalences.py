@@ -42,3 +42,38 @@ def test_subtract_negative_rows_equals_subtract(spark, rows):
     ours = profiles.subtract_negative_rows(df)
     plain = df.subtract(profiles.negative_rows(df))
     assert sorted(map(repr, ours.collect())) == sorted(map(repr, plain.collect()))
+
+
+@settings(max_examples=8, deadline=None)
+@given(items=st.lists(st.tuples(
+    st.one_of(st.none(), st.text(max_size=12)),
+    st.one_of(st.none(), st.floats(min_value=0, max_value=5, allow_nan=False).map(lambda x: round(x, 2))),
+    st.integers(0, 40)), max_size=12))
+def test_decoding_agrees_with_a_json_parser(spark, items):
+    import json
+    import math
+
+    from meterlens.schemas import PRODUCT_MESSAGE
+    from meterlens.streaming.topics import decode_values
+    # Made-up product messages; some are cut short at a random length.
+    values = []
+    for name, rating, cut in items:
+        text = json.dumps({"product_id": name, "rating": rating}, ensure_ascii=False)
+        values.append(text if cut > 30 else text[:max(1, len(text) - cut)])
+    df = spark.createDataFrame(list(enumerate(values)), "offset long, value string")
+    decoded, quarantine = decode_values(df, PRODUCT_MESSAGE)
+    expected = {}
+    for i, v in enumerate(values):
+        try:
+            obj = json.loads(v)
+        except ValueError:
+            continue
+        if isinstance(obj, dict):
+            expected[i] = obj
+    got = {r["offset"]: r for r in decoded.collect()}
+    assert set(got) == set(expected)
+    assert {r["offset"] for r in quarantine.collect()} == set(range(len(values))) - set(expected)
+    for i, obj in expected.items():
+        assert got[i]["product_id"] == obj.get("product_id")
+        want = obj.get("rating")
+        assert (got[i]["rating"] is None and want is None) or math.isclose(got[i]["rating"], want)
