@@ -40,6 +40,11 @@ def ordered_index(df: DataFrame, order: Sequence[Column], index_col: str = "_seq
     """Add ``index_col``: the row's 0-based position in the total order ``order``.
 
     With ``total_col``, also add the total number of rows as that column.
+
+    The per-partition counts and the numbered rows read the same range
+    exchange (Spark reuses it within the query), and an exchange with an
+    explicit partition count is never coalesced by adaptive execution, so
+    both see the same partitions.
     """
     n = _partitions(df, num_partitions)
     # Rows equal in the whole order are broken by their input position, so
