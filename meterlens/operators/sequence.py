@@ -46,6 +46,8 @@ def ordered_index(df: DataFrame, order: Sequence[Column], index_col: str = "_seq
     explicit partition count is never coalesced by adaptive execution, so
     both see the same partitions.
     """
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        raise ValueError("ordered_index needs spark.sql.exchange.reuse=true")
     n = _partitions(df, num_partitions)
     # Rows equal in the whole order are broken by their input position, so
     # even a large group of copies is split over several ranges.
