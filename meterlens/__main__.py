@@ -15,6 +15,7 @@ from meterlens.session import build_session
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and write or show its result."""
     parser = argparse.ArgumentParser(prog="meterlens", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.function below meterlens.plans, e.g. meters.tariff_comparison")
     parser.add_argument("tables", help="folder holding <name>.parquet tables")

@@ -13,6 +13,7 @@ def day_type(c: Column | str) -> Column:
 
 
 def with_day_type(df: DataFrame, col: str = "day", name: str = "day_type") -> DataFrame:
+    """Add ``name``: weekday or weekend of ``col``."""
     return df.withColumn(name, day_type(col))
 
 
@@ -33,4 +34,5 @@ def season(c: Column | str) -> Column:
 
 
 def with_season(df: DataFrame, col: str = "ANOMES", name: str = "SEASON") -> DataFrame:
+    """Add ``name``: the season of the month text in ``col``."""
     return df.withColumn(name, season(col))

@@ -18,6 +18,7 @@ def row_total(cols: Sequence[str] = tuple(HOURS)) -> Column:
 
 
 def with_row_total(df: DataFrame, cols: Sequence[str] = tuple(HOURS), name: str = "TOTAL") -> DataFrame:
+    """Add ``name``: the row's total over ``cols``."""
     return df.withColumn(name, row_total(cols))
 
 

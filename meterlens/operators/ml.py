@@ -111,10 +111,12 @@ def prepare_training_set(profiles: DataFrame, label: str = "CNAE",
 
 
 def features_as_array(df: DataFrame, col: str = "features") -> DataFrame:
+    """Turn a vector column into an array of doubles."""
     return df.withColumn(col, vector_to_array(F.col(col)))
 
 
 def kmeans(k: int, seed: int = DEFAULT_SEED, max_iter: int = 20, tol: float = 1e-4) -> KMeans:
+    """A seeded Euclidean k-means estimator."""
     return KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, distanceMeasure="euclidean",
                   featuresCol="features", predictionCol="prediction")
 
@@ -146,6 +148,7 @@ def kmeans_elbow(features: DataFrame, seed: int = DEFAULT_SEED, ks: Iterable[int
 
 
 def fit_kmeans(features: DataFrame, k: int = 3, seed: int = DEFAULT_SEED) -> KMeansModel:
+    """Fit k-means with ``k`` clusters and a fixed seed."""
     return kmeans(k, seed).fit(features)
 
 
@@ -195,24 +198,29 @@ def split_column(df: DataFrame, key: Sequence[str], weights: Sequence[float] = (
 
 def train_test_split(df: DataFrame, key: Sequence[str], weights: Sequence[float] = (0.8, 0.2),
                      seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
+    """The rows on each side of the repeatable split: ``(train, test)``."""
     tagged = split_column(df, key, weights, seed)
     return (tagged.filter(F.col("split") == "train").drop("split"),
             tagged.filter(F.col("split") == "test").drop("split"))
 
 
 def random_forest(seed: int = DEFAULT_SEED, num_trees: int = 50) -> RandomForestClassifier:
+    """A seeded random forest of ``num_trees`` trees."""
     return RandomForestClassifier(numTrees=num_trees, maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=seed)
 
 
 def boosted_trees(seed: int = DEFAULT_SEED, max_iter: int = 50) -> GBTClassifier:
+    """Seeded gradient-boosted trees, ``max_iter`` rounds with step 0.1 (two classes)."""
     return GBTClassifier(maxIter=max_iter, stepSize=0.1, maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=seed)
 
 
 def decision_tree(seed: int = DEFAULT_SEED) -> DecisionTreeClassifier:
+    """One seeded decision tree."""
     return DecisionTreeClassifier(maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=seed)
 
 
 def logistic_regression(max_iter: int = 100) -> LogisticRegression:
+    """Logistic regression without regularisation."""
     return LogisticRegression(maxIter=max_iter, regParam=0.0)
 
 
@@ -275,4 +283,5 @@ def feature_importances(spark: SparkSession, model, feature_names: Sequence[str]
 
 
 def fit_pipeline(stages: list, df: DataFrame) -> PipelineModel:
+    """Fit the stages as one pipeline."""
     return Pipeline(stages=stages).fit(df)

@@ -61,10 +61,12 @@ def hourly_sum_by(profiles: DataFrame, key: str) -> DataFrame:
 
 
 def hourly_sum_by_cnae(profiles: DataFrame) -> DataFrame:
+    """Total load curve per consumer type."""
     return hourly_sum_by(profiles, "CNAE")
 
 
 def hourly_sum_by_market(profiles: DataFrame) -> DataFrame:
+    """Total load curve per market."""
     return hourly_sum_by(profiles, "MERCADO")
 
 
@@ -76,6 +78,7 @@ def hourly_avg_by_cnae(profiles: DataFrame) -> DataFrame:
 
 
 def season_labels(profiles: DataFrame) -> DataFrame:
+    """Each row's id, month and season."""
     return profiles.select("IDENTIFICADOR", "ANOMES", season("ANOMES").alias("SEASON"))
 
 

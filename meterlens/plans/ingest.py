@@ -74,6 +74,7 @@ def export_daily_energy(daily: DataFrame, path: str) -> None:
 
 
 def read_daily_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read the monthly Parquet export back, with ``month`` as text."""
     schema = T.StructType(DAILY_ENERGY.fields + [T.StructField("month", T.StringType())])
     return spark.read.schema(schema).parquet(path)
 

@@ -51,6 +51,7 @@ ASSEMBLE_FEATURES_SQL = (
 
 
 def training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned profiles with the numeric label and 24-hour feature vector."""
     return ml.prepare_training_set(cleaned_profiles(spark, folder))
 
 
@@ -69,6 +70,7 @@ PREPARE_TRAINING_SET_SQL = (
 
 
 def split_training_set(spark: SparkSession, folder: str) -> DataFrame:
+    """The training set with its repeatable 'train' or 'test' side."""
     return ml.split_column(training_set(spark, folder), SPLIT_KEY, (0.8, 0.2), SEED)
 
 

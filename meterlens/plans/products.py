@@ -39,11 +39,13 @@ _PRICE = r"'^([0-9]+(\.[0-9]*)?|\.[0-9]+)$'"
 
 
 def price_number_sql(c: str) -> str:
+    """DuckDB expression for a price text kept to digits and dots, read as a number."""
     digits = f"regexp_replace({c}, '[^0-9.]', '', 'g')"
     return f"CASE WHEN regexp_matches({digits}, {_PRICE}) THEN {digits}::DOUBLE END"
 
 
 def plain_number_sql(c: str) -> str:
+    """DuckDB expression for a text that states a plain decimal number, else NULL."""
     return f"CASE WHEN regexp_matches(trim({c}), {_NUM}) THEN trim({c})::DOUBLE END"
 
 

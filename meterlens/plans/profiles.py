@@ -14,6 +14,7 @@ CLEAN_COLUMNS = [c for c in RAW_COLUMNS if c not in PROFILE_DROPPED]
 
 
 def raw_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw 55-column profile table."""
     return read_table(spark, folder, "hourly_profiles")
 
 

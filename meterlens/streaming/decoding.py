@@ -39,8 +39,10 @@ def start_decoding(messages: DataFrame, schema: T.StructType, out: str, checkpoi
 
 
 def decoded_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Every decoded row written so far."""
     return spark.read.parquet(f"{out.rstrip('/')}/decoded").drop("batch")
 
 
 def quarantined_rows(spark: SparkSession, out: str) -> DataFrame:
+    """Every message set aside so far, with its raw value."""
     return spark.read.parquet(f"{out.rstrip('/')}/quarantine").drop("batch")
