@@ -24,7 +24,7 @@ SYMBOLS = r"[#*$%&|<>]"
 # Rule: (measure, divided by, good up to, bad from); between the two the rule abstains.
 RULES = {
     "symbols": ("n_symbols", "n_words", 0.02, 0.1),
-    "repeats": ("n_repeat_words", "n_words", 0.2, 0.35),
+    "repeats": ("n_repeat_words", "n_words", 0.2, 0.5),
     "lines": ("n_dup_lines", "n_lines", 0.2, 0.5),
     "capitals": ("n_capitals", "word_chars", 0.15, 0.4),
     "shouting": ("n_shouts", "n_words", 0.02, 0.1),
