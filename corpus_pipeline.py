@@ -4,23 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlens.llm import mixing, quality_rules
+from meterlens.llm import decontamination, mixing, near_duplicates, quality_rules, token_files
 from meterlens.session import run_folder
 
 
-def quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules accept."""
     return quality_rules.keep_good(documents)
 
 
-def mix(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+def drop_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of copies and near copies."""
+    return near_duplicates.drop_duplicates(documents)
+
+
+def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Documents that are not in good part text of ``benchmark``."""
+    return decontamination.drop_contaminated(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents as often as their source's target weight asks for."""
     return mixing.mix_sources(documents)
 
 
+def write_tokens(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+    """Token files of the corpus; returns where each document lies in them."""
+    return token_files.index_documents(spark, documents)
+
+
 STAGES = [
-    ("quality rules", quality),
-    ("source mix", mix),
+    ("quality rules", keep_good),
+    ("near duplicates", drop_duplicates),
+    ("benchmark passages", drop_contaminated),
+    ("source mix", mix_sources),
+    ("token files", write_tokens),
 ]
 
 
