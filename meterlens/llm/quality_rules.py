@@ -133,13 +133,13 @@ def fit_votes(voted: DataFrame, rounds: int = 100, tolerance: float = 1e-6) -> V
     rules = voted.columns
     patterns = [(row.asDict(), row["_n"]) for row in voted.groupBy(*rules).agg(F.count(F.lit(1)).alias("_n")).collect()]
     start = [dict.fromkeys(rules, PRECISE)] + [dict.fromkeys(rules, 0.9) | {r: 0.1} for r in rules]
-    model = VoteModel([0.8] + [0.2 / len(rules)] * len(rules), start)
+    model = first_model = VoteModel([0.8] + [0.2 / len(rules)] * len(rules), start)
     for _ in range(rounds):
         seen = [(n, vote, model.weights({r: vote[r] for r in rules})) for vote, n in patterns]
         total = sum(n for n, _, _ in seen) + len(start)
         share, says_good = [], []
         for k, first in enumerate(start):
-            share.append((1 + sum(n * w[k] for n, _, w in seen)) / total)
+            share.append((len(start) * first_model.share[k] + sum(n * w[k] for n, _, w in seen)) / total)
             chance = {}
             for r in rules:
                 up = sum(n * w[k] for n, vote, w in seen if vote[r] == 1)
@@ -174,10 +174,12 @@ def keep_good(documents: DataFrame, least: float = 0.5) -> DataFrame:
     The texts are measured once to fit the model and once to filter, which
     costs less than moving them through a join.
     """
-    measured = measure_texts(documents, prefix="_q_")
+    # A filter is not moved below a row number, so each text is measured once and
+    # not anew in every place where the condition uses a measure.
+    measured = measure_texts(documents, prefix="_q_").withColumn("_row", F.monotonically_increasing_id())
     model = fit_votes(measure_texts(documents.select("text")).select(
         *(v.alias(k) for k, v in votes().items())))
-    return judge(measured, model, "_q_", least).where("_q_kept").select(*documents.columns)
+    return judge(measured, model, "_q_", least).where("_q_kept and _row >= 0").select(*documents.columns)
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
