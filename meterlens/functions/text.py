@@ -21,7 +21,7 @@ def numeric_or_null(c: Column | str) -> Column:
     Only plain decimals count: 'NaN', 'inf', '1d', '1e3', '24,269' and empty
     text are not numbers (a bare cast would accept several of them).
     """
-    text = F.trim(F.col(c) if isinstance(c, str) else c)
+    text = F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 

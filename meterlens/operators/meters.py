@@ -93,10 +93,11 @@ def median_energy_by_tariff(daily: DataFrame, households: DataFrame, accuracy: i
     so the dimension stays deduplicated; each reading is then repeated by its
     multiplicity.  The median is a mergeable quantile sketch (rank error about
     ``1/accuracy``), so its memory per group is bounded however large the group.
-    ``n_days`` is exact.  When the households cannot be broadcast, meters with
+    ``n_days`` counts the readings that are not NULL and is exact; a tariff
+    without any has a NULL median.  When the households cannot be broadcast, meters with
     more than ``hot_key_rows`` readings are salted in the join.
     """
-    readings = (daily.filter(F.col("lclid").isNotNull() & F.col("energy_sum").isNotNull())
+    readings = (daily.filter(F.col("lclid").isNotNull())
                 .select("lclid", F.col("energy_sum").cast("double").alias("energy_sum")))
     tariffs = (households.filter(F.col("lclid").isNotNull())
                .groupBy("lclid", "stdortou").agg(F.count(F.lit(1)).alias("_mult")))
@@ -105,7 +106,7 @@ def median_energy_by_tariff(daily: DataFrame, households: DataFrame, accuracy: i
         "stdortou", F.explode(F.array_repeat("energy_sum", F.col("_mult").cast("int"))).alias("energy_sum"))
     return (repeated.groupBy("stdortou")
             .agg(F.percentile_approx("energy_sum", 0.5, accuracy).alias("median_energy_sum"),
-                 F.count(F.lit(1)).alias("n_days")))
+                 F.count("energy_sum").alias("n_days")))
 
 
 def households_per_acorn(households: DataFrame) -> DataFrame:

@@ -14,9 +14,8 @@ whole group to one task.  These helpers keep every task bounded instead:
    window group holds at most ``bucket_rows + 2k`` rows whatever the key
    distribution, and the copies are dropped afterwards.
 
-Rows that tie on the whole order must be interchangeable (equal in every
-column the caller keeps): ties are broken by input position, which is an
-arbitrary but repeatable choice among them.
+Rows that tie on the given order are ordered by their other columns, so every
+column needs a type that can be sorted.
 """
 
 from __future__ import annotations
@@ -49,9 +48,11 @@ def ordered_index(df: DataFrame, order: Sequence[Column], index_col: str = "_seq
     if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         raise ValueError("ordered_index needs spark.sql.exchange.reuse=true")
     n = _partitions(df, num_partitions)
-    # Rows equal in the whole order are broken by their input position, so
-    # even a large group of copies is split over several ranges.
-    order = list(order) + [F.col("_tie").asc()]
+    # Every column takes part in the order, so neither branch can do without
+    # one: with different columns their exchanges would differ, and each would
+    # draw its own range borders.  Rows equal in all columns are broken by
+    # their input position, which splits a large group of copies over ranges.
+    order = [*order, *(F.col(f"`{c}`").asc() for c in df.columns), F.col("_tie").asc()]
     ranged = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(n, *order)
     # One row per range partition: its row count, counted before any sort.
     counts = ranged.groupBy(F.spark_partition_id().alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

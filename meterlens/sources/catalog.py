@@ -39,7 +39,7 @@ def delimited_table(spark: SparkSession, name: str, schema: T.StructType, path:
     The files stay where they are.
     """
     options = {"path": path, "header": str(header).lower(), "nullValue": "",
-               "mode": "PERMISSIVE"}
+               "mode": "PERMISSIVE", "escape": '"'}
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({_ddl(schema)}) USING csv "
               f"OPTIONS ({_options(options)})")
     return spark.table(name)
@@ -53,7 +53,7 @@ def load_into_table(spark: SparkSession, path: str, table: str, header: bool = T
     """
     schema = spark.table(table).schema
     rows = (spark.read.schema(schema).option("header", str(header).lower())
-            .option("nullValue", "").csv(path))
+            .option("nullValue", "").option("escape", '"').csv(path))
     rows.write.insertInto(table)
 
 

@@ -28,6 +28,7 @@ def csv_scan_typed(spark: SparkSession, path: str, schema: T.StructType,
             .option("header", str(header).lower())
             .option("mode", "PERMISSIVE")
             .option("enforceSchema", "true")
+            .option("escape", '"')
             .options(**(options or {}))
             .csv(path))
 
@@ -55,6 +56,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error"
      .option("escape", '"')
      .option("nullValue", "")
      .option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
 

@@ -3,6 +3,7 @@
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterlens.operators.sequence import neighbour_values, ordered_index
@@ -57,3 +58,15 @@ def test_copies_are_spread_over_ranges(spark):
     indexed = ordered_index(rows, [F.col("v").asc()], "i", 8)
     sizes = _partition_sizes(indexed)
     assert sum(sizes) == 18000 and max(sizes) < 2 * 18000 / 8
+
+
+def test_large_table_with_a_column_outside_the_order(spark):
+    """More rows than the range sampler reads in full."""
+    rows = spark.range(60_000).select((F.col("id") * 7919 % 60_000).alias("t"), F.rand(3).alias("payload"),
+                                      (F.col("id") % 3).alias("g"))
+    indexed = ordered_index(rows, [F.col("t").asc()], "i", 12)
+    assert indexed.where("i = t").count() == 60_000 and indexed.select("i").distinct().count() == 60_000
+    order = [F.col("g").asc(), F.col("t").asc()]
+    got = neighbour_values(rows, order, {"before": ("payload", 1)}, ["g"], num_partitions=12)
+    want = rows.withColumn("before", F.lag("payload").over(Window.partitionBy("g").orderBy("t")))
+    assert got.select(*want.columns).exceptAll(want).count() == 0 and got.count() == 60_000
