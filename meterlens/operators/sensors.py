@@ -104,3 +104,24 @@ def tick_gaps(sensors: DataFrame, tick_minutes: int = 15, time_col: str = "times
     return (nxt.filter(seconds > step)
             .select(F.col("t").alias("gap_start"), F.col("next_t").alias("gap_end"),
                     (F.ceil(seconds / F.lit(step)) - 1).cast("bigint").alias("missing_ticks")))
+
+
+def outdoor_response(sensors: DataFrame) -> DataFrame:
+    """Per indoor room, how its temperature goes with the outdoor one: correlation and slope.
+
+    Columns may be of any type that reads as numbers.  Both figures are NULL
+    where the readings do not vary.
+    """
+    number = lambda room: F.col(f"temperature_{room}").try_cast("double")
+    indoor = [r for r in ROOMS if r != "exterieur"]
+    pairs = sensors.select(F.inline(F.array(*[
+        F.struct(F.lit(ROOM_LABELS[r]).alias("room"), number(r).alias("inside"), number("exterieur").alias("outside"))
+        for r in indoor])))
+    finite = lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False))
+    both = finite(F.col("inside")) & finite(F.col("outside"))
+    inside, outside = (F.when(both, F.col(c)) for c in ("inside", "outside"))
+    varies = lambda c: F.min(c) < F.max(c)
+    return pairs.groupBy("room").agg(
+        F.count(inside).alias("n_readings"),
+        F.when(varies(inside) & varies(outside), F.corr(inside, outside)).alias("correlation"),
+        F.when(varies(outside), F.regr_slope(inside, outside)).alias("slope"))

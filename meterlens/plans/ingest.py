@@ -22,7 +22,7 @@ from meterlens.operators.tables import SENSOR_TIME_RENAME, rename_columns
 from meterlens.plans.products import PRODUCT_COLUMNS, PRODUCT_PARTITIONS, clean_products
 from meterlens.schemas import DAILY_ENERGY, HOUSEHOLDS, HOURLY_PROFILES, PRODUCTS_RAW, SENSOR_VALUE_COLUMNS
 from meterlens.sources.catalog import create_database, delimited_table, json_table, load_into_table
-from meterlens.sources.files import csv_scan_typed, parquet_sink
+from meterlens.sources.files import csv_scan_inferred, csv_scan_typed, parquet_sink
 from meterlens.streaming.landing import land_topic, topic_folder
 from meterlens.streaming.messages import key_by_column, key_by_sequence
 from meterlens.streaming.topics import FileTopics, KafkaTopics, publish_topic, read_topic
@@ -112,6 +112,11 @@ def product_ingest(spark: SparkSession, csv_path: str, work: str,
     return landed.select(F.coalesce(F.col("product_id"), F.lit("")).alias("key"), *PRODUCT_COLUMNS)
 
 
+def room_outdoor_response(spark: SparkSession, csv_path: str) -> DataFrame:
+    """How closely each room follows the outdoor temperature, from a sensor CSV without a schema."""
+    return sensor_ops.outdoor_response(csv_scan_inferred(spark, csv_path))
+
+
 @dataclass
 class SensorReports:
     """The landed sensor table and the three reports computed from it."""
@@ -124,9 +129,9 @@ class SensorReports:
 
 def sensor_ingest(spark: SparkSession, csv_path: str, work: str, database: str = "sensors",
                   table: str = "records", transport: FileTopics | KafkaTopics | None = None,
-                  max_records: int = 10) -> SensorReports:
+                  max_records: int = 100_000) -> SensorReports:
     """Publish the sensor CSV as sequence-keyed messages, land them, declare a
-    table over every landed partition and produce the three reports.
+    table over every landed partition and save the three reports below ``<work>/reports``.
 
     The landing stream is drained before the table is declared, so the
     reports see every published row.
@@ -142,9 +147,11 @@ def sensor_ingest(spark: SparkSession, csv_path: str, work: str, database: str =
     create_database(spark, database, f"{work}/warehouse")
     name = f"{database}.{table}"
     landed = json_table(spark, name, SENSOR_LANDED, topic_folder(f"{work}/sink", "sensors"))
-    return SensorReports(
-        landed,
-        sensor_ops.daily_avg_temperature(landed, "record_datetime"),
-        sensor_ops.worst_air_quality(landed, 10, "record_datetime"),
-        sensor_ops.humidity_changes(landed.drop("key"), 4, 10.0, "record_datetime"),
-    )
+    reports = {
+        "daily_avg_temperature": sensor_ops.daily_avg_temperature(landed, "record_datetime"),
+        "worst_air_quality": sensor_ops.worst_air_quality(landed, 10, "record_datetime"),
+        "humidity_changes": sensor_ops.humidity_changes(landed.drop("key"), 4, 10.0, "record_datetime"),
+    }
+    for report, rows in reports.items():
+        parquet_sink(rows, f"{work}/reports/{report}")
+    return SensorReports(landed, **{report: spark.read.parquet(f"{work}/reports/{report}") for report in reports})

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.operators import ml
 from meterlens.plans.profiles import _CLEAN_CTE, cleaned_profiles
 from meterlens.schemas import HOURS
+from meterlens.session import run_folder
 
 # Columns whose values choose a row's side of the train/test split.
 SPLIT_KEY = ["IDENTIFICADOR", "ANOMES", "CNAE"]
@@ -240,13 +242,21 @@ def classify_consumer_types(spark: SparkSession, profiles: DataFrame, seed: int
     return Classification(scores, models, float(baseline))
 
 
-def consumer_type_classification(spark: SparkSession, folder: str) -> DataFrame:
-    """Weighted F1 of four consumer-type classifiers on held-out rows."""
-    return classify_consumer_types(spark, cleaned_profiles(spark, folder)).scores
+def consumer_type_classification(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Weighted F1 of four consumer-type classifiers on held-out rows.
+
+    The boosted model is saved to ``model_path``, by default in a new run
+    folder, for :func:`feature_importances`.
+    """
+    found = classify_consumer_types(spark, cleaned_profiles(spark, folder))
+    found.models["boosted_trees"].save(model_path or f"{run_folder(spark, 'consumer-types')}/boosted_trees")
+    return found.scores
 
 
-def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
-    """Importance of each hour in the boosted consumer-type model."""
+def feature_importances(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Importance of each hour in the boosted consumer-type model, saved earlier at ``model_path`` or else fitted now."""
+    if model_path:
+        return ml.feature_importances(spark, GBTClassificationModel.load(model_path), HOURS)
     train, _ = _split_frames(spark, folder)
     model = ml.boosted_trees(seed=SEED).fit(train)
     return ml.feature_importances(spark, model, HOURS)

@@ -137,3 +137,37 @@ SELECT *, CASE WHEN discounted_price > actual_price THEN 'discount_above_price'
 FROM q
 WHERE discounted_price > actual_price OR abs(discount_percentage - implied_discount) > 1.0
 """
+
+
+def price_levels(products_df: DataFrame) -> DataFrame:
+    """Products, listings and typical price, discount and rating at every level of the category tree.
+
+    A listing counts under each leading part of its category path.  Repeated
+    rows count once.
+    """
+    listings = clean_products(products_df.select(*PRODUCT_COLUMNS).distinct().filter("category IS NOT NULL"))
+    names = F.split("category", r"\|", -1)
+    levels = F.transform(F.sequence(F.lit(1), F.size(names)), lambda n: F.struct(
+        F.array_join(F.slice(names, 1, n), "|").alias("category_path"), n.alias("level")))
+    return listings.select("product_id", "discounted_price", "discount_percentage", "rating", F.inline(levels)).groupBy(
+        "category_path", "level").agg(
+        F.count_distinct("product_id").alias("products"), F.count(F.lit(1)).alias("listings"),
+        F.median("discounted_price").alias("median_price"), F.avg("discount_percentage").alias("avg_discount"),
+        F.avg("rating").alias("avg_rating"))
+
+
+def category_price_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices, discounts and ratings of the product list at every level of the category tree."""
+    return price_levels(_products(spark, folder))
+
+
+CATEGORY_PRICE_REPORT_SQL = f"""
+WITH p AS (
+  SELECT product_id, string_split(category, '|') AS names, {price_number_sql('discounted_price')} AS price,
+         {price_number_sql('discount_percentage')} AS discount, {plain_number_sql('rating')} AS rating
+  FROM (SELECT DISTINCT * FROM products WHERE category IS NOT NULL)),
+l AS (SELECT *, unnest(range(1, len(names) + 1)) AS level FROM p)
+SELECT array_to_string(names[:level], '|') AS category_path, level::INT AS level, count(DISTINCT product_id) AS products,
+       count(*) AS listings, median(price) AS median_price, avg(discount) AS avg_discount, avg(rating) AS avg_rating
+FROM l GROUP BY 1, 2
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlens.operators import profiles as op
 from meterlens.operators import quality
 from meterlens.schemas import HOURLY_PROFILES, HOURS, PROFILE_DROPPED, PROFILE_KEYS
+from meterlens.sources.catalog import sql_over_view
 from meterlens.sources.files import read_table
 
 RAW_COLUMNS = HOURLY_PROFILES.fieldNames()
@@ -247,3 +248,40 @@ DAILY_PEAK_HOUR_BY_CNAE_SQL = (
     + "),\nranked AS (SELECT *, row_number() OVER (PARTITION BY CNAE, SEASON ORDER BY v DESC, h) AS rn "
       "FROM long WHERE v IS NOT NULL)\n"
       "SELECT CNAE, SEASON, 'H' || h AS peak_hour, v AS peak_load FROM ranked WHERE rn = 1")
+
+
+# Each consumer's month counts for itself and as the year before of the same month a year on.
+_YEAR_ON_YEAR = """
+WITH months AS (
+  SELECT MERCADO, IDENTIFICADOR, CAST(ANOMES AS INT) AS month, {total} AS energy FROM {view}
+  WHERE MERCADO IS NOT NULL AND IDENTIFICADOR IS NOT NULL AND length(ANOMES) = 6 AND {valid_month}),
+pairs AS (
+  SELECT MERCADO, IDENTIFICADOR, month, energy, CAST(NULL AS DOUBLE) AS before FROM months WHERE energy IS NOT NULL
+  UNION ALL
+  SELECT MERCADO, IDENTIFICADOR, month + 100, NULL, energy FROM months WHERE energy IS NOT NULL),
+consumers AS (
+  SELECT MERCADO, month, sum(energy) AS energy, sum(before) AS before FROM pairs GROUP BY MERCADO, IDENTIFICADOR, month
+  HAVING count(energy) > 0 AND count(before) > 0)
+SELECT MERCADO, lpad(CAST(month AS {text}), 6, '0') AS ANOMES, count(*) AS consumers, sum(energy) AS energy,
+       sum(before) AS energy_year_before, sum(energy) / nullif(sum(before), 0) AS ratio
+FROM consumers GROUP BY MERCADO, month
+"""
+_MONTH = "'^[0-9]{4}(0[1-9]|1[0-2])$'"
+
+
+def year_on_year_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Each market's monthly energy against a year earlier, over consumers present in both months."""
+    sql = _YEAR_ON_YEAR.format(view="clean_profiles", total=" + ".join(HOURS), text="STRING", valid_month=f"ANOMES RLIKE {_MONTH}")
+    return sql_over_view(cleaned_profiles(spark, folder), "clean_profiles", sql)
+
+
+YEAR_ON_YEAR_ENERGY_SQL = f"""
+WITH c AS ({CLEAN_PROFILES_SQL}),
+m AS (SELECT MERCADO, IDENTIFICADOR, ANOMES, sum({" + ".join(HOURS)}) AS energy FROM c
+      WHERE {" AND ".join(f"{h} IS NOT NULL" for h in HOURS)} AND MERCADO IS NOT NULL AND IDENTIFICADOR IS NOT NULL
+      AND regexp_full_match(ANOMES, '[0-9]{{4}}(0[1-9]|1[0-2])') GROUP BY ALL)
+SELECT a.MERCADO, a.ANOMES, count(*) AS consumers, sum(a.energy) AS energy, sum(b.energy) AS energy_year_before,
+       sum(a.energy) / nullif(sum(b.energy), 0) AS ratio
+FROM m a JOIN m b ON a.MERCADO = b.MERCADO AND a.IDENTIFICADOR = b.IDENTIFICADOR AND a.ANOMES::INT = b.ANOMES::INT + 100
+GROUP BY 1, 2
+"""

@@ -18,14 +18,15 @@ from meterlens.streaming.topics import decode_values
 
 
 def start_decoding(messages: DataFrame, schema: T.StructType, out: str, checkpoint: str,
-                   interval: str | None = None, query_name: str | None = None) -> StreamingQuery:
+                   interval: str | None = None, query_name: str | None = None,
+                   nan_is_null: bool = False) -> StreamingQuery:
     """Start a query that decodes a message stream into ``out``."""
     root = out.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            decoded, quarantine = decode_values(batch, schema)
+            decoded, quarantine = decode_values(batch, schema, nan_is_null=nan_is_null)
             decoded.write.mode("overwrite").parquet(f"{root}/decoded/batch={batch_id}")
             quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         finally:

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["households", "daily_energy", "hourly_profiles", "sensor_records", "products",
-          "topic_messages"]
+          "topic_messages", "half_hourly_readings"]
 
 
 def data_dir(scale: str = "sf0.001") -> str:

@@ -106,3 +106,12 @@ def test_classification_keeps_its_models(spark, tables):
     assert [r["model"] for r in result.scores.collect()] == ["decision_tree"]
     rows = result.feature_importances(spark, "decision_tree").collect()
     assert len(rows) == 24 and math.isclose(sum(r["importance"] for r in rows), 1.0, abs_tol=1e-9)
+
+
+def test_all_classifiers_beat_the_majority_and_the_boosted_one_is_kept(spark, tables, tmp_path):
+    path = str(tmp_path / "boosted")
+    scores = {r["model"]: r["f1"] for r in ml.consumer_type_classification(spark, tables, path).collect()}
+    baseline = ml.classify_consumer_types(spark, cleaned_profiles(spark, tables), names=("decision_tree",)).baseline_f1
+    assert len(scores) == 4 and min(scores.values()) > baseline
+    kept = ml.feature_importances(spark, tables, path).collect()
+    assert len(kept) == 24 and abs(sum(r["importance"] for r in kept) - 1) < 1e-9

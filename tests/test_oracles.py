@@ -2,7 +2,7 @@
 
 import pytest
 
-from meterlens.plans import meters, ml, products, profiles, sensors, topics
+from meterlens.plans import meters, ml, products, profiles, readings, sensors, topics
 from tests.oracle import compare
 
 PAIRS = [
@@ -60,6 +60,12 @@ PAIRS = [
     (profiles.profile_month_coverage, profiles.PROFILE_MONTH_COVERAGE_SQL),
     (products.product_price_outliers, products.PRODUCT_PRICE_OUTLIERS_SQL),
     (profiles.daily_peak_hour_by_cnae, profiles.DAILY_PEAK_HOUR_BY_CNAE_SQL),
+    (readings.build_daily_energy, readings.BUILD_DAILY_ENERGY_SQL),
+    (readings.tariff_load_shift, readings.TARIFF_LOAD_SHIFT_SQL),
+    (readings.unusual_meter_days, readings.UNUSUAL_METER_DAYS_SQL),
+    (profiles.year_on_year_energy, profiles.YEAR_ON_YEAR_ENERGY_SQL),
+    (products.category_price_report, products.CATEGORY_PRICE_REPORT_SQL),
+    (topics.sync_product_catalog, topics.SYNC_PRODUCT_CATALOG_SQL),
 ]
 
 
@@ -72,7 +78,9 @@ def test_job_matches_sql(spark, tables, job, sql):
 ODD = ["tariff_comparison", "avg_consumption_by_acorn", "neighbour_days", "low_consumption_streaks",
        "top_households_by_readings", "profile_quality_report", "subtract_negative_rows", "humidity_changes",
        "worst_air_quality", "read_topic", "topic_landing", "index_categories", "parse_prices_job",
-       "meter_day_coverage", "sensor_gap_report", "profile_month_coverage", "product_price_outliers"]
+       "meter_day_coverage", "sensor_gap_report", "profile_month_coverage", "product_price_outliers",
+       "build_daily_energy", "tariff_load_shift", "unusual_meter_days", "year_on_year_energy", "category_price_report",
+       "sync_product_catalog"]
 
 
 @pytest.mark.parametrize("job,sql", [p for p in PAIRS if p[0].__name__ in ODD],

@@ -1,9 +1,9 @@
 """Publishing, landing, restarts and decoding through the file transport."""
 
+import datetime as dt
 import glob
 import json
 import os
-import datetime as dt
 
 from pyspark.sql import functions as F
 
@@ -61,7 +61,7 @@ def test_decoding_sets_aside_broken_values(spark):
         '{"product_id": "B6"} trailing',
     ]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "offset long, value string")
-    decoded, quarantine = decode_values(df, PRODUCT_MESSAGE)
+    decoded, quarantine = decode_values(df, PRODUCT_MESSAGE, nan_is_null=True)
     got = {r["offset"]: r for r in decoded.collect()}
     assert sorted(got) == [0, 1, 3]
     assert got[0]["rating"] == 4.5 and got[0]["rating_count"] == 10.0
@@ -94,3 +94,40 @@ def test_streamed_daily_temperature_counts_late_rows(spark):
     got = {r["day"]: r["avg_temperature_salon"] for r in sensor_stream.daily_temperature(spark, f"{work}/out").collect()}
     assert got == {dt.date(2023, 3, 6): 15.0, dt.date(2023, 3, 7): 10.0}
     assert sensor_stream.late_rows(spark, f"{work}/out") == 1
+
+
+def test_only_one_complete_object_decodes(spark):
+    from meterlens.plans.topics import SENSOR_ROW
+    broken = ['{"product_id":"a"}{"product_id":"b"}', '{"product_id":"a"} x}', "{'product_id':'a'}", '{"rating":Infinity}',
+              '[{"product_id":"a"}]', '{"product_id":"a"},{"product_id":"b"}', '{"product_id":"a', "5", ""]
+    whole = {
+        '{"product_id":"a"}\n': ("a", None), '{"product_id":5,"rating":"4"}': (None, None),
+        '{"x":{"product_id":"b"},"product_id":"a"}': ("a", None), '{"product_id":"Infinity","rating":4.5}': ("Infinity", 4.5),
+        '{"product_id":"p: NaN, q","rating":NaN}': ("p: NaN, q", None), "{}": (None, None)}
+    df = spark.createDataFrame([(v,) for v in [*broken, *whole]], "value string")
+    decoded, quarantine = decode_values(df, PRODUCT_MESSAGE, nan_is_null=True)
+    assert sorted(r["value"] for r in quarantine.collect()) == sorted(broken)
+    assert sorted(map(str, ((r["product_id"], r["rating"]) for r in decoded.collect()))) == sorted(map(str, whole.values()))
+    nan = spark.createDataFrame([('{"air_salon":NaN}',)], "value string")
+    assert decode_values(nan, SENSOR_ROW)[1].count() == 1
+
+
+def test_catalog_keeps_the_newest_message_over_restarts(spark, tmp_path):
+    from meterlens.streaming.catalog import current_products, start_catalog
+    schema = "key string, value string, msg_time timestamp, partition int, offset long"
+
+    def sync(rows):
+        if rows:
+            spark.createDataFrame([(k, v, dt.datetime(2024, 5, day), 0, o) for k, v, day, o in rows], schema).write.mode(
+                "append").parquet(str(tmp_path / "log"))
+        start_catalog(spark.readStream.schema(schema).parquet(str(tmp_path / "log")), str(tmp_path / "out"),
+                      str(tmp_path / "checkpoint")).awaitTermination()
+        return {r["key"]: r["product_name"] for r in current_products(spark, str(tmp_path / "out")).collect()}
+
+    name = lambda n: f'{{"product_name":"{n}"}}'
+    assert sync([("a", name("old"), 1, 1), ("b", name("b"), 1, 2), ("", name("none"), 1, 3)]) == {"a": "old", "b": "b"}
+    # A deletion, then an older message that arrives late, and a newer one that does not decode.
+    assert sync([("b", None, 3, 4), ("a", name("new"), 3, 5)]) == {"a": "new"}
+    assert sync([("b", name("late"), 2, 6), ("a", "{", 4, 7)]) == {"a": "new"}
+    assert sync([]) == {"a": "new"}
+    assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 1
