@@ -52,7 +52,7 @@ class Windows:
         for item, text in benchmark:
             numbers = [out.words.setdefault(w, len(out.words) + 1) for w in words_of(text)]
             for i in range(max(1, len(numbers) - WINDOW + 1) if numbers else 0):
-                items.setdefault(tuple(numbers[i:i + WINDOW]), set()).add(item)
+                items.setdefault(tuple(numbers[i:i + WINDOW]), set()).update([] if item is None else [item])
         out.lengths = np.array([len(w) for w in items], np.int64)
         out.phrases = np.array([(0,) * (WINDOW - len(w)) + w for w in items], np.int64).reshape(-1, WINDOW)
         out.items = [sorted(x) for x in items.values()]
@@ -131,7 +131,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     inside any window's occurrence), ``items`` (ids of the benchmark texts with
     windows here, sorted as text) and ``spans`` (merged, in code points, end
     exclusive).  A missing text has no words.  Repeated rows each get their
-    result; an empty benchmark gives no hits.
+    result; an empty benchmark gives no hits.  A benchmark text without an id
+    hits words but is not among the items.
     """
     shared = documents.sparkSession.sparkContext.broadcast(read_windows(benchmark))
 

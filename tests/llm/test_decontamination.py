@@ -53,3 +53,9 @@ def test_spans_and_filter(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 4, 5]
     assert find_passages(documents.limit(0), benchmark).count() == 0
     assert all(r.n_hit == 0 for r in find_passages(documents, benchmark.limit(0)).collect())
+
+
+def test_benchmark_text_without_id_hits_words_only():
+    hits = search(["before one two three after"], Windows.of([(None, "one two three"), ("b", "two three")]))
+    assert hits.n_hit.tolist() == [3] and hits.items == [["b"]]
+    assert search(["one two three"], Windows.of([(None, "one two three")])).items == [[]]
