@@ -26,6 +26,7 @@ LEAST_SHARED_BYTES = 1000
 ARCHIVE_BYTES = 1 << 30
 # Records of one file this close together are read in one request, of at most so many bytes.
 GAP_BYTES, REQUEST_BYTES = 64 << 10, 8 << 20
+STRETCH_BYTES = 64 << 20
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = "page_id bigint, url string, payload_digest string, record_type string, file string, offset bigint, length bigint"
@@ -147,9 +148,11 @@ def read_records(selected: DataFrame, path: str) -> DataFrame:
                 found = [parse_record(gzip.decompress(data[rows[i][1] - start:][:rows[i][2]])) for i in group]
                 yield pa.RecordBatch.from_pylist(found, schema=types)
 
-    # Stretches of a file, so that a large archive is read by several tasks.
-    stretch = F.floor(F.col("offset") / (64 << 20))
-    rows = selected.select("file", "offset", "length").repartition("file", stretch).sortWithinPartitions("file", "offset")
+    # Stretches of a file, so that a large archive is read by several tasks.  Their number is
+    # fixed: adaptive execution would go by the few bytes of the index and leave all to one task.
+    stretch = F.floor(F.col("offset") / STRETCH_BYTES)
+    tasks = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = selected.select("file", "offset", "length").repartition(tasks, "file", stretch).sortWithinPartitions("file", "offset")
     return rows.mapInArrow(run, RECORD)
 
 
