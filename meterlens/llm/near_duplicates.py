@@ -5,7 +5,8 @@ earlier occurrences in the text.  A sketch takes a few shingles of least hash
 and keeps their order in the text, so equal sketches mean a high edit
 similarity; 12 independent sketches find candidates.  Candidates are verified
 by aligning all their shingles within a band, and verified links are joined to
-classes.
+classes.  All texts of a sketch are first compared with two of them, which
+joins most groups at little cost; those still apart are then compared in full.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from meterlens.session import run_folder
 SHINGLE = 5
 SIMILAR = 0.8  # shared shingles over all shingles of two texts
 TAKEN, SKETCHES = 3, 12  # two texts at 0.8 share a sketch with a chance of 0.9998
+BLOCK = 512  # texts of one sketch that a task compares with as many others at a time
 MOST_WORDS = 500_000  # distinct words a task remembers; with more it starts anew
 
 
@@ -121,18 +123,22 @@ def sketch_texts(documents: DataFrame) -> DataFrame:
         run, "doc_id bigint, digest binary, sketches array<bigint>")
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Pairs ``hub, doc_id`` of texts with an equal sketch.
+def sketch_members(texts: DataFrame) -> DataFrame:
+    """``number, sketch, doc_id`` of texts with an equal sketch, how many have it (``size``) and its hubs ``low, high``.
 
-    All texts with one sketch are paired with two of them, its hubs, so the
-    pairs grow with the texts and not with the square of a group.  Hubs are
-    the first and the last by a hash of the id.
+    Hubs are the first and the last text by a hash of the id.
     """
     shared = texts.select("doc_id", F.posexplode("sketches").alias("number", "sketch"))
     order = F.struct(F.xxhash64("doc_id"), "doc_id")
-    hubs = shared.groupBy("number", "sketch").agg(F.min(order).alias("low"), F.max(order).alias("high")).where(
-        "low != high").select("number", "sketch", F.explode(F.array("low.doc_id", "high.doc_id")).alias("hub"))
-    return shared.join(hubs, ["number", "sketch"]).where("doc_id != hub").select(
+    hubs = shared.groupBy("number", "sketch").agg(
+        F.min(order).alias("low"), F.max(order).alias("high"), F.count(F.lit(1)).alias("size")).where("low != high").select(
+        "number", "sketch", "size", F.col("low.doc_id").alias("low"), F.col("high.doc_id").alias("high"))
+    return shared.join(hubs, ["number", "sketch"])
+
+
+def hub_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``hub, doc_id`` of texts with the hubs of their sketches; they grow with the texts, not with the square of a group."""
+    return members.select("doc_id", F.explode(F.array("low", "high")).alias("hub")).where("doc_id != hub").select(
         F.greatest("hub", "doc_id").alias("doc_id"), F.least("hub", "doc_id").alias("hub")).distinct()
 
 
@@ -163,6 +169,59 @@ def verify(pairs: DataFrame, documents: DataFrame, path: str) -> DataFrame:
         "hub", "doc_id", "text", "hub_text").mapInArrow(run, "hub bigint, doc_id bigint")
 
 
+def block_links(block: pa.Table, words: WordHashes) -> pa.Table:
+    """Links between similar texts of different classes, each ``loose`` row against the other rows.
+
+    Shared shingles are counted for one text against all others at once, and
+    only pairs with enough of them are aligned.  A link makes one class of two,
+    so no further pair of these is aligned.  Pairs that an earlier sketch
+    brings together are left to it.
+    """
+    number, links = block["number"][0].as_py(), []
+    ids, classes, loose, main = (block[c].to_numpy() for c in ("doc_id", "class_id", "loose", "main"))
+    classes = classes.copy()
+    found = [shingles(t, words) for t in block["text"].to_pylist()]
+    drawn, sizes = np.array(list(map(sketches, found))), np.array(list(map(len, found)))
+    starts = np.cumsum(sizes) - sizes
+    codes = np.unique(np.concatenate(found), return_inverse=True)[1]
+    for a in np.flatnonzero(loose):
+        held = np.zeros(len(codes), bool)
+        held[codes[starts[a]:starts[a] + sizes[a]]] = True
+        shared = np.add.reduceat(held[codes], starts, dtype=np.int64)
+        alike = (shared >= SIMILAR * (sizes + sizes[a] - shared)) & ~loose & (main | (ids > ids[a]))
+        for b in np.flatnonzero(alike & ((drawn == drawn[a]).argmax(axis=1) == number)):
+            if classes[a] != classes[b] and similar(found[a], found[b]):
+                classes[classes == classes[b]] = classes[a]
+                links.append(sorted((int(ids[a]), int(ids[b]))))
+    hub, doc_id = zip(*links) if links else ((), ())
+    return pa.table({"hub": pa.array(hub, pa.int64()), "doc_id": pa.array(doc_id, pa.int64())})
+
+
+def links_between_classes(members: DataFrame, linked: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links ``hub, doc_id`` among texts of one sketch that are in different classes of ``linked``.
+
+    The texts outside a sketch's largest class are compared with all texts of
+    the sketch but its hubs, which have been.  Both sides are dealt into
+    blocks, so a task holds few texts however many have the sketch.
+    """
+    sketch = ["number", "sketch"]
+    rest = members.where("size > 3 and doc_id != low and doc_id != high").select(*sketch, "doc_id").join(
+        linked, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    groups = rest.groupBy(*sketch, "class_id").agg(F.count(F.lit(1)).alias("n")).groupBy(*sketch).agg(
+        F.sum("n").alias("all"), F.max(F.struct("n", "class_id")).alias("most")).where("all > most.n").select(
+        *sketch, F.col("most.class_id").alias("_main"), F.ceil((F.col("all") - F.col("most.n")) / BLOCK).alias("_rows"),
+        F.ceil(F.col("all") / BLOCK).alias("_columns"))
+    rest = rest.join(groups, sketch).withColumn("main", F.col("class_id") == F.col("_main"))
+    dealt = lambda blocks: F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+    each = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    kept = [*sketch, "doc_id", "class_id", "main"]
+    loose = rest.where("not main").select(*kept, F.lit(True).alias("loose"), dealt("_rows").alias("row"), each("_columns").alias("column"))
+    others = rest.select(*kept, F.lit(False).alias("loose"), each("_rows").alias("row"), dealt("_columns").alias("column"))
+    words = WordHashes()
+    return loose.union(others).join(texts, "doc_id").groupBy(*sketch, "row", "column").applyInArrow(
+        lambda block: block_links(block, words), "hub bigint, doc_id bigint")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``doc_id, class_id`` for every linked document that is not the least of its component.
 
@@ -198,7 +257,13 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
     sketch_texts(documents).write.parquet(f"{path}/sketches")
     sketched = spark.read.parquet(f"{path}/sketches")
     texts = sketched.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.any_value("sketches").alias("sketches"))
-    linked = components(verify(candidates(texts), documents, path)).select(F.col("doc_id").alias("copy"), "class_id")
+    sketch_members(texts).write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members")
+    linked = components(verify(hub_pairs(members), documents, path))
+    more = links_between_classes(members, linked, spark.read.parquet(f"{path}/texts")).checkpoint()
+    if not more.isEmpty():
+        linked = components(linked.select(F.col("class_id").alias("hub"), "doc_id").union(more))
+    linked = linked.select(F.col("doc_id").alias("copy"), "class_id")
     first = texts.select("digest", F.col("doc_id").alias("copy")).join(linked, "copy", "left").select(
         "digest", F.coalesce("class_id", "copy").alias("class_id"))
     classes = sketched.select("doc_id", "digest").join(first, "digest").select("doc_id", "class_id")

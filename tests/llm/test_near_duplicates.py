@@ -82,6 +82,22 @@ def test_classes_equal_brute_force(spark, tables):
     assert pairs and got == joined(pairs, documents)
 
 
+def test_copies_that_only_resemble_their_original_are_one_class(spark):
+    # Made-up texts: 300 edited copies, each like the original but less like each other.
+    draw = random.Random(8)
+    original = [f"w{i}" for i in range(400)]
+    texts = [original]
+    for copy in range(300):
+        texts.append(list(original))
+        for k, at in enumerate(draw.sample(range(400), 6)):
+            texts[-1][at] = f"own{copy}x{k}"
+    words = WordHashes()
+    found = [shingles(" ".join(t), words) for t in texts]
+    assert all(similar(found[0], f) for f in found) and sum(similar(found[1], f) for f in found) < 100
+    documents = spark.createDataFrame([((i * 78 + 150) % 301, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.class_id for r in duplicate_classes(documents).collect()} == {0}
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, None), (3, ""), (4, ""), (5, "one two"), (6, "one  Two"), (7, "one three"), (7, "one three"), (8, "x " * 30000), (9, "x " * 29000)]
     documents = spark.createDataFrame([(i, t, "z") for i, t in rows], "doc_id long, text string, hub string")
