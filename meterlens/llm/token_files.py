@@ -8,6 +8,7 @@ parallel.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,6 +23,8 @@ from meterlens.session import run_folder
 
 END = 2
 SPACE = "\u0120"  # how byte-level vocabularies write a space
+ALONE = re.compile(r" (?!\s)(?<!\s )")  # a space without other white space next to it
+INNER = re.compile(r" \s|\s ")
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -48,8 +51,9 @@ class Encoder:
 
     The byte-level splitter never joins a word to what stands before its
     space, so the ids of single words, each with its leading space, add up to
-    the ids of the text.  Two spaces in a row can form a token of their own;
-    such texts are encoded whole.
+    the ids of the text.  A space next to other white space, such as a
+    no-break space, can be in one token with it; words around such a run are
+    encoded together with it.
     """
 
     def __init__(self, vocabulary: str):
@@ -71,15 +75,17 @@ class Encoder:
     def spell(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words, one after another, and how many each word has.
 
-        Words are encoded as one text: a space begins each of them and is nowhere else.
+        Words without a space are encoded as one text: a space begins each of them and is nowhere else.
         """
-        plain = [bool(w) and w[0] != " " for w in words]
+        plain = [bool(w) and " " not in w for w in words]
         ids = np.array(self.whole(["".join(" " + w for w in compress(words, plain))])[0], np.int32)
         starts = np.flatnonzero(self.spaced[ids])
+        if len(starts) != sum(plain):  # the vocabulary has other tokens that begin with a space
+            plain = [False] * len(words)
         if all(plain):
             return ids, np.diff(starts, append=len(ids))
         together = iter(np.split(ids, starts[1:]))
-        alone = iter(self.whole([w[1:] if w else " " for w, p in zip(words, plain) if not p]))
+        alone = iter(self.whole([w[1:] if w[:1] == " " else " " + w for w, p in zip(words, plain) if not p]))
         parts = [next(together) if p else np.array(next(alone), np.int32) for p in plain]
         return np.concatenate(parts), np.array(list(map(len, parts)))
 
@@ -89,9 +95,8 @@ class Encoder:
             self.forget()
         known, words, counts = len(self.words), [], []
         for text in texts:
-            # A first word has no space before it, and a text with two spaces in a row is one word.
-            # A space in front marks these; no other word has one.
-            pieces = [text] if "  " in text else text.split(" ")
+            # A first word has no space before it; a space in front marks it, and no other word has one.
+            pieces = ALONE.split(text) if INNER.search(text) else text.split(" ")
             pieces[0] = " " + pieces[0]
             words += pieces
             counts.append(len(pieces))

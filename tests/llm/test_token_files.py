@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -8,6 +9,8 @@ from meterlens.llm.token_files import END, Encoder, index_documents, vocabulary_
 
 TEXTS = ["a  b", "a \n b", " x", " ", "", "a\n b", "a \n\n b", "it's 'll  x", "<|endoftext|> a", "a <|endoftext|>b",
          "a\t b \tc", "  x   y", "a b ", "a\0 \0b", "Ġa Ġ", "über ß 漢字 漢字", "word " * 3000, "x" * 5000]
+# Spaces between no-break spaces, as in text from web pages.
+SPACED = ["a \u00a0 \u00a0 b", "a \u00a0 \u00a0\u00a0 b"]
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +26,17 @@ def test_words_encode_like_whole_texts(vocabulary):
         assert ids.tolist() == sum(whole, []) and sizes.tolist() == list(map(len, whole))
 
 
+def test_runs_of_white_space_encode_like_whole_texts(vocabulary):
+    encoder, draw = Encoder(vocabulary_text(vocabulary)), random.Random(6)
+    signs = ["a", "b", "it's", "7", ",", " ", " ", " ", "\u00a0", "\n", "\t", "\u3000", "\x1f", "\u0120"]
+    for texts in ([t] for t in SPACED), [SPACED], ([
+            "".join(draw.choices(signs, k=draw.randrange(25))) for _ in range(40)] for _ in range(200)):
+        for some in texts:
+            ids, sizes = encoder.encode(some)
+            whole = encoder.whole(some)
+            assert ids.tolist() == sum(whole, []) and sizes.tolist() == list(map(len, whole))
+
+
 def test_index_equals_ids_in_order(spark, vocabulary):
     rows = [(i * 7 % 19, t, "x") for i, t in enumerate([*TEXTS, None])]
     documents = spark.createDataFrame(rows, "doc_id long, text string, tokens string")
