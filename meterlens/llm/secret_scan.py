@@ -2,9 +2,10 @@
 
 Known forms are found by pattern.  Any other long string is tested against its
 inferred encoding: are its characters spread evenly, do high and low ones
-alternate as often as chance has it, and are neighbours unrelated?  Long plain
-words of the corpus show how even ordinary text can look at each length; that
-gives every string a p-value, and the false-discovery rate is held per length.
+alternate as often as chance has it, and are neighbours unrelated?  Ordinary
+words, joined to the length of the string, show how even prose can look at that
+length; that gives every string a p-value, and the false-discovery rate is held
+per length.
 """
 
 from __future__ import annotations
@@ -37,32 +38,67 @@ ENCODINGS = {
 }
 CODES = {name: {c: i for i, c in enumerate(chars)} for name, chars in ENCODINGS.items()}
 
+SHORT = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{1,19}(?![A-Za-z0-9+/_=-])")
+# Stands in for the words of a text that has few.
+PROSE = "".join("""
+    The house at the end of the road had been empty for many years when a family from the city moved in and began to
+    repair the roof. Every morning the children walked along the river to school, while their parents painted doors,
+    planted trees and talked with the neighbours about the weather, the price of bread and the people who had lived
+    there before. Nobody could remember exactly how long the garden had been left to grow wild.""".split()).replace(",", "").replace(".", "")
+# Pieces of prose for each string.  More than 1 / rate, so that one random string among any number can be told.
+PIECES = 40
 STEP = 0.25  # width of the bins in which unevenness is counted
 FOUND = "doc_id {}, kind string, start bigint, end bigint, length_class int, bin int, word boolean"
 
 
-def unevenness(string: str) -> float | None:
-    """How far a string is from random characters of its encoding, in standard deviations.
+def uneven_rows(codes: np.ndarray, k: int) -> np.ndarray:
+    """How far each row of codes below ``k`` is from random ones, in standard deviations.
 
     The sum of a chi-squared test of the characters, a runs test around the
-    middle of the alphabet and the correlation of neighbours; None if no
-    encoding has all the characters.
+    middle of the alphabet and the correlation of neighbours.
     """
+    rows, n = codes.shape
+    counts = np.bincount((codes + k * np.arange(rows)[:, None]).ravel(), minlength=rows * k).reshape(rows, k)
+    chi = (counts ** 2).sum(axis=1) * k / n - n
+    high = codes >= k / 2
+    ones = high.sum(axis=1)
+    pairs = 2 * ones * (n - ones)
+    spread = pairs * (pairs - n) / (n * n * (n - 1))
+    changes = (high[:, 1:] != high[:, :-1]).sum(axis=1)
+    runs = np.where(spread > 0, (changes - pairs / n) / np.sqrt(np.where(spread > 0, spread, 1)), np.sqrt(n))
+    level = codes - codes.mean(axis=1, keepdims=True)
+    serial = (level[:, 1:] * level[:, :-1]).sum(axis=1) / np.maximum((level ** 2).sum(axis=1), 1e-9) * np.sqrt(n)
+    return (chi - k + 1) / np.sqrt(2 * (k - 1)) + abs(runs) + abs(serial)
+
+
+def unevenness(string: str) -> float | None:
+    """How far a string is from random characters of its encoding; None if no encoding has all the characters."""
     string = string.rstrip("=")
     name = next((n for n, codes in CODES.items() if all(c in codes for c in string)), None)
     if name is None or len(string) < 8:
         return None
-    k, n = len(ENCODINGS[name]), len(string)
-    codes = np.array([CODES[name][c] for c in string])
-    chi = (np.bincount(codes, minlength=k) ** 2).sum() * k / n - n
-    high = codes >= k / 2
-    ones = int(high.sum())
-    pairs = 2 * ones * (n - ones)
-    spread = pairs * (pairs - n) / (n * n * (n - 1))
-    runs = (1 + (high[1:] != high[:-1]).sum() - pairs / n - 1) / np.sqrt(spread) if spread > 0 else np.sqrt(n)
-    level = codes - codes.mean()
-    serial = (level[1:] * level[:-1]).sum() / max((level ** 2).sum(), 1e-9) * np.sqrt(n)
-    return float((chi - k + 1) / np.sqrt(2 * (k - 1)) + abs(runs) + abs(serial))
+    return float(uneven_rows(np.array([[CODES[name][c] for c in string]]), len(ENCODINGS[name]))[0])
+
+
+def prose_codes(text: str) -> np.ndarray:
+    """The letters of the text's short words, one after another, as base64 codes."""
+    letters = "".join(SHORT.findall(text))
+    if len(letters) < len(PROSE):
+        letters += PROSE
+    return np.array([CODES["base64"][c] for c in letters])
+
+
+def prose_unevenness(prose: np.ndarray, length: int) -> np.ndarray:
+    """The unevenness of pieces of prose of that length, begun at even distances; the end is followed by the beginning."""
+    starts = np.arange(PIECES) * len(prose) // PIECES
+    blocks = np.array_split(starts, min(PIECES, 1 + PIECES * length // 1_000_000))  # about a million letters at a time
+    return np.concatenate([uneven_rows(prose[(b[:, None] + np.arange(length)) % len(prose)], 64) for b in blocks])
+
+
+def length_class(length: int) -> int:
+    """Two classes for each power of two."""
+    bits = length.bit_length()
+    return bits * 2 + (length >> bits - 2 & 1)
 
 
 def known_spans(text: str) -> list[tuple[str, int, int]]:
@@ -79,6 +115,7 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
 def scan(text: str) -> list[tuple[str, int, int, int | None, int | None, bool]]:
     """Known spans, and all long strings with their length class and binned unevenness.
 
+    Each long string comes with pieces of prose of its length, marked as words.
     A long string of letters only is an ordinary word for this purpose.
     """
     spans = known_spans(text)
@@ -88,10 +125,14 @@ def scan(text: str) -> list[tuple[str, int, int, int | None, int | None, bool]]:
             spans.append(("hex", m.start() + h.start(), m.start() + h.end()))
         longer.append((m[0], *m.span()))
     out = [(*s, None, None, False) for s in spans]
+    prose = None
     for string, start, end in longer:
         if all(end <= a or b <= start for _, a, b in spans) and (uneven := unevenness(string)) is not None:
-            out.append(("random", start, end, (end - start).bit_length() * 2 + (end - start >> (end - start).bit_length() - 2 & 1),
-                        int(np.floor(uneven / STEP)), string.isalpha()))
+            size = length_class(end - start)
+            out.append(("random", start, end, size, int(np.floor(uneven / STEP)), string.isalpha()))
+            prose = prose_codes(text) if prose is None else prose
+            bins = np.floor(prose_unevenness(prose, end - start) / STEP).astype(int).tolist()
+            out += [("random", start, end, size, b, True) for b in bins]
     return out
 
 

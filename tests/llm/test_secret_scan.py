@@ -48,6 +48,15 @@ def test_random_spans_are_added(spark):
     assert find_secrets(documents.limit(0)).count() == 0
 
 
+def test_random_keys_are_found_without_long_words(spark):
+    draw = random.Random(7)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(draw.choices(letters, k=n)) for n in (40, 64)]
+    texts = [f"please use {k} for the upload" for k in keys] + ["nothing but short words here"] * 20
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(texts[r.doc_id][r.start:r.end] for r in find_secrets(documents).collect()) == sorted(keys)
+
+
 def test_report_has_every_document(spark, tables):
     report = secret_report(spark, tables)
     assert report.count() == spark.read.parquet(f"{tables}/documents.parquet").count()
