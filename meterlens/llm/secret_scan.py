@@ -26,6 +26,9 @@ ASSIGN = re.compile(
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
+VALUE = re.compile(r"[^=]+(?:=+\Z)?")  # between equals signs, with those that fill up the end
+PROSE_STEP = 0.28  # what each letter of prose adds to its unevenness
+LEAST = 20  # characters of a string that is tested
 LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
 # Encodings by the characters they use, the narrowest first.
@@ -112,26 +115,47 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def long_parts(run: str) -> list[tuple[int, int, float]]:
+    """Start, end and unevenness of the strings to test in a run of characters.
+
+    A run is cut at equals signs, so the name in ``name=value`` does not count.
+    A part that no encoding holds is cut at the signs that base64 lacks or at
+    those that base64url lacks, whichever leaves a string that is further from prose.
+    """
+    out = []
+    for value in VALUE.finditer(run):
+        ways = []
+        for pattern in (r".+", r"[^_-]+", r"[^+/]+"):
+            parts = [(value.start() + m.start(), value.start() + m.end(), unevenness(m[0]))
+                     for m in re.finditer(pattern, value[0]) if len(m[0]) >= LEAST]
+            ways.append([p for p in parts if p[2] is not None])
+            if pattern == ".+" and ways[0]:
+                break
+        out += min(filter(None, ways), key=lambda parts: min(p[2] - PROSE_STEP * (p[1] - p[0]) for p in parts), default=[])
+    return out
+
+
 def scan(text: str) -> list[tuple[str, int, int, int | None, int | None, bool]]:
     """Known spans, and all long strings with their length class and binned unevenness.
 
     Each long string comes with pieces of prose of its length, marked as words.
-    A long string of letters only is an ordinary word for this purpose.
+    One of letters only may be a word as well as a key, so it counts as both.
     """
     spans = known_spans(text)
     longer = []
     for m in LONG.finditer(text):
         for h in HEX.finditer(m[0]):
             spans.append(("hex", m.start() + h.start(), m.start() + h.end()))
-        longer.append((m[0], *m.span()))
+        longer += [(m.start() + a, m.start() + b, uneven) for a, b, uneven in long_parts(m[0])]
     out = [(*s, None, None, False) for s in spans]
     prose = None
-    for string, start, end in longer:
-        if all(end <= a or b <= start for _, a, b in spans) and (uneven := unevenness(string)) is not None:
-            size = length_class(end - start)
-            out.append(("random", start, end, size, int(np.floor(uneven / STEP)), string.isalpha()))
+    for start, end, uneven in longer:
+        if all(end <= a or b <= start for _, a, b in spans):
+            size, own = length_class(end - start), int(np.floor(uneven / STEP))
+            out.append(("random", start, end, size, own, False))
             prose = prose_codes(text) if prose is None else prose
             bins = np.floor(prose_unevenness(prose, end - start) / STEP).astype(int).tolist()
+            bins += [own] * text[start:end].isalpha()
             out += [("random", start, end, size, b, True) for b in bins]
     return out
 

@@ -57,6 +57,19 @@ def test_random_keys_are_found_without_long_words(spark):
     assert sorted(texts[r.doc_id][r.start:r.end] for r in find_secrets(documents).collect()) == sorted(keys)
 
 
+def test_random_parts_of_longer_runs_are_found(spark):
+    draw = random.Random(9)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
+    key = lambda signs: "".join(draw.choices(letters + signs, k=23)) + signs[-1] + "".join(draw.choices(letters + signs, k=24))
+    forms = {"CLIENT_KEY={}": key("0123456789"), "/some/page?sig={}": key("0123456789-_"), "path/{}": key("0123456789_-"),
+             "my-own_{}": key("0123456789+/"), "{}": key("xyz"), "CLIENT_ID={}==": key("0123456789")}
+    texts = [f"please open {form.format(k)} for the upload" for form, k in forms.items()]
+    texts += ["see the some/long-path_to/ordinary-pages_of/the-house for more"] * 20
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(texts[r.doc_id][r.start:r.end].rstrip("=") for r in find_secrets(documents).collect())
+    assert found == sorted(forms.values())
+
+
 def test_report_has_every_document(spark, tables):
     report = secret_report(spark, tables)
     assert report.count() == spark.read.parquet(f"{tables}/documents.parquet").count()
