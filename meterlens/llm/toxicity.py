@@ -35,7 +35,7 @@ SIGN_COST, REPEAT_COST = 1.0, 0.5
 
 SIGNED = re.compile(r"[^\W\d_]*[0-9@$!|+(€£*][\w@$!|+(€£*.\-]*")  # a word with signs among its letters
 REPEATED = re.compile(r"([^\W\d_])\1\1")
-SPACED = re.compile(r"(?<!\w)[^\W\d_](?:[ .\-_*]{1,2}[^\W\d_](?!\w)){3,}")  # four or more letters set apart
+SPACED = re.compile(r"(?<!\w)[^\W\d_](?:[ .\-_*]{1,2}[^\W\d_](?!\w)){2,}")  # three or more letters set apart
 EDGES = "".join(map(chr, range(33, 48))) + ":;<=>?[\\]^_`{}~«»„“”’…"
 
 STEMS = (4, 5, 6, 7)
@@ -103,8 +103,8 @@ def tokens(text: str | None) -> set[str]:
 
 
 def stems(word: str) -> list[str]:
-    """The beginnings of a word, and the word itself with ``$`` at its end."""
-    return [*(word[:k] for k in STEMS if len(word) >= k), word + "$"] if len(word) >= STEMS[0] else []
+    """The beginnings of a word, if it is long enough, and the word itself with ``$`` at its end."""
+    return [*(word[:k] for k in STEMS if len(word) >= k), word + "$"] if word else []
 
 
 class Evidence(dict):

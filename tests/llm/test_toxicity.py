@@ -37,6 +37,18 @@ def test_scores_catch_disguised_words(spark, speller):
     assert [s >= 0.3 for s in scores] == [False, True, True, False, False] and min(scores) >= 0 and max(scores) <= 1
 
 
+def test_short_words_count(spark):
+    draw = random.Random(3)
+    say = lambda: " ".join(draw.choices([w for w in WORDS if len(w) > 3], k=20))
+    rows = [(say() + (" you git" if i % 5 == 0 else " you see"), int(i % 5 == 0)) for i in range(300)]
+    labelled = spark.createDataFrame(rows, "text string, label int")
+    speller = corpus_speller(labelled)
+    texts = ["you see", "you git", "you g1t", "g i t"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = score_texts(documents, speller, learn_words(labelled, speller)).orderBy("doc_id").collect()
+    assert [r.score >= 0.3 for r in scores] == [False, True, True, True]
+
+
 def test_held_out_accuracy(spark, tables):
     labels = spark.read.parquet(f"{tables.replace('sf0.001', 'sf0.1')}/labels.parquet")
     report = toxicity_report(spark, tables.replace("sf0.001", "sf0.1")).where("held_out").join(labels, "doc_id")
