@@ -39,7 +39,7 @@ SPACED = re.compile(r"(?<!\w)[^\W\d_](?:[ .\-_*]{1,2}[^\W\d_](?!\w)){2,}")  # th
 EDGES = "".join(map(chr, range(33, 48))) + ":;<=>?[\\]^_`{}~«»„“”’…"
 
 STEMS = (4, 5, 6, 7)
-MOST_LABELLED = 10_000  # labelled documents to learn from
+MOST_LABELLED = 20_000  # labelled documents to learn from
 # How sure the link of a word beginning to the label must be, as a likelihood
 # ratio: among a million beginnings none should get there by chance.
 LEAST_EVIDENCE = 28.0
@@ -195,7 +195,7 @@ def toxicity_report(spark: SparkSession, folder: str, limit: float = 0.3) -> Dat
         F.col("doc_id").alias("_labelled"), F.col("toxic").cast("int").alias("label")).orderBy(
         F.xxhash64("_labelled")).limit(2 * MOST_LABELLED)
     speller = corpus_speller(documents)
-    # The labels are at most 20,000 pairs of numbers by now.
+    # The labels are at most 40,000 pairs of numbers by now.
     learned = learn_words(documents.join(F.broadcast(labels), F.col("doc_id") == F.col("_labelled")).select("text", "label"), speller)
     return score_texts(documents, speller, learned).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= limit).cast("int").alias("predicted"))

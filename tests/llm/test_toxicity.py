@@ -49,6 +49,12 @@ def test_short_words_count(spark):
     assert [r.score >= 0.3 for r in scores] == [False, True, True, True]
 
 
+def test_rare_words_are_learned_from_many_labels(spark, speller):
+    # One text in nine has label 1, and nine of 20,000 texts have the made-up word.
+    rows = [(f"text{i} of{i} many{i}" + (" blorgat" if i % 2223 == 0 else ""), int(i % 9 == 0)) for i in range(20_000)]
+    assert "blorgat$" in learn_words(spark.createDataFrame(rows, "text string, label int"), speller)[0]
+
+
 def test_held_out_accuracy(spark, tables):
     labels = spark.read.parquet(f"{tables.replace('sf0.001', 'sf0.1')}/labels.parquet")
     report = toxicity_report(spark, tables.replace("sf0.001", "sf0.1")).where("held_out").join(labels, "doc_id")
