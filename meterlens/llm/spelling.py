@@ -25,13 +25,18 @@ BACK = "<"  # begins the trie nodes of words read backwards
 LONGEST = 64
 
 
+def lower_ascii(word: Column) -> Column:
+    """Lower-case only A to Z; most words have none and are left as they are."""
+    return F.when(word.rlike("[A-Z]"), F.translate(word, ascii_uppercase, ascii_lowercase)).otherwise(word)
+
+
 def word_counts(documents: DataFrame, least_letters: int = 7, least_count: int = 2) -> DataFrame:
     """``word, n`` of the words in ``text``, runs of letters with only A to Z lower-cased.
 
     Words of fewer letters or occurrences are left out; a missing text has none.
     """
     runs = documents.select(F.explode(F.regexp_extract_all("text", F.lit(f"{LETTERS}{{{least_letters},}}"), F.lit(0))).alias("word"))
-    return runs.groupBy(F.translate("word", ascii_uppercase, ascii_lowercase).alias("word")).agg(
+    return runs.groupBy(lower_ascii(F.col("word")).alias("word")).agg(
         F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
 
 
