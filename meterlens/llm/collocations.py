@@ -17,38 +17,70 @@ from meterlens.session import run_folder
 
 BREAKS = ".,;:!?\n\v\f\r"  # phrases don't reach across these
 
+# Rare words end a window.  They are told by one bit per hash value, 4 MB in all; where a
+# rare word shares the value of a frequent one, its phrases are merely counted in vain.
+SLOTS = 1 << 25
+
 # A language's phrases are first ranked in so many parts.
 PARTS = 64
 
 
-def word_windows(documents: DataFrame, longest: int) -> DataFrame:
-    """``lang`` and columns ``w1`` to ``w<longest>``: each word and the words after it in its piece, then ``''``."""
+def split_words(documents: DataFrame) -> DataFrame:
+    """``lang`` and ``words``, the words of each text in order with a line feed wherever a piece ends."""
     text = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase + BREAKS + "\t",
                        ascii_lowercase + "\n" * len(BREAKS) + " ")
-    marked = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"),
-                              F.regexp_extract_all(text, F.lit(r"[^ \n]+|\n"), F.lit(0)).alias("words"))
-    shifted = [F.slice("words", i + 1, F.size("words")).alias(f"w{i + 1}") for i in range(longest)]
-    windows = marked.select("lang", *shifted).select("lang", F.inline(F.arrays_zip(*(f"w{i + 1}" for i in range(longest)))))
-    ended = F.lit(False)
-    columns = [F.col("w1")]
-    for i in range(2, longest + 1):
-        ended = ended | F.col(f"w{i}").isNull() | (F.col(f"w{i}") == "\n")
-        columns.append(F.when(ended, "").otherwise(F.col(f"w{i}")).alias(f"w{i}"))
-    return windows.where("w1 != '\n'").select("lang", *columns)
-
-
-def phrase_counts(documents: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
+    return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"),
+                            F.regexp_extract_all(text, F.lit(r"[^ \n]+|\n"), F.lit(0)).alias("words"))
+
+
+def slot(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(SLOTS))
+
+
+def frequent_slots(texts: DataFrame, least: int) -> DataFrame:
+    """One row with one bit for each of ``SLOTS`` hash values, set where a word occurs ``least`` times in a language."""
+    words = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot(F.col("word")) % 64).cast("int"))
+    used = words.where(F.col("n") >= least).select(F.floor(slot(F.col("word")) / 64).alias("id"), bit.alias("bits"))
+    empty = texts.sparkSession.range(SLOTS // 64).select("id", F.lit(0).cast("long").alias("bits"))
+    return used.union(empty).groupBy("id").agg(F.bit_or("bits").alias("bits")).agg(
+        F.sort_array(F.collect_list(F.struct("id", "bits"))).alias("all")).select(F.col("all.bits").alias("bits"))
+
+
+def word_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
+    """``lang`` and columns ``w1`` to ``w<longest>``: each word and the words after it, then ``''``.
+
+    A window ends with its piece, or before a word that occurs fewer than
+    ``least`` times and so is in no frequent phrase; such a word's own window
+    is empty.
+    """
+    names = [f"w{i + 1}" for i in range(longest)]
+    shifted = [F.slice("words", i + 1, F.size("words")).alias(name) for i, name in enumerate(names)]
+    windows = texts.select("lang", *shifted).select("lang", F.inline(F.arrays_zip(*names))).where("w1 != '\n'")
+    bits, ended, columns = frequent_slots(texts, least).scalar(), F.lit(False), []
+    for name in names:
+        place = slot(F.col(name))
+        bit = F.call_function("shiftright", F.get(bits, F.floor(place / 64).cast("int")), (place % 64).cast("int"))
+        ended = ended | F.col(name).isNull() | (F.col(name) == "\n") | (bit % 2 == 0)
+        columns.append(F.when(ended, "").otherwise(F.col(name)).alias(name))
+    return windows.select("lang", *columns)
+
+
+def phrase_counts(documents: DataFrame, path: str, longest: int = 3, least: int = 10) -> DataFrame:
     """``lang, words, n`` of all phrases of up to ``longest`` words that occur ``least`` times or more.
 
-    ``words`` is an array; the empty one has the number of all words of the language.
+    ``words`` is an array; the empty one has the number of all words of the
+    language.  Counts of the windows are written below ``path``.
     """
     names = [f"w{i + 1}" for i in range(longest)]
-    counted = word_windows(documents, longest).groupBy("lang", *names).agg(F.count(F.lit(1)).alias("n"))
+    word_windows(split_words(documents), longest, least).groupBy("lang", *names).agg(
+        F.count(F.lit(1)).alias("n")).write.parquet(f"{path}/windows")
+    counted = documents.sparkSession.read.parquet(f"{path}/windows")
     shorter = counted.rollup("lang", *names[:-1]).agg(F.sum("n").alias("n")).where("lang is not null").withColumn(
         names[-1], F.lit(None).cast("string"))
     frequent = [part.where(F.col("n") >= least).select("lang", F.array(*names).alias("words"), "n")
                 for part in (counted, shorter)]
-    # NULL stands for words that were summed over, '' for places after the end of a piece.
+    # NULL stands for words that were summed over, '' for places after the end of a window.
     return frequent[0].union(frequent[1]).withColumn("words", F.array_compact("words")).where("not array_contains(words, '')")
 
 
@@ -72,8 +104,8 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, inside
     """
     spark = documents.sparkSession
     path = run_folder(spark, "phrases")
-    phrase_counts(documents, longest, least).write.parquet(path)
-    counts = spark.read.parquet(path)
+    phrase_counts(documents, path, longest, least).write.parquet(f"{path}/phrases")
+    counts = spark.read.parquet(f"{path}/phrases")
     phrases = counts.where(F.size("words") > 1)
     known = lambda words, n: counts.select("lang", F.col("words").alias(words), F.col("n").alias(n))
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1))).withColumns({
