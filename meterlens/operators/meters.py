@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlens.functions.calendar import day_type
-from meterlens.operators.joins import DEFAULT_HOT_KEY_ROWS, DEFAULT_MAX_BROADCAST_ROWS, join_dimension
 from meterlens.operators.sequence import neighbour_values
 
 # The seven daily statistics and the names of their means in the tariff comparison.
@@ -33,7 +32,7 @@ NEIGHBOUR_ORDER = ["day", "energy_sum", "energy_mean", "energy_median", "energy_
 
 
 def _means_per_household_group(daily: DataFrame, households: DataFrame, group_col: str,
-                               measures: dict[str, str], max_broadcast_rows: int) -> DataFrame:
+                               measures: dict[str, str]) -> DataFrame:
     """Means of daily measures per household attribute, as if every daily row
     were joined to every household row with its id.
 
@@ -48,8 +47,7 @@ def _means_per_household_group(daily: DataFrame, households: DataFrame, group_co
                  .agg(*[F.sum(F.col(c).cast("double")).alias(f"_s_{c}") for c in sources],
                       *[F.count(c).alias(f"_n_{c}") for c in sources]))
     dims = households.filter(F.col("lclid").isNotNull()).select("lclid", group_col)
-    # One row per meter on the fact side: no key can be hot, so no salting.
-    joined = join_dimension(per_meter, dims, "lclid", "inner", max_broadcast_rows, hot_key_rows=None)
+    joined = per_meter.join(dims, "lclid")
     summed = joined.groupBy(group_col).agg(
         *[F.sum(f"_s_{c}").alias(f"_s_{c}") for c in sources],
         *[F.sum(f"_n_{c}").alias(f"_n_{c}") for c in sources])
@@ -59,34 +57,28 @@ def _means_per_household_group(daily: DataFrame, households: DataFrame, group_co
           for name, src in measures.items()])
 
 
-def avg_by_tariff(daily: DataFrame, households: DataFrame,
-                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def avg_by_tariff(daily: DataFrame, households: DataFrame) -> DataFrame:
     """Mean ``energy_mean`` per tariff: ``(stdortou, avg_consumption)``."""
     return _means_per_household_group(daily, households, "stdortou",
-                                      {"avg_consumption": "energy_mean"}, max_broadcast_rows)
+                                      {"avg_consumption": "energy_mean"})
 
 
-def avg_by_acorn(daily: DataFrame, households: DataFrame,
-                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def avg_by_acorn(daily: DataFrame, households: DataFrame) -> DataFrame:
     """Mean ``energy_mean`` per ACORN class: ``(acorn, avg_consumption)``."""
     return _means_per_household_group(daily, households, "acorn",
-                                      {"avg_consumption": "energy_mean"}, max_broadcast_rows)
+                                      {"avg_consumption": "energy_mean"})
 
 
-def tariff_comparison(daily: DataFrame, households: DataFrame,
-                      max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def tariff_comparison(daily: DataFrame, households: DataFrame) -> DataFrame:
     """Per tariff, the mean of each of the seven stored daily statistics.
 
     ``avg_median`` and ``avg_std`` average the stored columns; they are not
     a median or deviation of the readings.
     """
-    return _means_per_household_group(daily, households, "stdortou", TARIFF_STATISTICS,
-                                      max_broadcast_rows)
+    return _means_per_household_group(daily, households, "stdortou", TARIFF_STATISTICS)
 
 
-def median_energy_by_tariff(daily: DataFrame, households: DataFrame, accuracy: int = 10_000,
-                            max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                            hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def median_energy_by_tariff(daily: DataFrame, households: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median of ``energy_sum`` per tariff over joined meter days.
 
     Households are reduced to (meter, tariff, multiplicity) before the join,
@@ -94,14 +86,14 @@ def median_energy_by_tariff(daily: DataFrame, households: DataFrame, accuracy: i
     multiplicity.  The median is a mergeable quantile sketch (rank error about
     ``1/accuracy``), so its memory per group is bounded however large the group.
     ``n_days`` counts the readings that are not NULL and is exact; a tariff
-    without any has a NULL median.  When the households cannot be broadcast, meters with
-    more than ``hot_key_rows`` readings are salted in the join.
+    without any has a NULL median.  Adaptive execution broadcasts the tariffs if they
+    are small, and otherwise splits the partitions of meters with very many readings.
     """
     readings = (daily.filter(F.col("lclid").isNotNull())
                 .select("lclid", F.col("energy_sum").cast("double").alias("energy_sum")))
     tariffs = (households.filter(F.col("lclid").isNotNull())
                .groupBy("lclid", "stdortou").agg(F.count(F.lit(1)).alias("_mult")))
-    joined = join_dimension(readings, tariffs, "lclid", "inner", max_broadcast_rows, hot_key_rows)
+    joined = readings.join(tariffs, "lclid")
     repeated = joined.select(
         "stdortou", F.explode(F.array_repeat("energy_sum", F.col("_mult").cast("int"))).alias("energy_sum"))
     return (repeated.groupBy("stdortou")
@@ -152,9 +144,7 @@ def weekday_vs_weekend(daily: DataFrame) -> DataFrame:
             .agg(F.avg("energy_sum").alias("avg_energy_consumption")))
 
 
-def neighbour_days(daily: DataFrame, value: str = "energy_sum",
-                   bucket_rows: int | None = None,
-                   num_partitions: int | None = None) -> DataFrame:
+def neighbour_days(daily: DataFrame, value: str = "energy_sum", num_partitions: int | None = None) -> DataFrame:
     """Each meter day with the ``value`` of the meter's previous and next row.
 
     Rows of a meter are ordered by day and then by their measures; neighbours
@@ -164,20 +154,17 @@ def neighbour_days(daily: DataFrame, value: str = "energy_sum",
     rows = daily.filter(F.col("lclid").isNotNull()).select("lclid", *NEIGHBOUR_ORDER)
     order = [F.col("lclid").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in NEIGHBOUR_ORDER]
     shifted = neighbour_values(rows, order, {"prev_day": (value, 1), "next_day": (value, -1)},
-                               partition_cols=["lclid"], bucket_rows=bucket_rows,
-                               num_partitions=num_partitions)
+                               partition_cols=["lclid"], num_partitions=num_partitions)
     return shifted.select("lclid", "day", value, "prev_day", "next_day")
 
 
-def low_consumption_days(daily: DataFrame, threshold: float = 0.1,
-                         bucket_rows: int | None = None,
-                         num_partitions: int | None = None) -> DataFrame:
+def low_consumption_days(daily: DataFrame, threshold: float = 0.1, num_partitions: int | None = None) -> DataFrame:
     """Per meter, the rows whose own and both neighbours' energy are below ``threshold``.
 
     A run of n low rows counts n-2; calendar gaps are ignored.
     """
     t = F.lit(threshold)
-    n = neighbour_days(daily, "energy_sum", bucket_rows, num_partitions)
+    n = neighbour_days(daily, "energy_sum", num_partitions)
     return (n.filter((F.col("energy_sum") < t) & (F.col("prev_day") < t) & (F.col("next_day") < t))
             .groupBy("lclid")
             .agg(F.count(F.lit(1)).alias("consecutive_days_with_low_consumption")))
@@ -216,11 +203,10 @@ def with_month(daily: DataFrame, col: str = "day", name: str = "month") -> DataF
     return daily.withColumn(name, F.date_format(col, "yyyy-MM"))
 
 
-def energy_by_acorn_group(daily: DataFrame, households: DataFrame,
-                          max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def energy_by_acorn_group(daily: DataFrame, households: DataFrame) -> DataFrame:
     """Mean daily energy (``energy_sum``) per coarse ACORN group over joined meter days."""
     return _means_per_household_group(daily, households, "acorn_grouped",
-                                      {"avg_energy_sum": "energy_sum"}, max_broadcast_rows)
+                                      {"avg_energy_sum": "energy_sum"})
 
 
 def meter_day_coverage(daily: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,29 +33,19 @@ TREE_DEPTH = 5
 TREE_BINS = 32
 
 
-# Rows per partition of a persisted training or clustering set.  Iterative
-# fits launch many small jobs; partitions sized to the data keep task counts
-# proportional to the work.
-ROWS_PER_PARTITION = 500_000
+def persist_laid_out(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Persist ``df`` in a layout that its rows alone decide.
 
-
-def persist_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Persist ``df`` with a partition count proportional to its row count.
-
-    The rows are counted once; a small set is coalesced (no shuffle) so that
-    each fit iteration runs few tasks, while a large one keeps its partitions.
+    Seeded estimators draw by partition and position, and sums depend on their
+    order.  Rows are dealt by a hash of their values into a set number of
+    partitions, by default ``spark.sql.shuffle.partitions``, and sorted there,
+    so the same rows give the same model however the input was split.
     """
     # Iterative estimators cut their lineage in the session's checkpoint folder.
     shared_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    wanted = max(1, -(-n // rows_per_partition))
-    if wanted >= cached.rdd.getNumPartitions():
-        return cached
-    sized = cached.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-    sized.count()
-    cached.unpersist()
-    return sized
+    count = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    plain = [F.col(f"`{f.name}`") for f in df.schema if not isinstance(f.dataType, VectorUDT)]
+    return df.repartition(count, *plain).sortWithinPartitions(*plain).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def category_indexer(cols: Sequence[str], suffix: str = "_index") -> StringIndexer:

@@ -50,7 +50,7 @@ def series_order(time_col: str = "timestamp") -> list:
 
 
 def humidity_lag(sensors: DataFrame, offset: int = 4, time_col: str = "timestamp",
-                 bucket_rows: int | None = None, num_partitions: int | None = None) -> DataFrame:
+                 num_partitions: int | None = None) -> DataFrame:
     """Add ``prev_humidity_<room>``: the humidity ``offset`` rows earlier in the whole series.
 
     The offset counts rows (one hour at regular 15-minute ticks). Rows with a
@@ -59,16 +59,15 @@ def humidity_lag(sensors: DataFrame, offset: int = 4, time_col: str = "timestamp
     rows = sensors.filter(F.col(time_col).isNotNull())
     values = {f"prev_humidity_{r}": (f"humidity_{r}", offset) for r in ROOMS}
     shifted = neighbour_values(rows, series_order(time_col), values,
-                               bucket_rows=bucket_rows, num_partitions=num_partitions)
+                               num_partitions=num_partitions)
     return shifted.select(*sensors.columns, *values.keys())
 
 
 def humidity_changes(sensors: DataFrame, offset: int = 4, threshold: float = 10.0,
-                     time_col: str = "timestamp", bucket_rows: int | None = None,
-                     num_partitions: int | None = None) -> DataFrame:
+                     time_col: str = "timestamp", num_partitions: int | None = None) -> DataFrame:
     """Room readings whose humidity moved by more than ``threshold`` points against
     the reading ``offset`` rows earlier, largest change first."""
-    lagged = humidity_lag(sensors, offset, time_col, bucket_rows, num_partitions)
+    lagged = humidity_lag(sensors, offset, time_col, num_partitions)
     rooms = F.array(*[F.struct(F.lit(ROOM_LABELS[r]).alias("location"),
                                F.col(f"humidity_{r}").alias("current_humidity"),
                                F.col(f"prev_humidity_{r}").alias("previous_humidity"))

@@ -88,8 +88,12 @@ def prepare_profiles(spark: SparkSession, csv_path: str, out_path: str) -> DataF
 
 
 def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The product CSV: header, quoted fields, doubled quotes and quoted newlines, all text."""
-    return (spark.read.schema(PRODUCTS_RAW).option("header", "true").option("escape", '"')
+    """The product CSV: header, quoted fields, doubled quotes and quoted newlines, all text.
+
+    An empty field is NULL, and a quoted empty one is empty text.
+    """
+    # The marker stands in for empty fields while reading; text cannot hold it by accident.
+    return (spark.read.schema(PRODUCTS_RAW).option("header", "true").option("escape", '"').option("nullValue", "\x00")
             .option("multiLine", "true").option("enforceSchema", "false").csv(path))
 
 

@@ -89,7 +89,7 @@ TRAIN_TEST_SPLIT_SQL = (
 
 
 def _split_frames(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    tagged = ml.persist_sized(split_training_set(spark, folder))
+    tagged = ml.persist_laid_out(split_training_set(spark, folder))
     return (tagged.filter(F.col("split") == "train").drop("split"),
             tagged.filter(F.col("split") == "test").drop("split"))
 
@@ -169,7 +169,7 @@ def segment_consumers(spark: SparkSession, profiles: DataFrame, k: int = 3, seed
 
     The features are built once and persisted for all fits.
     """
-    features = ml.persist_sized(ml.clustering_input(profiles))
+    features = ml.persist_laid_out(ml.clustering_input(profiles))
     ks = sorted(set(elbow_ks) | {k})
     models = ml.kmeans_fits(features, seed, ks)
     elbow = ml.elbow_costs(spark, {kk: m for kk, m in models.items() if kk in set(elbow_ks)})
@@ -186,7 +186,7 @@ def consumer_segmentation(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_elbow(spark: SparkSession, folder: str) -> DataFrame:
     """Within-cluster sums of squares for k = 2..10."""
-    features = ml.persist_sized(ml.clustering_input(cleaned_profiles(spark, folder)))
+    features = ml.persist_laid_out(ml.clustering_input(cleaned_profiles(spark, folder)))
     try:
         return ml.kmeans_elbow(features, SEED, range(2, 11))
     finally:
@@ -194,7 +194,7 @@ def kmeans_elbow(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _kmeans3(spark: SparkSession, folder: str):
-    features = ml.persist_sized(ml.clustering_input(cleaned_profiles(spark, folder)))
+    features = ml.persist_laid_out(ml.clustering_input(cleaned_profiles(spark, folder)))
     return features, ml.fit_kmeans(features, 3, SEED)
 
 
@@ -231,7 +231,7 @@ def classify_consumer_types(spark: SparkSession, profiles: DataFrame, seed: int
 
     The split is persisted once; all models train and test on the same rows.
     """
-    tagged = ml.persist_sized(ml.split_column(ml.prepare_training_set(profiles), SPLIT_KEY, (0.8, 0.2), seed))
+    tagged = ml.persist_laid_out(ml.split_column(ml.prepare_training_set(profiles), SPLIT_KEY, (0.8, 0.2), seed))
     train = tagged.filter(F.col("split") == "train")
     test = tagged.filter(F.col("split") == "test")
 

@@ -6,10 +6,17 @@ catalog entry and never the files, so landed data survives a re-declaration.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+UNREAD = "_unread"  # lines of a JSON table that don't fit its columns
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -61,15 +68,21 @@ def json_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
                timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Declare a typed table over a folder of JSON lines.
 
-    Fields match by exact name, a missing field or JSON null reads as NULL,
-    and lines that are not complete JSON objects are left out.
+    Fields match by exact name; a missing field, JSON null or a value of
+    another type reads as NULL.  Lines that are not complete JSON objects are
+    left out of the returned rows; the table itself keeps them, with every
+    line that did not fit in the column ``_unread``.
     """
-    options = {"path": path, "mode": "DROPMALFORMED", "timestampFormat": timestamp_format,
+    options = {"path": path, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREAD, "timestampFormat": timestamp_format,
                "timestampNTZFormat": timestamp_format, "recursiveFileLookup": "true"}
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({_ddl(schema)}) USING json "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({_ddl(schema)}, {UNREAD} STRING) USING json "
               f"OPTIONS ({_options(options)})")
     spark.catalog.refreshTable(name)
-    return spark.table(name)
+    # Any field that was read proves an object; Spark also refuses to read the unread lines alone.
+    fields = [F.col(f"`{f.name}`").isNotNull() for f in schema]
+    parsed = F.try_parse_json(UNREAD)
+    is_object = F.col(UNREAD).isNull() | reduce(or_, fields) | (F.schema_of_variant(parsed).startswith("OBJECT"))
+    return spark.table(name).where(is_object).drop(UNREAD)
 
 
 def recreate_table(spark: SparkSession, name: str, schema: T.StructType, path: str,

@@ -69,8 +69,11 @@ def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     touched.  With ``partition_by`` and ``replace_partitions=True``, a rerun
     replaces exactly the partition folders present in ``df`` (dynamic
     partition overwrite) and leaves every other partition as it was, so a
-    rerun for one month does not disturb the rest.
+    rerun for one month does not disturb the rest.  Rows are first gathered by
+    partition, so the number of files follows the size of each one.
     """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.option("compression", "snappy")
     if replace_partitions:
         if not partition_by:

@@ -1,7 +1,7 @@
 """Decoding a topic stream into typed rows with a quarantine for bad values.
 
 One streaming query reads the topic once; each micro-batch is split by
-:func:`decode_values` and written to ``<out>/decoded`` and
+:func:`split_decoded` and written to ``<out>/decoded`` and
 ``<out>/quarantine`` under a ``batch=<id>`` folder.  A replayed batch
 overwrites its own folder, so after a failure and restart every message is
 in exactly one of the two outputs, once.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from meterlens.streaming.topics import decode_values
+from meterlens.streaming.topics import split_decoded, with_decoded
 
 
 def start_decoding(messages: DataFrame, schema: T.StructType, out: str, checkpoint: str,
@@ -24,13 +24,13 @@ def start_decoding(messages: DataFrame, schema: T.StructType, out: str, checkpoi
     root = out.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = with_decoded(batch, schema, nan_is_null=nan_is_null).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            decoded, quarantine = decode_values(batch, schema, nan_is_null=nan_is_null)
+            decoded, quarantine = split_decoded(rows, schema)
             decoded.write.mode("overwrite").parquet(f"{root}/decoded/batch={batch_id}")
             quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if query_name:

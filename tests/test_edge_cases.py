@@ -5,6 +5,7 @@ import math
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterlens.functions.calendar import with_day_type, with_season
 from meterlens.functions.text import coerce_and_fill, coerce_numeric, parse_prices, rows_to_json
@@ -49,7 +50,7 @@ def test_streak_needs_every_row_of_a_day_low(spark):
 def test_neighbours_over_small_buckets_match_window(spark):
     rows = [("A", day(i % 9 + 1), float(i % 4) / 10) for i in range(40)] + [("B", day(2), None), (None, day(1), 1.0)]
     df = daily(spark, rows)
-    small = meters.neighbour_days(df, bucket_rows=3, num_partitions=5)
+    small = meters.neighbour_days(df, num_partitions=5)
     from pyspark.sql import Window
     w = Window.partitionBy("lclid").orderBy(*[F.col(c).asc_nulls_first() for c in meters.NEIGHBOUR_ORDER])
     expected = (df.filter(F.col("lclid").isNotNull())
@@ -117,7 +118,7 @@ def test_humidity_lag_over_small_buckets_equals_global_lag(spark):
     values = [float(i * 7 % 13) for i in range(30)]
     df = sensor_rows(spark, values)
     shuffled = df.orderBy(F.rand(3)).union(df.limit(2))
-    got = sensors.humidity_lag(shuffled, 4, bucket_rows=4, num_partitions=3)
+    got = sensors.humidity_lag(shuffled, 4, num_partitions=3)
     from pyspark.sql import Window
     w = Window.orderBy(*sensors.series_order())
     expected = shuffled.select("*", F.lag("humidity_salon", 4).over(w).alias("prev_humidity_salon"))
@@ -252,6 +253,27 @@ def test_tick_gaps_ignore_daylight_saving(spark):
     assert got == [(dt.datetime(2023, 3, 26, 2, 15), dt.datetime(2023, 3, 26, 2, 45), 1)]
 
 
+def test_json_table_keeps_objects_with_a_wrong_typed_field(spark, tmp_path):
+    from meterlens.sources.catalog import create_database, json_table
+    # Made-up lines: the third and the last three are no complete objects.
+    lines = ['{"a": 1, "b": "x"}', '{"a": "many", "b": "y"}', '{"a": 3, "b": ', '{"a": "none"}', '{}', '[1]', '7', 'text']
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed" / "part-0.json").write_text("\n".join(lines), encoding="utf-8")
+    create_database(spark, "typed_test", str(tmp_path / "db"))
+    table = json_table(spark, "typed_test.t", T.StructType.fromDDL("a int, b string"), str(tmp_path / "landed"))
+    assert table.count() == 4
+    assert sorted(map(repr, map(tuple, table.collect()))) == sorted(map(repr, [(1, "x"), (None, "y"), (None, None), (None, None)]))
+
+
+def test_product_csv_tells_empty_text_from_null(spark, tmp_path):
+    from meterlens.plans.ingest import read_products_csv
+    from meterlens.schemas import PRODUCTS_RAW
+    from meterlens.sources.files import write_csv
+    rows = [tuple("" if i % 2 else None for i in range(len(PRODUCTS_RAW))), tuple("a\n\"b\"," for _ in PRODUCTS_RAW)]
+    write_csv(spark.createDataFrame(rows, PRODUCTS_RAW), str(tmp_path / "csv"))
+    assert sorted(map(repr, map(tuple, read_products_csv(spark, str(tmp_path / "csv")).collect()))) == sorted(map(repr, rows))
+
+
 def test_recreate_keeps_files_and_refuses_managed_tables(spark, tmp_path):
     import pytest
     from meterlens.sources.catalog import create_database, recreate_table
@@ -268,16 +290,3 @@ def test_recreate_keeps_files_and_refuses_managed_tables(spark, tmp_path):
     with pytest.raises(ValueError):
         recreate_table(spark, "recreate_test.managed", SENSOR_ROW, str(folder))
     assert spark.table("recreate_test.managed").count() == 1
-
-
-def test_salted_join_equals_plain_join(spark):
-    from meterlens.operators.joins import join_dimension
-    fact = spark.createDataFrame([("HOT", i) for i in range(200)] + [("A", 1), ("B", 2), (None, 3), ("Z", 4)],
-                                 "lclid string, v int")
-    dim = spark.createDataFrame([("HOT", "Std"), ("HOT", "ToU"), ("A", "Std"), ("B", None), ("C", "Std")],
-                                "lclid string, stdortou string")
-    salted = join_dimension(fact, dim, "lclid", "inner", max_broadcast_rows=0, hot_key_rows=30)
-    plain = fact.join(dim, "lclid", "inner")
-    assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
-    text = salted._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in text

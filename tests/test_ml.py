@@ -115,3 +115,16 @@ def test_all_classifiers_beat_the_majority_and_the_boosted_one_is_kept(spark, ta
     assert len(scores) == 4 and min(scores.values()) > baseline
     kept = ml.feature_importances(spark, tables, path).collect()
     assert len(kept) == 24 and abs(sum(r["importance"] for r in kept) - 1) < 1e-9
+
+
+def test_models_do_not_depend_on_the_input_layout(spark, tables):
+    profiles = cleaned_profiles(spark, tables)
+    found = []
+    for rows in (profiles, profiles.repartition(7), profiles.orderBy("ANOMES").coalesce(1)):
+        features = ops.persist_laid_out(ops.clustering_input(rows))
+        training = ops.persist_laid_out(ops.prepare_training_set(rows))
+        centers = [c.tolist() for c in ops.fit_kmeans(features).clusterCenters()]
+        forest = ops.CLASSIFIERS["random_forest"](seed=3).fit(training)
+        found.append((centers, forest.toDebugString.split("\n", 1)[1]))
+        features.unpersist(), training.unpersist()
+    assert found[0] == found[1] == found[2]

@@ -39,13 +39,10 @@ def test_worst_air_reads_the_table_once(spark, tables):
     assert "TakeOrderedAndProject" in text
 
 
-def test_row_order_windows_are_bucketed(spark, tables):
+def test_row_order_needs_no_window_over_rows(spark, tables):
     for df in (meters.neighbour_days(spark, tables), sensors.humidity_lag(spark, tables)):
-        text = df._jdf.queryExecution().executedPlan().toString()
-        for line in text.splitlines():
-            m = re.search(r"Window \[(.*)\], \[(.*?)\], \[", line)
-            if m and ("lag(" in m.group(1) or "lead(" in m.group(1)):
-                assert "_bucket" in m.group(2)
+        text = plan(df)
+        assert "lag(" not in text and "lead(" not in text
 
 
 def test_scan_prunes_and_pushes_filters(spark, tables):

@@ -13,11 +13,11 @@ rows_strategy = st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.in
 
 
 @settings(max_examples=12, deadline=None)
-@given(rows=rows_strategy, bucket=st.integers(2, 5), parts=st.integers(1, 4))
-def test_lag_and_lead_match_pandas(spark, rows, bucket, parts):
+@given(rows=rows_strategy, parts=st.integers(1, 9))
+def test_lag_and_lead_match_pandas(spark, rows, parts):
     df = spark.createDataFrame(rows, "g string, t int, v int")
     order = [F.col("g").asc_nulls_first(), F.col("t").asc_nulls_first(), F.col("v").asc_nulls_first()]
-    got = neighbour_values(df, order, {"prev2": ("v", 2), "next1": ("v", -1)}, ["g"], bucket, parts)
+    got = neighbour_values(df, order, {"prev2": ("v", 2), "next1": ("v", -1)}, ["g"], parts)
     pdf = pd.DataFrame(rows, columns=["g", "t", "v"], dtype=object)
     pdf["_g"] = pdf["g"].fillna("\x00")
     pdf["_t"] = pdf["t"]
@@ -70,3 +70,11 @@ def test_large_table_with_a_column_outside_the_order(spark):
     got = neighbour_values(rows, order, {"before": ("payload", 1)}, ["g"], num_partitions=12)
     want = rows.withColumn("before", F.lag("payload").over(Window.partitionBy("g").orderBy("t")))
     assert got.select(*want.columns).exceptAll(want).count() == 0 and got.count() == 60_000
+
+
+def test_neighbours_need_one_exchange_of_all_rows(spark):
+    rows = spark.range(5000).select((F.col("id") % 7).alias("g"), F.col("id").alias("t"))
+    found = neighbour_values(rows, [F.col("g").asc(), F.col("t").asc()], {"before": ("t", 2), "after": ("t", -1)}, ["g"])
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert " Window" not in plan.replace("Window [sum(_n", "") and plan.count("Exchange rangepartitioning") - plan.count("ReusedExchange") <= 1

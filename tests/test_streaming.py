@@ -131,3 +131,18 @@ def test_catalog_keeps_the_newest_message_over_restarts(spark, tmp_path):
     assert sync([("b", name("late"), 2, 6), ("a", "{", 4, 7)]) == {"a": "new"}
     assert sync([]) == {"a": "new"}
     assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 1
+
+
+def test_stream_sets_aside_what_does_not_decode(spark):
+    from meterlens.streaming.decoding import decoded_rows, quarantined_rows, start_decoding
+    work = run_folder(spark, "decoding")
+    transport = FileTopics(f"{work}/broker", {"products": 2})
+    values = ['{"product_id": "a", "rating": 4.5}', '{"product_id": "b", "rating": NaN}', '{"product_id": "c"', None]
+    messages = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "key string, value string")
+    publish_topic(messages, "products", transport)
+    for _ in range(2):  # a restart on the same checkpoint adds nothing
+        query = start_decoding(read_topic(spark, "products", transport), PRODUCT_MESSAGE, f"{work}/out", f"{work}/checkpoint", nan_is_null=True)
+        query.awaitTermination()
+        assert query.exception() is None
+    assert sorted((r.product_id, r.rating) for r in decoded_rows(spark, f"{work}/out").collect()) == [("a", 4.5), ("b", None)]
+    assert sorted(map(str, (r.value for r in quarantined_rows(spark, f"{work}/out").collect()))) == ["None", '{"product_id": "c"']
