@@ -1,11 +1,11 @@
 """Group documents that are copies or near copies of each other.
 
-Texts are compared by runs of five words (shingles), each told apart from its
+Candidates are found by runs of five words (shingles), each told apart from its
 earlier occurrences in the text.  A sketch takes a few shingles of least hash
 and keeps their order in the text, so equal sketches mean a high edit
 similarity; 12 independent sketches find candidates.  Candidates are verified
-by aligning all their shingles within a band, and verified links are joined to
-classes.  All texts of a sketch are first compared with two of them, which
+by aligning their words within a band, shared shingles first and then the words
+between them, and verified links are joined to classes.  All texts of a sketch are first compared with two of them, which
 joins most groups at little cost; those still apart are then compared in full.
 """
 
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from meterlens.session import run_folder
 
 SHINGLE = 5
-SIMILAR = 0.8  # shared shingles over all shingles of two texts
-TAKEN, SKETCHES = 3, 12  # two texts at 0.8 share a sketch with a chance of 0.9998
+SIMILAR = 0.8  # aligned words over the words of the longer text
+TAKEN, SKETCHES = 3, 12
 BLOCK = 512  # texts of one sketch that a task compares with as many others at a time
 MOST_WORDS = 500_000  # distinct words a task remembers; with more it starts anew
 
@@ -44,20 +44,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingles(text: str, words: WordHashes) -> np.ndarray:
-    """Hashes of the text's shingles in order, no two alike: a repeated one is numbered.
-
-    A text of fewer than five words is one shingle; one without words has none.
-    """
-    found = text.lower().split()
-    codes = np.fromiter(map(words.__getitem__, found), np.uint64, len(found))
-    size = min(SHINGLE, len(codes))
-    if not size:
-        return codes
-    out = np.zeros(len(codes) - size + 1, np.uint64)
-    for i in range(size):
-        out = out * np.uint64(0x100000001B3) + codes[i:i + len(out)]
-    out = mix(out)
+def numbered(codes: np.ndarray) -> np.ndarray:
+    """The codes with repeated ones told apart by their number, so that no two are alike."""
+    out = mix(codes)
     order = np.argsort(out, kind="stable")
     same = np.concatenate([[False], out[order][1:] == out[order][:-1]])
     if same.any():
@@ -67,6 +56,22 @@ def shingles(text: str, words: WordHashes) -> np.ndarray:
     return out
 
 
+class Text:
+    """Hashes of a text's words, and of its shingles, no two of which are alike.
+
+    A text of fewer than five words is one shingle; one without words has none.
+    """
+
+    def __init__(self, text: str, hashes: WordHashes):
+        found = text.lower().split()
+        self.words = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
+        self.size = min(SHINGLE, len(found))  # words in a shingle
+        runs = np.zeros(len(found) - self.size + 1 if found else 0, np.uint64)
+        for i in range(self.size):
+            runs = runs * np.uint64(0x100000001B3) + self.words[i:i + len(runs)]
+        self.shingles = numbered(runs) if found else runs
+
+
 SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
 
 
@@ -83,28 +88,68 @@ def sketches(hashes: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def similar(a: np.ndarray, b: np.ndarray, least: float = SIMILAR) -> bool:
-    """Whether the aligned shingles of two texts are at least ``least`` of all their shingles.
-
-    Texts that similar shift by at most (1 / least - 1) times the shorter one,
-    which is the width of the band.  As no text has a shingle twice, the
-    alignment is the longest run of shared shingles in rising order.
+def longest_rise(numbers: np.ndarray) -> np.ndarray:
+    """Places of a longest rising subsequence."""
+    if (numbers[1:] > numbers[:-1]).all():
+        return np.arange(len(numbers))
+    ends, last, before = [], [], []  # by length: least last number, its place; per place the one before it
+    for place, number in enumerate(numbers.tolist()):
+        at = bisect_left(ends, number)
+        before.append(last[at - 1] if at else -1)
+        ends[at:at + 1], last[at:at + 1] = [number], [place]
+    out = [last[-1]]
+    while before[out[-1]] >= 0:
+        out.append(before[out[-1]])
+    return np.array(out[::-1])
+
+
+def similar(a: Text, b: Text, least: float = SIMILAR) -> bool:
+    """Whether at least ``least`` of the longer text's words align with words of the other one.
+
+    Shared shingles in rising order are aligned first.  Texts that similar
+    shift by at most ``1 - least`` of the longer one, which is the width of the
+    band.  Then the words between these shingles are, so the count is never
+    above that of the best alignment.
     """
-    enough = lambda shared: shared >= least * (len(a) + len(b) - shared)
-    if not enough(min(len(a), len(b))):
+    wanted = least * max(len(a.words), len(b.words))
+    if min(len(a.words), len(b.words)) < wanted or a.size != b.size:
         return False
-    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    if not enough(len(in_a)):
+    _, in_a, in_b = np.intersect1d(a.shingles, b.shingles, assume_unique=True, return_indices=True)
+    order = np.argsort(in_a)
+    in_a, in_b = in_a[order], in_b[order]
+    near = np.abs(in_a - in_b) <= (1 - least) * max(len(a.words), len(b.words)) + 1
+    in_a, in_b = in_a[near], in_b[near]
+    if not len(in_a):
         return False
-    near = np.abs(in_a - in_b) <= (1 / least - 1) * min(len(a), len(b)) + 1
-    rising = in_b[near][np.argsort(in_a[near])]
-    if (rising[1:] > rising[:-1]).all():
-        return enough(len(rising))
-    ends: list[int] = []
-    for place in rising.tolist():
-        at = bisect_left(ends, place)
-        ends[at:at + 1] = [place]
-    return enough(len(ends))
+    kept = longest_rise(in_b)
+    in_a, in_b = in_a[kept], in_b[kept]
+    return aligned_words(a.words, b.words, in_a, in_b) >= wanted
+
+
+def aligned_words(a: np.ndarray, b: np.ndarray, in_a: np.ndarray, in_b: np.ndarray) -> int:
+    """Words of ``a`` that align with equal ones of ``b``, given places of aligned shingles.
+
+    From one of these places to the next, words keep the shift of the first
+    one up to some word and have the shift of the second one from there on.
+    """
+    place, shift = np.arange(len(a)), in_b - in_a
+    part = np.searchsorted(in_a, place, "right") - 1  # -1 before the first aligned shingle
+    following = np.minimum(part + 1, len(in_a) - 1)
+
+    def equal(shifts: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        other = place + shifts
+        inside = (other >= low) & (other < high)
+        return np.append(0, np.cumsum(inside & (a == b[np.where(inside, other, 0)])))
+
+    first = equal(shift[part.clip(0)], np.where(part < 0, 0, in_b[part]), np.append(in_b[1:], len(b))[part.clip(0)])
+    second = equal(shift[following], np.where(part < 0, 0, in_b[part]), np.append(in_b, len(b))[part + 1])
+    ends = np.append(in_a[1:], len(a))
+    switch = place[in_a[0]:]  # the first word with the second shift
+    here = part[switch]
+    skipped = np.maximum(0, shift[here] - shift[following[switch]])
+    counts = first[switch] + second[ends[here]] - second[np.minimum(switch + skipped, ends[here])]
+    best = np.maximum(np.maximum.reduceat(counts, in_a - in_a[0]), first[ends])
+    return int((best - first[in_a]).sum() + second[in_a[0]])
 
 
 def sketch_texts(documents: DataFrame) -> DataFrame:
@@ -113,7 +158,7 @@ def sketch_texts(documents: DataFrame) -> DataFrame:
         words = WordHashes()
         for batch in batches:
             texts = batch.column("text").to_pylist()
-            found = [sketches(h) if len(h := shingles(t, words)) else [] for t in texts]
+            found = [sketches(h) if len(h := Text(t, words).shingles) else [] for t in texts]
             digest = [xxhash.xxh3_128_digest(t.encode("utf-8", "surrogatepass")) for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(digest, pa.binary()), pa.array(found, pa.list_(pa.int64()))],
@@ -160,8 +205,8 @@ def verify(pairs: DataFrame, documents: DataFrame, path: str) -> DataFrame:
             keep = []
             for i in range(batch.num_rows):  # rows of one hub mostly follow each other
                 if last != (last := batch.column("hub")[i].as_py()) or hub is None:
-                    hub = shingles(batch.column("hub_text")[i].as_py(), words)
-                keep.append(similar(hub, shingles(batch.column("text")[i].as_py(), words)))
+                    hub = Text(batch.column("hub_text")[i].as_py(), words)
+                keep.append(similar(hub, Text(batch.column("text")[i].as_py(), words)))
             yield batch.select(["hub", "doc_id"]).filter(pa.array(keep, pa.bool_()))
 
     return pairs.join(texts, "doc_id").join(
@@ -172,7 +217,7 @@ def verify(pairs: DataFrame, documents: DataFrame, path: str) -> DataFrame:
 def block_links(block: pa.Table, words: WordHashes) -> pa.Table:
     """Links between similar texts of different classes, each ``loose`` row against the other rows.
 
-    Shared shingles are counted for one text against all others at once, and
+    Common words are counted for one text against all others at once, and
     only pairs with enough of them are aligned.  A link makes one class of two,
     so no further pair of these is aligned.  Pairs that an earlier sketch
     brings together are left to it.
@@ -180,15 +225,15 @@ def block_links(block: pa.Table, words: WordHashes) -> pa.Table:
     number, links = block["number"][0].as_py(), []
     ids, classes, loose, main = (block[c].to_numpy() for c in ("doc_id", "class_id", "loose", "main"))
     classes = classes.copy()
-    found = [shingles(t, words) for t in block["text"].to_pylist()]
-    drawn, sizes = np.array(list(map(sketches, found))), np.array(list(map(len, found)))
+    found = [Text(t, words) for t in block["text"].to_pylist()]
+    drawn, sizes = np.array([sketches(t.shingles) for t in found]), np.array([len(t.words) for t in found])
     starts = np.cumsum(sizes) - sizes
-    codes = np.unique(np.concatenate(found), return_inverse=True)[1]
+    codes = np.unique(np.concatenate([numbered(t.words) for t in found]), return_inverse=True)[1]
     for a in np.flatnonzero(loose):
         held = np.zeros(len(codes), bool)
         held[codes[starts[a]:starts[a] + sizes[a]]] = True
         shared = np.add.reduceat(held[codes], starts, dtype=np.int64)
-        alike = (shared >= SIMILAR * (sizes + sizes[a] - shared)) & ~loose & (main | (ids > ids[a]))
+        alike = (shared >= SIMILAR * np.maximum(sizes, sizes[a])) & ~loose & (main | (ids > ids[a]))
         for b in np.flatnonzero(alike & ((drawn == drawn[a]).argmax(axis=1) == number)):
             if classes[a] != classes[b] and similar(found[a], found[b]):
                 classes[classes == classes[b]] = classes[a]

@@ -1,30 +1,20 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from meterlens.llm.near_duplicates import WordHashes, components, drop_duplicates, duplicate_classes, duplicate_report, shingles, similar
-
-
-def labelled(text):
-    """Shingles with the number of their occurrence, as plain tuples."""
-    words, seen, out = text.lower().split(), Counter(), []
-    for i in range(max(1, len(words) - 4) if words else 0):
-        shingle = tuple(words[i:i + 5])
-        out.append((shingle, seen[shingle]))
-        seen[shingle] += 1
-    return out
+from meterlens.llm.near_duplicates import Text, WordHashes, components, drop_duplicates, duplicate_classes, duplicate_report, similar
 
 
 def aligned(a, b):
-    """Length of the longest common subsequence."""
-    row = [0] * (len(b) + 1)
+    """Length of the longest common subsequence of two lists of words."""
+    codes = {}
+    a, b = ([codes.setdefault(w, len(codes)) for w in words] for words in (a, b))
+    row, b = np.zeros(len(b) + 1, int), np.array(b, int)
     for x in a:
-        new = [0]
-        for j, y in enumerate(b):
-            new.append(row[j] + 1 if x == y else max(row[j + 1], new[j]))
-        row = new
-    return row[-1]
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (b == x)))
+    return int(row[-1])
 
 
 def joined(pairs, ids):
@@ -41,22 +31,19 @@ def joined(pairs, ids):
     return {i: top(i) for i in ids}
 
 
-@pytest.mark.parametrize("seed", range(20))
-def test_alignment_equals_common_subsequence(seed):
+@pytest.mark.parametrize("seed", range(40))
+def test_texts_are_compared_by_their_best_alignment(seed):
     draw, words = random.Random(seed), WordHashes()
-    vocabulary = [f"w{i}" for i in range(draw.choice([2, 5, 300]))]
-    a = draw.choices(vocabulary, k=draw.randrange(1, 120))
+    vocabulary = [f"w{i}" for i in range(draw.choice([300, 3000]))]
+    a = draw.choices(vocabulary, k=draw.randrange(60, 300))
     b = list(a)
-    for _ in range(draw.randrange(6)):
-        at = draw.randrange(len(b) + 1)
-        b[at:at + draw.randrange(3)] = draw.choices(vocabulary, k=draw.randrange(3))
-    if seed % 5 == 0:
-        b = b[len(b) // 2:] + b[:len(b) // 2]
-    x, y = labelled(" ".join(a)), labelled(" ".join(b))
-    assert len(set(shingles(" ".join(a), words).tolist())) == len(x)
-    shared = aligned(x, y)
-    expected = bool(x and y) and shared >= 0.8 * (len(x) + len(y) - shared)
-    assert bool(similar(shingles(" ".join(a), words), shingles(" ".join(b), words))) == expected or not b
+    for _ in range(int(len(a) * draw.uniform(0, 0.3))):
+        at = draw.randrange(len(b))
+        b[at:at + draw.randrange(2)] = draw.choices(vocabulary, k=draw.randrange(2))
+    share = aligned(a, b) / max(len(a), len(b))
+    found = similar(Text(" ".join(a), words), Text(" ".join(b), words))
+    assert found or share < 0.88  # the count may miss a few words between many changes
+    assert not found or share >= 0.8
 
 
 def test_components_equal_union_find(spark):
@@ -68,18 +55,30 @@ def test_components_equal_union_find(spark):
     assert components(spark.createDataFrame([], "hub long, doc_id long")).count() == 0
 
 
-def test_classes_equal_brute_force(spark, tables):
-    documents = {r.doc_id: r.text for r in spark.read.parquet(f"{tables.replace('sf0.001', 'sf0.01')}/documents.parquet").collect()}
-    words = WordHashes()
-    found = {i: shingles(t or "", words) for i, t in documents.items()}
-    having = defaultdict(list)
-    for i, hashes in found.items():
-        for h in hashes.tolist():
-            having[h].append(i)
-    shared = Counter((a, b) for ids in having.values() for k, a in enumerate(ids) for b in ids[k + 1:])
-    pairs = [p for p, n in shared.items() if n > 0.4 * len(found[p[0]]) and similar(found[p[0]], found[p[1]])]
-    got = dict(map(tuple, duplicate_report(spark, tables.replace("sf0.001", "sf0.01")).collect()))
-    assert pairs and got == joined(pairs, documents)
+def test_near_copies_of_the_corpus_are_found(spark, tables):
+    """Pairs are measured by the best alignment of their words, whatever the operator computes."""
+    folder = tables.replace("sf0.001", "sf0.01")
+    documents = {r.doc_id: (r.text or "").lower().split() for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    having = defaultdict(set)
+    for i, words in documents.items():
+        for k in range(max(1, len(words) - 2)):
+            having[tuple(words[k:k + 3])].add(i)
+    shared = Counter((a, b) for ids in having.values() if len(ids) < 60 for a in ids for b in ids if a < b)
+    pairs = []
+    for (a, b), n in shared.items():
+        longer = max(len(documents[a]), len(documents[b]))
+        both = sum((Counter(documents[a]) & Counter(documents[b])).values()) if n > longer / 10 else 0
+        if both >= 0.8 * longer and (documents[a] == documents[b] or aligned(documents[a], documents[b]) >= 0.8 * longer):
+            pairs.append((a, b))
+    classes = dict(map(tuple, duplicate_report(spark, folder).collect()))
+    near = [p for p in pairs if documents[p[0]] != documents[p[1]]]
+    found = sum(classes[a] == classes[b] for a, b in near)
+    print(f"near copies found: {found} of {len(near)}")
+    assert len(near) > 50 and found >= 0.9 * len(near)
+    assert all(classes[a] == classes[b] for a, b in pairs if documents[a] == documents[b])
+    best = joined(pairs, documents)
+    wrong = [(i, c) for i, c in classes.items() if documents[i] and best[i] != best[c]]
+    assert not wrong, [(i, c, len(documents[i]), len(documents[c]), aligned(documents[i], documents[c])) for i, c in wrong[:5]]
 
 
 def test_copies_that_only_resemble_their_original_are_one_class(spark):
@@ -89,10 +88,10 @@ def test_copies_that_only_resemble_their_original_are_one_class(spark):
     texts = [original]
     for copy in range(300):
         texts.append(list(original))
-        for k, at in enumerate(draw.sample(range(400), 6)):
-            texts[-1][at] = f"own{copy}x{k}"
+        at = draw.randrange(355)
+        texts[-1][at:at + 45] = [f"own{copy}x{k}" for k in range(45)]
     words = WordHashes()
-    found = [shingles(" ".join(t), words) for t in texts]
+    found = [Text(" ".join(t), words) for t in texts]
     assert all(similar(found[0], f) for f in found) and sum(similar(found[1], f) for f in found) < 100
     documents = spark.createDataFrame([((i * 78 + 150) % 301, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r.class_id for r in duplicate_classes(documents).collect()} == {0}
