@@ -17,12 +17,12 @@ from meterlens.session import run_folder
 
 BREAKS = ".,;:!?\n\v\f\r"  # phrases don't reach across these
 
-# Rare words end a window.  They are told by one bit per hash value, 4 MB in all; where a
-# rare word shares the value of a frequent one, its phrases are merely counted in vain.
-SLOTS = 1 << 25
+# Windows are cut at rare pairs of words.  These are told by one bit per hash value, 8 MB
+# in all; where pairs share a value, their phrases are merely counted in vain.
+SLOTS = 1 << 26
 
 # A language's phrases are first ranked in so many parts.
-PARTS = 64
+PARTS = 16
 
 
 def split_words(documents: DataFrame) -> DataFrame:
@@ -33,36 +33,41 @@ def split_words(documents: DataFrame) -> DataFrame:
                             F.regexp_extract_all(text, F.lit(r"[^ \n]+|\n"), F.lit(0)).alias("words"))
 
 
-def slot(word: Column) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(SLOTS))
+def all_windows(texts: DataFrame, longest: int) -> DataFrame:
+    """``lang`` and columns ``w1`` to ``w<longest>``: each word and the words after it in its piece, then ``''``."""
+    names = [f"w{i + 1}" for i in range(longest)]
+    shifted = [F.slice("words", i + 1, F.size("words")).alias(name) for i, name in enumerate(names)]
+    windows = texts.select("lang", *shifted).select("lang", F.inline(F.arrays_zip(*names))).where("w1 != '\n'")
+    ended, columns = F.lit(False), [F.col("w1")]
+    for name in names[1:]:
+        ended = ended | F.col(name).isNull() | (F.col(name) == "\n")
+        columns.append(F.when(ended, "").otherwise(F.col(name)).alias(name))
+    return windows.select("lang", *columns)
 
 
-def frequent_slots(texts: DataFrame, least: int) -> DataFrame:
-    """One row with one bit for each of ``SLOTS`` hash values, set where a word occurs ``least`` times in a language."""
-    words = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (slot(F.col("word")) % 64).cast("int"))
-    used = words.where(F.col("n") >= least).select(F.floor(slot(F.col("word")) / 64).alias("id"), bit.alias("bits"))
-    empty = texts.sparkSession.range(SLOTS // 64).select("id", F.lit(0).cast("long").alias("bits"))
-    return used.union(empty).groupBy("id").agg(F.bit_or("bits").alias("bits")).agg(
-        F.sort_array(F.collect_list(F.struct("id", "bits"))).alias("all")).select(F.col("all.bits").alias("bits"))
+def slot(first: str, second: str) -> Column:
+    return F.pmod(F.xxhash64("lang", first, second), F.lit(SLOTS))
 
 
-def word_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
-    """``lang`` and columns ``w1`` to ``w<longest>``: each word and the words after it, then ``''``.
+def frequent_pairs(windows: DataFrame, least: int) -> DataFrame:
+    """One row with a bit for each of ``SLOTS`` hash values, set where its pairs of words occur ``least`` times or more."""
+    found = windows.where("w2 != ''").groupBy(slot("w1", "w2").alias("slot")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))
+    empty = windows.sparkSession.range(SLOTS // 64).select("id", F.lit(0).cast("long").alias("bits"))
+    return found.select(F.floor(F.col("slot") / 64).alias("id"), bit.alias("bits")).union(empty).groupBy("id").agg(
+        F.bit_or("bits").alias("bits")).agg(F.sort_array(F.collect_list(F.struct("id", "bits"))).alias("all")).select(
+        F.col("all.bits").alias("bits"))
 
-    A window ends with its piece, or before a word that occurs fewer than
-    ``least`` times and so is in no frequent phrase; such a word's own window
-    is empty.
-    """
-    names = [f"w{i + 1}" for i in range(longest)]
-    shifted = [F.slice("words", i + 1, F.size("words")).alias(name) for i, name in enumerate(names)]
-    windows = texts.select("lang", *shifted).select("lang", F.inline(F.arrays_zip(*names))).where("w1 != '\n'")
-    bits, ended, columns = frequent_slots(texts, least).scalar(), F.lit(False), []
-    for name in names:
-        place = slot(F.col(name))
+
+def word_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
+    """:func:`all_windows`, each cut before the first pair of words that is too rare for any frequent phrase."""
+    windows = all_windows(texts, longest)
+    bits, ended, columns = frequent_pairs(windows, least).scalar(), F.lit(False), [F.col("w1")]
+    for i in range(2, longest + 1):
+        place = slot(f"w{i - 1}", f"w{i}")
         bit = F.call_function("shiftright", F.get(bits, F.floor(place / 64).cast("int")), (place % 64).cast("int"))
-        ended = ended | F.col(name).isNull() | (F.col(name) == "\n") | (bit % 2 == 0)
-        columns.append(F.when(ended, "").otherwise(F.col(name)).alias(name))
+        ended = ended | (F.col(f"w{i}") == "") | (bit % 2 == 0)
+        columns.append(F.when(ended, "").otherwise(F.col(f"w{i}")).alias(f"w{i}"))
     return windows.select("lang", *columns)
 
 
