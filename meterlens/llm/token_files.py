@@ -35,7 +35,7 @@ ORC_OPTIONS = {
 }
 
 # Distinct words whose ids a worker remembers; with more it starts anew.
-MOST_WORDS = 500_000
+MOST_WORDS = 150_000
 
 
 class Words(dict):
@@ -156,7 +156,8 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end: int
 def read_token_index(spark: SparkSession, path: str) -> DataFrame:
     """Per document of the files: ``doc_id, start, n_tokens, ids_crc32``.
 
-    ``start`` counts the ids of all documents before it.  Running sums are
+    The files are read once, and what was found is kept beside them in
+    ``<path>-lengths``.  ``start`` counts the ids of all documents before it.  Running sums are
     taken file by file, and each file is moved on by the total of the files
     before it, of which there is one row each.
     """
@@ -172,7 +173,8 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
 
     stored = spark.read.orc(path).select("doc_id", "tokens", F.col("_metadata.file_path").alias("file"))
     key = stored.schema["doc_id"].dataType.simpleString()
-    lengths = stored.mapInArrow(run, f"doc_id {key}, file string, n_tokens bigint, ids_crc32 bigint")
+    stored.mapInArrow(run, f"doc_id {key}, file string, n_tokens bigint, ids_crc32 bigint").write.mode("overwrite").parquet(f"{path}-lengths")
+    lengths = spark.read.parquet(f"{path}-lengths")
     files = lengths.groupBy("file").agg(F.min("doc_id").alias("_first"), F.sum("n_tokens").alias("_size"))
     before = Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select(F.col("file").alias("_file"), F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
@@ -183,6 +185,11 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", (F.col("_start") + F.col("_before")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: list) -> DataFrame:
+    """``doc_id`` and ``tokens`` of some documents; files and rows are skipped by their indexes and Bloom filters."""
+    return spark.read.orc(path).where(F.col("doc_id").isin(doc_ids))
+
+
 def token_report(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Encode ``documents``, write the token files and report what reading them back gives.
 

@@ -4,8 +4,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from meterlens.llm.token_files import END, Encoder, index_documents, vocabulary_text
+from meterlens.llm.token_files import END, Encoder, index_documents, read_documents, vocabulary_text, write_token_files
 
 TEXTS = ["a  b", "a \n b", " x", " ", "", "a\n b", "a \n\n b", "it's 'll  x", "<|endoftext|> a", "a <|endoftext|>b",
          "a\t b \tc", "  x   y", "a b ", "a\0 \0b", "Ġa Ġ", "über ß 漢字 漢字", "word " * 3000, "x" * 5000]
@@ -50,3 +51,13 @@ def test_index_equals_ids_in_order(spark, vocabulary):
     twice = index_documents(spark, documents.where("doc_id < 3").union(documents.where("doc_id < 3")), vocabulary)
     spans = sorted((r.start, r.n_tokens) for r in twice.collect())
     assert len(spans) == 6 and all(a + n == b for (a, n), (b, _) in zip(spans, spans[1:]))
+
+
+def test_single_documents_are_read_by_the_filters(spark, vocabulary, tmp_path):
+    documents = spark.range(0, 9000, 3).select(F.col("id").alias("doc_id"), F.format_string("text number %d", "id").alias("text"))
+    text = vocabulary_text(vocabulary)
+    write_token_files(documents, str(tmp_path / "tokens"), text)
+    found = read_documents(spark, str(tmp_path / "tokens"), [6, 7, 8997])
+    assert "PushedFilters: [In(doc_id" in found._jdf.queryExecution().executedPlan().toString()
+    whole = Encoder(text).whole(["text number 6", "text number 8997"])
+    assert sorted((r.doc_id, r.tokens) for r in found.collect()) == [(6, whole[0] + [END]), (8997, whole[1] + [END])]
