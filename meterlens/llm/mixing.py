@@ -2,7 +2,7 @@
 
 Every source gets a target number of words.  Documents of a source are lined
 up by size, each one ``target / source size`` expected copies long, and one
-random offset per source is added; a document is emitted once for every whole
+random offset per source is added, the best of a few; a document is emitted once for every whole
 number its stretch of the line crosses.  Lining up by size makes the words
 taken land close to the target, however uneven the sizes are.
 """
@@ -12,12 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterlens.session import run_folder
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Documents of one source and size class are spread over this many cells, so
 # that a source or size holding most of the rows is ranked by many tasks.
 CELLS = 64
 
+# So many random offsets are tried for each source.  A source with few documents may miss
+# its target by one long document with one offset and not with another.
+OFFSETS = 16
+
 
 def word_count(text: Column) -> Column:
     """Number of words between white space; 0 for a missing text."""
@@ -63,13 +69,16 @@ def copies_per_document(documents: DataFrame, weights: tuple[float, ...] = (5, 2
                         share: float = 1.5, most_copies: float = 2.0, seed: int = 17) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns ``doc_id, source, size, source_size, target, copies``, one row per
-    input row.  A NULL source is a source of its own; an empty or missing text
+    Returns ``doc_id, digest, source, size, source_size, target, copies``, one
+    row per input row; ``digest`` tells texts apart that share an id.  A NULL source is a source of its own; an empty or missing text
     has size 0 and takes part in the sampling without adding words.  Repeated
     rows are documents of their own.  The same rows and seed give the same
     copies, however the input is partitioned.
     """
-    sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumns({
+    spark = documents.sparkSession
+    path = run_folder(spark, "sizes")
+    documents.select("doc_id", digest(), "source", word_count(F.col("text")).alias("size")).write.parquet(path)
+    sized = spark.read.parquet(path).withColumns({
         "_class": F.floor(F.log2(F.col("size") + 1) * 4).cast("int"),
         "_cell": F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(CELLS)).cast("int"),
     })
@@ -85,27 +94,39 @@ def copies_per_document(documents: DataFrame, weights: tuple[float, ...] = (5, 2
     plan = starts.join(targets, starts["source"].eqNullSafe(targets["source"])).select(
         starts["source"].alias("_source"), F.col("_class").alias("_c"), F.col("_cell").alias("_b"),
         "_start", "source_size", "target")
-    in_cell = Window.partitionBy("source", "_class", "_cell").orderBy("size", F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
+    in_cell = Window.partitionBy("source", "_class", "_cell").orderBy("size", F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "digest")
     ranked = sized.withColumn("_rank", F.row_number().over(in_cell)).join(
         plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_class") == F.col("_c"))
         & (F.col("_cell") == F.col("_b")))
     rate = F.coalesce(F.try_divide("target", F.col("source_size").cast("double")), F.lit(0.0))
-    offset = F.pmod(F.xxhash64("source", F.lit(seed + 2)), F.lit(1_000_003)) / F.lit(1_000_003.0)
     place = F.col("_start") + F.col("_rank")
-    crossed = F.floor(offset + rate * place) - F.floor(offset + rate * (place - 1))
-    return ranked.select("doc_id", "source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
-                         F.least(crossed, F.ceil(rate)).cast("int").alias("copies"))
+
+    def copies(offset: Column) -> Column:
+        """Whole numbers crossed by the document's stretch of the line, which begins at ``offset``."""
+        return F.least(F.floor(offset + rate * place) - F.floor(offset + rate * (place - 1)), F.ceil(rate))
+
+    offsets = [F.pmod(F.xxhash64("source", F.lit(seed + 2 + i)), F.lit(1_000_003)) / F.lit(1_000_003.0) for i in range(OFFSETS)]
+    missed = [F.struct(F.abs(F.sum(copies(o) * F.col("size")) - F.first("target")).alias("words"), F.first(o).alias("offset")) for o in offsets]
+    best = ranked.groupBy("source").agg(F.array_min(F.array(*missed))["offset"].alias("_offset")).select(
+        F.col("source").alias("_best"), "_offset")
+    return ranked.join(best, F.col("source").eqNullSafe(F.col("_best"))).select(
+        "doc_id", "digest", "source", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
+        F.coalesce(copies(F.col("_offset")), F.lit(0)).cast("int").alias("copies"))
+
+
+def digest() -> Column:
+    return F.xxhash64("text").alias("digest")
 
 
 def mix_sources(documents: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as :func:`copies_per_document` says.
 
     Keeps the columns of ``documents``; a document taken twice is in two rows.
-    Rows sharing a ``doc_id`` are taken alike, as often as the first of them.
+    Rows alike in ``doc_id`` and text are taken alike, as often as the first of them.
     """
-    copies = copies_per_document(documents, **options).where("copies > 0").groupBy("doc_id").agg(
-        F.max("copies").alias("_copies"))
-    taken = documents.join(copies.withColumnRenamed("doc_id", "_taken_id"), F.col("doc_id") == F.col("_taken_id"))
+    copies = copies_per_document(documents, **options).where("copies > 0").groupBy(
+        F.col("doc_id").alias("_taken_id"), F.col("digest").alias("_digest")).agg(F.max("copies").alias("_copies"))
+    taken = documents.join(copies, documents["doc_id"].eqNullSafe(copies["_taken_id"]) & (F.xxhash64(documents["text"]) == copies["_digest"]))
     return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(
         *(documents[c] for c in documents.columns))
 

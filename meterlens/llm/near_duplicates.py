@@ -316,9 +316,16 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
 
 
 def drop_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each class, that of the least id; columns unchanged."""
-    kept = duplicate_classes(documents).where("doc_id = class_id").select(F.col("doc_id").alias("_kept"))
-    return documents.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each class, that of the least id; columns unchanged.
+
+    Rows alike in id and text are one document.  Texts that share an id or
+    have none are documents of their own.
+    """
+    key = F.xxhash64("doc_id", "text")
+    rows = documents.select(key.alias("doc_id"), "text", F.col("doc_id").alias("id"))
+    classes = duplicate_classes(rows).join(rows.select("doc_id", "id").distinct(), "doc_id")
+    kept = classes.groupBy("class_id").agg(F.min(F.struct("id", "doc_id")).alias("first")).select(F.col("first.doc_id").alias("_kept"))
+    return documents.withColumn("_key", key).join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

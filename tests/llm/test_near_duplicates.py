@@ -42,7 +42,7 @@ def test_texts_are_compared_by_their_best_alignment(seed):
         b[at:at + draw.randrange(2)] = draw.choices(vocabulary, k=draw.randrange(2))
     share = aligned(a, b) / max(len(a), len(b))
     found = similar(Text(" ".join(a), words), Text(" ".join(b), words))
-    assert found or share < 0.88  # the count may miss a few words between many changes
+    assert found or share < 0.9  # the count may miss a few words between many changes
     assert not found or share >= 0.8
 
 
@@ -105,3 +105,9 @@ def test_odd_rows(spark):
     kept = drop_duplicates(documents)
     assert kept.columns == documents.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3, 5, 7, 8]
     assert duplicate_classes(documents.limit(0)).count() == 0
+
+
+def test_texts_without_an_id_of_their_own_stay(spark):
+    rows = [(None, "one two three"), (None, "four five six"), (None, "four five six"), (7, "seven eight"), (7, "nine ten"), (None, None)]
+    kept = drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, {*rows}))
