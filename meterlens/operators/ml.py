@@ -8,11 +8,14 @@ a handful of numbers (centroids, importances); only those reach the driver.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.errors import AnalysisException
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier,
 )
@@ -187,14 +190,6 @@ def split_column(df: DataFrame, key: Sequence[str], weights: Sequence[float] = (
     return df.withColumn("split", side)
 
 
-def train_test_split(df: DataFrame, key: Sequence[str], weights: Sequence[float] = (0.8, 0.2),
-                     seed: int = DEFAULT_SEED) -> tuple[DataFrame, DataFrame]:
-    """The rows on each side of the repeatable split: ``(train, test)``."""
-    tagged = split_column(df, key, weights, seed)
-    return (tagged.filter(F.col("split") == "train").drop("split"),
-            tagged.filter(F.col("split") == "test").drop("split"))
-
-
 def random_forest(seed: int = DEFAULT_SEED, num_trees: int = 50) -> RandomForestClassifier:
     """A seeded random forest of ``num_trees`` trees."""
     return RandomForestClassifier(numTrees=num_trees, maxDepth=TREE_DEPTH, maxBins=TREE_BINS, seed=seed)
@@ -260,6 +255,45 @@ def weighted_f1(predictions: DataFrame, label: str = "label", prediction: str =
                                     F.lit(0.0)).alias("f1"))
 
 
+def model_key(train: DataFrame, estimator) -> str:
+    """Names the model that ``estimator`` fits on these rows: the same rows, columns and settings give the same name.
+
+    Rows count in any order, each as often as it occurs.  Vectors are left out,
+    as they are made from other columns.
+    """
+    plain = sorted(f.name for f in train.schema if not isinstance(f.dataType, VectorUDT))
+    total = lambda salt: F.sum(F.xxhash64(F.lit(salt), *[F.col(f"`{c}`") for c in plain]).cast("decimal(38,0)"))
+    rows = train.agg(F.count(F.lit(1)), total(0), total(1)).first()
+    settings = sorted((p.name, str(v)) for p, v in estimator.extractParamMap().items())
+    text = repr((type(estimator).__name__, settings, plain, *map(str, rows)))
+    return f"{type(estimator).__name__}-{hashlib.sha256(text.encode()).hexdigest()[:24]}"
+
+
+def _model_list(spark: SparkSession, key: str) -> str:
+    return f"{shared_root(spark)}/models/{key}/saved"
+
+
+def keep_model(spark: SparkSession, key: str, model) -> None:
+    """Save a fitted model in the session's shared folder for :func:`kept_model`.
+
+    It is listed only once it is complete, so a save that broke off is never read.
+    """
+    path = f"{shared_root(spark)}/models/{key}/{uuid.uuid4().hex}"
+    model.save(path)
+    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("append").text(_model_list(spark, key))
+
+
+def kept_model(spark: SparkSession, key: str, kind):
+    """The model of class ``kind`` saved under that key, or None."""
+    try:
+        saved = spark.read.text(_model_list(spark, key)).agg(F.min("value")).first()[0]
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return kind.load(saved) if saved else None
+
+
 def majority_f1(test: DataFrame, majority: float, label: str = "label") -> DataFrame:
     """Weighted F1 of always answering ``majority`` on ``test``."""
     return weighted_f1(test.select(F.col(label).alias("label"), F.lit(float(majority)).alias("prediction")))
@@ -271,8 +305,3 @@ def feature_importances(spark: SparkSession, model, feature_names: Sequence[str]
     rows = [(name, float(values[i])) for i, name in enumerate(feature_names)]
     return (spark.createDataFrame(rows, "feature string, importance double")
             .orderBy(F.col("importance").desc(), F.col("feature").asc()))
-
-
-def fit_pipeline(stages: list, df: DataFrame) -> PipelineModel:
-    """Fit the stages as one pipeline."""
-    return Pipeline(stages=stages).fit(df)

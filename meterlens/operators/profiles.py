@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from meterlens.functions.calendar import season
 from meterlens.functions.measures import row_total
 from meterlens.schemas import HOURS, PROFILE_DROPPED, PROFILE_KEYS
+from meterlens.session import run_folder
 
 # Bands of the day by hour column: morning H7-H14, afternoon H15-H22, night H23-H24 and H1-H6.
 TIME_BANDS = {
@@ -112,14 +113,20 @@ def transpose_load_curve(curves: DataFrame, key: str, prefix: str = "H") -> Data
     one column per group value.
 
     The input is already aggregated (one row per group), so the pivot works on
-    24 rows per group; groups with a NULL key are left out.
+    24 rows per group; groups with a NULL key are left out.  The curves are
+    written to the session's shared folder, as the columns must be known before
+    the table can be laid out, and they should be computed only once.
     """
+    stored = run_folder(curves.sparkSession, "load-curves")
+    curves.write.parquet(stored)
+    curves = curves.sparkSession.read.parquet(stored)
+    groups = sorted(r[0] for r in curves.select(F.col(key).cast("string")).distinct().collect() if r[0] is not None)
     hour_cols = [f"{prefix}{h}" for h in range(1, 25)]
     long = (curves.filter(F.col(key).isNotNull())
             .select(F.col(key).cast("string").alias("_group"),
                     F.inline(F.array(*[F.struct(F.lit(h).alias("hour"), F.col(h).cast("double").alias("_v"))
                                        for h in hour_cols]))))
-    wide = long.groupBy("hour").pivot("_group").agg(F.first("_v"))
+    wide = long.groupBy("hour").pivot("_group", groups).agg(F.first("_v"))
     order = F.array_position(F.array(*[F.lit(h) for h in hour_cols]), F.col("hour"))
     return wide.orderBy(order).select("hour", *[c for c in wide.columns if c != "hour"])
 

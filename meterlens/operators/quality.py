@@ -1,10 +1,10 @@
 """Table profiling: overview, describe, missing counts and a full quality report.
 
 Every profile reads the table once.  Each input row is unpivoted into one
-small row per profiled column (name, value, flags), and the figures are
-aggregated per column name.  Partial aggregation runs before
-the shuffle, so each task sends at most one row per column, and the plan
-stays small however many columns the table has.
+small row per profiled column (position, value, flags), and the figures are
+aggregated per position; only the result rows, one per column, get names and
+types.  Partial aggregation runs before the shuffle, so each task sends at most
+one row per column, and the plan stays small however many columns the table has.
 """
 
 from __future__ import annotations
@@ -27,16 +27,6 @@ def _is_floating(dtype: T.DataType) -> bool:
     return isinstance(dtype, _FLOATING)
 
 
-def _c(name: str) -> Column:
-    return F.col(f"`{name}`")
-
-
-def missing(col: str, dtype: T.DataType) -> Column:
-    """NULL, or NaN for floating columns (strings are never tested with ``isnan``)."""
-    c = _c(col)
-    return (c.isNull() | F.isnan(c)) if _is_floating(dtype) else c.isNull()
-
-
 def _sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -47,7 +37,7 @@ def _sql_text(text: str) -> str:
 
 def _long_form(df: DataFrame, fields: Sequence[T.StructField], extra: dict[str, Column] | None = None,
                numeric_value: bool = True) -> DataFrame:
-    """One row per (input row, column): ``column_name, position, value, is_missing,
+    """One row per (input row, column): ``position`` (from 1), ``value, is_missing,
     is_present`` plus the ``extra`` per-row columns.
 
     Each column becomes a struct of the same type, and ``unpivot`` turns the
@@ -65,35 +55,33 @@ def _long_form(df: DataFrame, fields: Sequence[T.StructField], extra: dict[str,
     extra = extra or {"_row": F.lit(True)}
     slots = [f"_cell{i}" for i in range(len(fields))]
     wide = df.select(*[v.alias(k) for k, v in extra.items()], "*").selectExpr(*extra, *cells)
-    names = "map(" + ", ".join(f"'{slot}', {_sql_text(f.name)}" for slot, f in zip(slots, fields)) + ")"
-    long = wide.unpivot(list(extra), slots, "_slot", "_cell")
-    return long.selectExpr(*extra, f"{names}[_slot] AS column_name", "_cell.*")
+    return wide.unpivot(list(extra), slots, "_slot", "_cell").selectExpr(*extra, "_cell.*")
 
 
-def _lookup(pairs: Sequence[tuple[str, str]], key: str) -> Column:
-    """``map(name -> SQL value)[key]`` as one parsed expression."""
-    return F.expr("map(" + ", ".join(f"{_sql_text(k)}, {v}" for k, v in pairs) + f")[{key}]")
+def _per_column(values: Sequence[str]) -> Column:
+    """The one of the SQL ``values``, listed in column order, that belongs to a result row's ``position``."""
+    return F.expr(f"element_at(array({', '.join(values)}), position)")
 
 
-def _types(fields: Sequence[T.StructField]) -> Column:
-    return _lookup([(f.name, _sql_text(f.dataType.simpleString())) for f in fields], "column_name")
+def _names(df: DataFrame) -> Column:
+    return _per_column([_sql_text(name) for name in df.columns]).alias("column_name")
 
 
 def table_overview(df: DataFrame) -> DataFrame:
     """Per column: position, type and non-NULL count, with row and column totals."""
     fields = df.schema.fields
     long = _long_form(df, fields, numeric_value=False)
-    return (long.groupBy("column_name", "position")
+    return (long.groupBy("position")
             .agg(F.count_if("is_present").alias("non_null_count"), F.count(F.lit(1)).alias("row_count"))
-            .select("column_name", F.col("position").cast("int"),
-                    _types(fields).alias("data_type"),
+            .select(_names(df), "position",
+                    _per_column([_sql_text(f.dataType.simpleString()) for f in fields]).alias("data_type"),
                     "non_null_count", "row_count", F.lit(len(fields)).alias("column_count")))
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """Per column, the NULL values (and NaN values of floating columns)."""
     long = _long_form(df, df.schema.fields, numeric_value=False)
-    return long.groupBy("column_name").agg(F.count_if("is_missing").alias("missing_count"))
+    return long.groupBy("position").agg(F.count_if("is_missing").alias("missing_count")).select(_names(df), "missing_count")
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -102,9 +90,9 @@ def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFr
               if (cols is None and isinstance(f.dataType, _NUMERIC)) or (cols is not None and f.name in cols)]
     long = _long_form(df, fields)
     v = F.col("value")
-    return long.groupBy("column_name").agg(
+    return long.groupBy("position").agg(
         F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"), F.max(v).alias("max"))
+        F.min(v).alias("min"), F.max(v).alias("max")).select(_names(df), "count", "mean", "stddev", "min", "max")
 
 
 def quality_profile(df: DataFrame, stage: str, hour_cols: Sequence[str] = tuple(HOURS)) -> DataFrame:
@@ -117,17 +105,15 @@ def quality_profile(df: DataFrame, stage: str, hour_cols: Sequence[str] = tuple(
     neg_row = any_negative(hour_cols) if has_hours else F.lit(None).cast("boolean")
     long = _long_form(df, fields, {"_neg_row": neg_row})
     v = F.col("value")
-    floating = _lookup([(f.name, "true" if _is_floating(f.dataType) else "false") for f in fields], "column_name")
-    names = _lookup([(f.name, _sql_text("double" if _is_floating(f.dataType) else f.dataType.simpleString()))
-                     for f in fields], "column_name")
-    agg = long.groupBy("column_name").agg(
+    is_float = _per_column(["true" if _is_floating(f.dataType) else "false" for f in fields])
+    types = _per_column([_sql_text("double" if _is_floating(f.dataType) else f.dataType.simpleString()) for f in fields])
+    agg = long.groupBy("position").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_if("is_present").alias("non_null_count"),
         F.count_if("is_missing").alias("missing_count"), F.count_if(v < 0).alias("negative_count"),
         F.count_if("_neg_row").alias("negative_rows"), F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("stddev"), F.min(v).alias("min"), F.max(v).alias("max"))
-    is_float = floating
     return agg.select(
-        F.lit(stage).alias("stage"), "column_name", names.alias("data_type"),
+        F.lit(stage).alias("stage"), _names(df), types.alias("data_type"),
         "row_count", "non_null_count", "missing_count",
         F.when(is_float, F.col("negative_count")).alias("negative_count"),
         (F.col("negative_rows") if has_hours else F.lit(None).cast("bigint")).alias("negative_rows"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlens.functions.measures import with_abs_change
 from meterlens.operators.sequence import neighbour_values
 from meterlens.schemas import ROOM_LABELS, ROOMS, SENSOR_VALUE_COLUMNS
 
@@ -73,11 +74,11 @@ def humidity_changes(sensors: DataFrame, offset: int = 4, threshold: float = 10.
                                F.col(f"prev_humidity_{r}").alias("previous_humidity"))
                       for r in ROOMS])
     readings = lagged.select(F.col(time_col).alias("record_datetime"), F.inline(rooms))
-    change = F.abs(F.col("current_humidity") - F.col("previous_humidity"))
     kept = readings.filter(
         F.col("current_humidity").isNotNull() & F.col("previous_humidity").isNotNull()
         & ~F.isnan("current_humidity") & ~F.isnan("previous_humidity"))
-    return (kept.withColumn("humidity_change", change.cast("float"))
+    return (with_abs_change(kept, "current_humidity", "previous_humidity", "humidity_change")
+            .withColumn("humidity_change", F.col("humidity_change").cast("float"))
             .filter(F.col("humidity_change") > F.lit(threshold))
             .orderBy(F.col("humidity_change").desc(), F.col("record_datetime").asc(),
                      F.col("location").asc()))

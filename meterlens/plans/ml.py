@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from meterlens.operators import ml
 from meterlens.plans.profiles import _CLEAN_CTE, cleaned_profiles
 from meterlens.schemas import HOURS
-from meterlens.session import run_folder
 
 # Columns whose values choose a row's side of the train/test split.
 SPLIT_KEY = ["IDENTIFICADOR", "ANOMES", "CNAE"]
@@ -230,12 +229,16 @@ def classify_consumer_types(spark: SparkSession, profiles: DataFrame, seed: int
     """Fit each classifier on one shared split and score it by weighted F1.
 
     The split is persisted once; all models train and test on the same rows.
+    The boosted model is kept for :func:`feature_importances`.
     """
     tagged = ml.persist_laid_out(ml.split_column(ml.prepare_training_set(profiles), SPLIT_KEY, (0.8, 0.2), seed))
-    train = tagged.filter(F.col("split") == "train")
-    test = tagged.filter(F.col("split") == "test")
+    train = tagged.filter(F.col("split") == "train").drop("split")
+    test = tagged.filter(F.col("split") == "test").drop("split")
 
     scores, models = ml.compare_classifiers(train, test, names, seed)
+    if "boosted_trees" in models:
+        key = ml.model_key(train, ml.boosted_trees(seed=seed))
+        ml.keep_model(spark, key, models["boosted_trees"])
     majority = train.groupBy("label").count().orderBy(F.col("count").desc(), "label").first()["label"]
     baseline = ml.majority_f1(test, majority).first()["f1"]
     tagged.unpersist()
@@ -245,18 +248,28 @@ def classify_consumer_types(spark: SparkSession, profiles: DataFrame, seed: int
 def consumer_type_classification(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Weighted F1 of four consumer-type classifiers on held-out rows.
 
-    The boosted model is saved to ``model_path``, by default in a new run
-    folder, for :func:`feature_importances`.
+    The boosted model is also saved to ``model_path``, if given.
     """
     found = classify_consumer_types(spark, cleaned_profiles(spark, folder))
-    found.models["boosted_trees"].save(model_path or f"{run_folder(spark, 'consumer-types')}/boosted_trees")
+    if model_path:
+        found.models["boosted_trees"].save(model_path)
     return found.scores
 
 
 def feature_importances(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Importance of each hour in the boosted consumer-type model, saved earlier at ``model_path`` or else fitted now."""
+    """Importance of each hour in the boosted consumer-type model.
+
+    The model is the one saved at ``model_path``, if given; else the one that an
+    earlier job of this cluster fitted on the same training rows.  Only if there is
+    none is it fitted now, and kept for the next time.
+    """
     if model_path:
         return ml.feature_importances(spark, GBTClassificationModel.load(model_path), HOURS)
     train, _ = _split_frames(spark, folder)
-    model = ml.boosted_trees(seed=SEED).fit(train)
+    estimator = ml.boosted_trees(seed=SEED)
+    key = ml.model_key(train, estimator)
+    model = ml.kept_model(spark, key, GBTClassificationModel)
+    if model is None:
+        model = estimator.fit(train)
+        ml.keep_model(spark, key, model)
     return ml.feature_importances(spark, model, HOURS)

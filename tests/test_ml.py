@@ -128,3 +128,19 @@ def test_models_do_not_depend_on_the_input_layout(spark, tables):
         found.append((centers, forest.toDebugString.split("\n", 1)[1]))
         features.unpersist(), training.unpersist()
     assert found[0] == found[1] == found[2]
+
+
+def test_importances_reuse_the_model_of_the_same_rows(spark, tables, monkeypatch):
+    first = ml.feature_importances(spark, tables).collect()
+    fits = []
+    boosted = type(ops.boosted_trees())
+    monkeypatch.setattr(boosted, "fit", lambda *_: fits.append(1))
+    assert ml.feature_importances(spark, tables).collect() == first and not fits
+
+
+def test_model_keys_follow_rows_and_settings(spark):
+    rows = [(1, "a"), (2, "b"), (2, "b"), (None, None)]
+    key = lambda found, **settings: ops.model_key(spark.createDataFrame(found, "n int, s string"), ops.boosted_trees(**settings))
+    assert key(rows) == key(rows[::-1])
+    assert len({key(rows), key(rows[:3]), key(rows[:2] + rows[3:]), key(rows, max_iter=2), key([])}) == 5
+    assert ops.kept_model(spark, key([(9, "never fitted")]), None) is None

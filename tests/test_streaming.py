@@ -5,13 +5,14 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterlens.schemas import PRODUCT_MESSAGE, SENSOR_RECORDS
 from meterlens.session import run_folder
 from meterlens.streaming import sensor_stream
-from meterlens.streaming.landing import land_topic, landed_values, topic_folder
-from meterlens.streaming.topics import FileTopics, decode_values, publish_topic, read_topic, read_topic_batch
+from meterlens.streaming.landing import land_topic, land_topics, landed_values, topic_folder
+from meterlens.streaming.topics import DeliveryError, FileTopics, decode_values, publish_topic, read_topic, read_topic_batch
 
 
 def messages(spark, start, n):
@@ -40,6 +41,51 @@ def test_landing_restarts_without_loss_or_repeats(spark):
             assert len(fh.read().splitlines()) <= 10
 
 
+def test_one_stream_lands_all_topics_once(spark):
+    work = run_folder(spark, "test-landing-all")
+    log, schema = f"{work}/log", "topic string, partition int, offset long, value string"
+
+    def add(start, n):
+        rows = [(t, i % 2, i, None if i % 9 == 0 else f"{t} {i}") for t in ("a", "b", "c") for i in range(start, start + n)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(log)
+
+    def land(checkpoint):
+        query = land_topics(spark.readStream.schema(schema).parquet(log), f"{work}/sink", f"{work}/{checkpoint}", ["a", "b"])
+        query.awaitTermination()
+        assert query.exception() is None
+
+    def landed(topic):
+        return sorted((r["partition"], r["value"] or "") for r in landed_values(spark, f"{work}/sink", topic).collect())
+
+    expected = lambda n, t, times=1: sorted((i % 2, "" if i % 9 == 0 else f"{t} {i}") for i in range(n) for _ in range(times))
+    add(0, 40)
+    land("first")
+    add(40, 5)
+    for _ in range(2):
+        land("first")
+        assert [landed(t) for t in "ab"] == [expected(45, t) for t in "ab"]
+    assert not os.path.exists(topic_folder(f"{work}/sink", "c").removeprefix("file:"))
+    files = glob.glob(os.path.join(topic_folder(f"{work}/sink", "a").removeprefix("file:"), "partition=*", "**", "*.txt"), recursive=True)
+    assert files and all(len(open(path).read().splitlines()) <= 10 for path in files)
+    # A batch that was written but not recorded is written again in place.
+    for record in ("1", ".1.crc"):
+        os.remove(f"{work.removeprefix('file:')}/first/commits/{record}")
+    land("first")
+    assert landed("a") == expected(45, "a")
+    # Another stream adds its lines and replaces none.
+    land("second")
+    assert landed("a") == expected(45, "a", 2)
+
+
+def test_lost_messages_stop_a_publish(spark, monkeypatch):
+    work = run_folder(spark, "test-lost")
+    topics = FileTopics(f"{work}/broker")
+    read = type(spark.read).parquet
+    monkeypatch.setattr(type(spark.read), "parquet", lambda self, *paths: read(self, *paths).limit(3))
+    with pytest.raises(DeliveryError, match="2 of 5"):
+        publish_topic(messages(spark, 0, 5), "t", topics)
+
+
 def test_publishing_twice_appends_twice_and_keys_keep_partitions(spark):
     work = run_folder(spark, "test-publish")
     topics = FileTopics(f"{work}/broker", {"t": 3})
