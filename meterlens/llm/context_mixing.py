@@ -45,7 +45,7 @@ def prefix_code() -> tuple[np.ndarray, ...]:
 
 
 SIZE, FIRST, NODE, BIT = prefix_code()
-STEP = NODE * np.uint32(0x9E3779B1)
+PLACE = (NODE.max() - NODE).astype(np.int64)  # frequent nodes of the code lie next to each other, from 0
 
 
 def pieces(text: bytes) -> Iterator[bytes]:
@@ -56,34 +56,38 @@ def pieces(text: bytes) -> Iterator[bytes]:
 
 
 def spell(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of all bits of some pieces by context, the bits, and the number of bits of each piece."""
+    """Places of all bits of some pieces in the tables (a column per context), the bits, and the number of bits of each piece."""
     width = max(map(len, rows))
     data = np.frombuffer(b"".join(r.ljust(width, b"\0") for r in rows), np.uint8).reshape(len(rows), width)
     here = data[:, BEFORE:]
-    hashes, h = [], np.zeros(here.shape, np.uint64)
+    real = np.arange(here.shape[1]) < np.array(list(map(len, rows)))[:, None] - BEFORE
+    found = here[real]
+    hashes, h = np.empty((len(found), CONTEXTS), np.int64), np.zeros(here.shape, np.uint32)
+    # A context's bits share a stretch of its table, which other contexts may overlap.
+    keep = lambda k, h: np.add(mixed(h[real]) % np.uint32(SLOTS - 256), k * SLOTS, out=hashes[:, k], dtype=np.int64)
     for back in range(1, BEFORE + 1):
-        h = (h + data[:, BEFORE - back:width - back] + np.uint64(1)) * np.uint64(0xBF58476D1CE4E5B9)
+        h = (h + data[:, BEFORE - back:width - back] + np.uint32(1)) * np.uint32(0x9E3779B1)
+        h ^= h >> np.uint32(15)
         if back in ORDERS:
-            hashes.append((h >> np.uint64(32)).astype(np.uint32))
-    word, letters = np.zeros(len(rows), np.uint64), np.empty(here.shape[::-1], np.uint64)
-    for i, column in enumerate(np.ascontiguousarray(here.T)):
+            keep(ORDERS.index(back), h)
+    letters, word = np.empty(here.shape[::-1], np.uint32), np.zeros(len(rows), np.uint32)
+    columns = np.ascontiguousarray(here.T)
+    for i, (column, inside) in enumerate(zip(columns + np.uint32(1), np.where(columns > 64, np.uint32(0x85EBCA6B), np.uint32(0)))):
         letters[i] = word
-        word = np.where(column > 64, (word + column + np.uint64(1)) * np.uint64(0x94D049BB133111EB), np.uint64(7))
-    hashes.append((letters.T >> np.uint64(32)).astype(np.uint32))
-    real = np.arange(here.shape[1]) < np.array(list(map(len, rows)))[:, None] - BEFORE
-    found = here[real]
+        word = (word + column) * inside  # 0 after anything but a letter
+        word ^= word >> np.uint32(15)
+    keep(CONTEXTS - 1, letters.T)
     size = SIZE[found]
     ends = np.cumsum(size, dtype=np.int32)
     step = np.repeat(FIRST[found] - (ends - size), size) + np.arange(ends[-1], dtype=np.int32)
-    node, slots = STEP[step], np.empty((CONTEXTS, len(step)), np.uint32)
-    for k, h in enumerate(hashes):
-        mixed = np.repeat(h[real], size)
-        mixed ^= node
-        mixed *= np.uint32(0x85EBCA6B)
-        mixed ^= mixed >> np.uint32(15)
-        mixed *= np.uint32(0xC2B2AE35)
-        np.right_shift(mixed, np.uint32(33 - SLOTS.bit_length()), out=slots[k])
-    return slots, BIT[step], np.where(real, SIZE[here], 0).sum(axis=1)
+    places = np.repeat(hashes, size, axis=0)
+    places += PLACE[step][:, None]
+    return places, BIT[step], np.where(real, SIZE[here], 0).sum(axis=1)
+
+
+def mixed(h: np.ndarray) -> np.ndarray:
+    h = h * np.uint32(0xC2B2AE35)
+    return h ^ h >> np.uint32(16)
 
 
 class Counts:
@@ -93,9 +97,10 @@ class Counts:
         self.table = np.zeros((CONTEXTS, 2 * SLOTS), np.uint32)
 
     def add(self, rows: list[bytes]) -> None:
-        slots, bits, _ = spell(rows)
-        for table, slot in zip(self.table, slots):
-            np.add.at(table, 2 * slot + bits, np.uint32(1))
+        places, bits, _ = spell(rows)
+        table = self.table.reshape(-1)
+        for column in places.T:  # one context's table fits the processor's cache better than all
+            np.add.at(table, 2 * column + bits, np.uint32(1))
 
 
 def votes(counts: np.ndarray) -> np.ndarray:
@@ -106,28 +111,32 @@ def votes(counts: np.ndarray) -> np.ndarray:
 
 def log_probability(rows: list[bytes], table: np.ndarray) -> np.ndarray:
     """Natural logarithm of each piece's probability, for votes by context."""
-    slots, bits, size = spell(rows)
+    places, bits, size = spell(rows)
+    # Eight small numbers a bit, fetched at once: the votes, how many of the longest contexts are known, and the bit's sign.
+    facts = np.zeros((len(places) + ROUND, 8), np.int8)
+    known = facts[:-ROUND]
+    known[:, :CONTEXTS] = table.reshape(-1)[places]
+    known[:, 5] = (known[:, CONTEXTS - 1] != 0).astype(np.int8) + (known[:, CONTEXTS - 2] != 0)
+    known[:, 6] = 2 * bits.astype(np.int8) - 1
+    facts = facts.view(np.int64)[:, 0]
     order = np.argsort(-size, kind="stable")
-    x = np.empty((slots.shape[1] + ROUND, CONTEXTS), np.float32)
-    x[-ROUND:] = 0
-    for k, slot in enumerate(slots):
-        x[:-ROUND, k] = table[k][slot]
-    x /= np.float32(SCALE)
-    gate = (x[:, -1] != 0).astype(np.int8) + (x[:, -2] != 0)  # how many of the longest contexts are known
-    sign = np.append(2 * bits.astype(np.float32) - 1, np.zeros(ROUND, np.float32))
     start, size = (np.cumsum(size) - size)[order], size[order]
-    weights = np.tile(START, (len(rows), GATES, 1))
+    weights = np.tile(START / np.float32(SCALE), (len(rows), GATES, 1))
     total = np.zeros(len(rows))
     for done in range(0, size[0], ROUND):
         live = int(np.searchsorted(-size, -done, "left"))
-        at = start[:live, None] + np.arange(done, done + ROUND)
-        inside = np.arange(done, done + ROUND) < size[:live, None]
-        here, signs, gates = x[at], sign[at] * inside, gate[at]
-        chosen = np.stack([gates == g for g in range(GATES)], axis=1).astype(np.float32)
-        z = ((weights[:live] @ here.transpose(0, 2, 1)) * chosen).sum(axis=1) * signs
-        likely = 1 / (1 + np.exp(-np.maximum(z, -60)))
-        total[:live] += np.where(inside, np.log(likely), 0).sum(axis=1, dtype=np.float64)
-        weights[:live] += np.float32(RATE) * ((chosen * (signs * (1 - likely))[:, None]) @ here)
+        here = facts[start[:live, None] + np.arange(done, done + ROUND)].view(np.int8).reshape(live, ROUND, 8)
+        gates = here[:, None, :, 5] == np.arange(GATES, dtype=np.int8)[:, None]
+        here, signs = here[..., :CONTEXTS].astype(np.float32), here[..., 6].astype(np.float32)
+        ends = np.flatnonzero(size[:live] < done + ROUND)
+        signs[ends] *= np.arange(done, done + ROUND) < size[ends, None]
+        z = weights[:live] @ here.transpose(0, 2, 1)
+        z *= gates
+        unlikely = np.exp(-np.maximum((z[:, 0] + z[:, 1] + z[:, 2]) * signs, -60))
+        total[:live] -= np.log1p(unlikely).sum(axis=1)
+        total[ends] += np.log(2) * (done + ROUND - size[ends])  # bits after the end count as even odds above
+        wrong = gates * (signs * (unlikely / (1 + unlikely)))[:, None]
+        weights[:live] += np.float32(RATE / SCALE ** 2) * (wrong @ here)
     out = np.empty(len(rows))
     out[order] = total
     return out

@@ -21,7 +21,7 @@ from meterlens.llm.spelling import lower_ascii
 from meterlens.session import run_folder
 
 RANGES = 64  # parts of each context's table that are added up on their own
-AT_ONCE = 1024, 256  # pieces of text counted and scored together
+AT_ONCE = 256, 256  # pieces of text counted and scored together
 
 # Words that make up this share of all tokens are looked up in a broadcast table, which
 # so has at most this many rows; no other word is frequent enough to burden one task.

@@ -55,13 +55,13 @@ def test_held_out_texts_are_predicted(spark, tables):
 
 def test_bits_spell_every_byte():
     data = bytes(range(1, 256)) * 9
-    slots, bits, size = context_mixing.spell(list(context_mixing.pieces(data)))
+    places, bits, size = context_mixing.spell(list(context_mixing.pieces(data)))
     whole, steps = data + b"\0", iter(bits.tolist())
     codes = {}
     for b in whole:
         code = tuple(next(steps) for _ in range(context_mixing.SIZE[b]))
         assert codes.setdefault(code, b) == b
-    assert len(codes) == 256 and next(steps, None) is None and size.sum() == len(bits) == slots.shape[1]
+    assert len(codes) == 256 and next(steps, None) is None and size.sum() == len(bits) == len(places)
 
 
 def test_probabilities_of_all_next_bytes_sum_to_one():
