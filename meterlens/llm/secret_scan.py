@@ -1,11 +1,13 @@
 """Find credentials in texts: known forms, and strings that look random.
 
 Known forms are found by pattern.  Any other long string is tested against its
-inferred encoding: are its characters spread evenly, do high and low ones
-alternate as often as chance has it, and are neighbours unrelated?  Ordinary
-words, joined to the length of the string, show how even prose can look at that
-length; that gives every string a p-value, and the false-discovery rate is held
-per length.
+inferred encoding: are its characters, and capitals, small letters and other
+signs, spread evenly, do high and low ones alternate as often as chance has it,
+and are neighbours unrelated?  Words of the text, joined to the length of the
+string and spelled as names in that encoding are (``likeThis`` in base64), show
+how even ordinary names can look; that gives every string a p-value, and the
+false-discovery rate is held per encoding and length.  A string of digits only is
+a number: a random one cannot be told from an order number.
 """
 
 from __future__ import annotations
@@ -36,33 +38,40 @@ ENCODINGS = {
     "decimal": "0123456789",
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base36": "abcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 CODES = {name: {c: i for i, c in enumerate(chars)} for name, chars in ENCODINGS.items()}
+# Capitals, small letters and other signs of each encoding.
+SORTS = {name: np.array([0 if c.isupper() else 1 if c.islower() else 2 for c in chars]) for name, chars in ENCODINGS.items()}
 
 SHORT = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{1,19}(?![A-Za-z0-9+/_=-])")
 # Stands in for the words of a text that has few.
-PROSE = "".join("""
+PROSE = """
     The house at the end of the road had been empty for many years when a family from the city moved in and began to
     repair the roof. Every morning the children walked along the river to school, while their parents painted doors,
     planted trees and talked with the neighbours about the weather, the price of bread and the people who had lived
-    there before. Nobody could remember exactly how long the garden had been left to grow wild.""".split()).replace(",", "").replace(".", "")
+    there before. Nobody could remember exactly how long the garden had been left to grow wild""".replace(",", "").replace(".", "")
 # Pieces of prose for each string.  More than 1 / rate, so that one random string among any number can be told.
 PIECES = 40
 STEP = 0.25  # width of the bins in which unevenness is counted
 FOUND = "doc_id {}, kind string, start bigint, end bigint, length_class int, bin int, word boolean"
 
 
-def uneven_rows(codes: np.ndarray, k: int) -> np.ndarray:
-    """How far each row of codes below ``k`` is from random ones, in standard deviations.
+def uneven_rows(codes: np.ndarray, encoding: str) -> np.ndarray:
+    """How far each row of codes is from random ones of the encoding, in standard deviations.
 
-    The sum of a chi-squared test of the characters, a runs test around the
-    middle of the alphabet and the correlation of neighbours.
+    The sum of chi-squared tests of the characters and of their sorts, a runs
+    test around the middle of the alphabet and the correlation of neighbours.
     """
-    rows, n = codes.shape
+    (rows, n), k, sorts = codes.shape, len(ENCODINGS[encoding]), SORTS[encoding]
     counts = np.bincount((codes + k * np.arange(rows)[:, None]).ravel(), minlength=rows * k).reshape(rows, k)
     chi = (counts ** 2).sum(axis=1) * k / n - n
+    share = np.bincount(sorts, minlength=3) / k
+    by_sort = counts @ (sorts[:, None] == np.arange(3))
+    freedom = max(1, np.count_nonzero(share) - 1)
+    sort_chi = (by_sort[:, share > 0] ** 2 / (share[share > 0] * n)).sum(axis=1) - n
     high = codes >= k / 2
     ones = high.sum(axis=1)
     pairs = 2 * ones * (n - ones)
@@ -71,37 +80,42 @@ def uneven_rows(codes: np.ndarray, k: int) -> np.ndarray:
     runs = np.where(spread > 0, (changes - pairs / n) / np.sqrt(np.where(spread > 0, spread, 1)), np.sqrt(n))
     level = codes - codes.mean(axis=1, keepdims=True)
     serial = (level[:, 1:] * level[:, :-1]).sum(axis=1) / np.maximum((level ** 2).sum(axis=1), 1e-9) * np.sqrt(n)
-    return (chi - k + 1) / np.sqrt(2 * (k - 1)) + abs(runs) + abs(serial)
+    return (chi - k + 1) / np.sqrt(2 * (k - 1)) + (sort_chi - freedom) / np.sqrt(2 * freedom) + abs(runs) + abs(serial)
+
+
+def encoding_of(string: str) -> str | None:
+    """The narrowest encoding that has all the characters, or None."""
+    return next((n for n, codes in CODES.items() if all(c in codes for c in string.rstrip("="))), None)
 
 
 def unevenness(string: str) -> float | None:
     """How far a string is from random characters of its encoding; None if no encoding has all the characters."""
-    string = string.rstrip("=")
-    name = next((n for n, codes in CODES.items() if all(c in codes for c in string)), None)
+    name, string = encoding_of(string), string.rstrip("=")
     if name is None or len(string) < 8:
         return None
-    return float(uneven_rows(np.array([[CODES[name][c] for c in string]]), len(ENCODINGS[name]))[0])
+    return float(uneven_rows(np.array([[CODES[name][c] for c in string]]), name)[0])
 
 
-def prose_codes(text: str) -> np.ndarray:
-    """The letters of the text's short words, one after another, as base64 codes."""
-    letters = "".join(SHORT.findall(text))
-    if len(letters) < len(PROSE):
-        letters += PROSE
-    return np.array([CODES["base64"][c] for c in letters])
+def prose_codes(text: str, encoding: str) -> np.ndarray:
+    """The text's short words, one after another, spelled as names are and as codes of the encoding."""
+    words = SHORT.findall(text)
+    if sum(map(len, words)) < len(PROSE):
+        words += PROSE.split()
+    spell = {"base32": str.upper, "base36": str.lower}.get(encoding, str.capitalize)
+    return np.array([CODES[encoding][c] for c in "".join(map(spell, words))])
 
 
-def prose_unevenness(prose: np.ndarray, length: int) -> np.ndarray:
+def prose_unevenness(prose: np.ndarray, encoding: str, length: int) -> np.ndarray:
     """The unevenness of pieces of prose of that length, begun at even distances; the end is followed by the beginning."""
     starts = np.arange(PIECES) * len(prose) // PIECES
     blocks = np.array_split(starts, min(PIECES, 1 + PIECES * length // 1_000_000))  # about a million letters at a time
-    return np.concatenate([uneven_rows(prose[(b[:, None] + np.arange(length)) % len(prose)], 64) for b in blocks])
+    return np.concatenate([uneven_rows(prose[(b[:, None] + np.arange(length)) % len(prose)], encoding) for b in blocks])
 
 
-def length_class(length: int) -> int:
-    """Two classes for each power of two."""
+def length_class(length: int, encoding: str) -> int:
+    """Two classes for each encoding and power of two."""
     bits = length.bit_length()
-    return bits * 2 + (length >> bits - 2 & 1)
+    return 100 * list(ENCODINGS).index(encoding) + bits * 2 + (length >> bits - 2 & 1)
 
 
 def known_spans(text: str) -> list[tuple[str, int, int]]:
@@ -138,7 +152,7 @@ def long_parts(run: str) -> list[tuple[int, int, float]]:
 def scan(text: str) -> list[tuple[str, int, int, int | None, int | None, bool]]:
     """Known spans, and all long strings with their length class and binned unevenness.
 
-    Each long string comes with pieces of prose of its length, marked as words.
+    Each long string comes with pieces of prose of its length and encoding, marked as words.
     One of letters only may be a word as well as a key, so it counts as both.
     """
     spans = known_spans(text)
@@ -148,13 +162,16 @@ def scan(text: str) -> list[tuple[str, int, int, int | None, int | None, bool]]:
             spans.append(("hex", m.start() + h.start(), m.start() + h.end()))
         longer += [(m.start() + a, m.start() + b, uneven) for a, b, uneven in long_parts(m[0])]
     out = [(*s, None, None, False) for s in spans]
-    prose = None
+    prose: dict[str, np.ndarray] = {}
     for start, end, uneven in longer:
-        if all(end <= a or b <= start for _, a, b in spans):
-            size, own = length_class(end - start), int(np.floor(uneven / STEP))
+        encoding = encoding_of(text[start:end])
+        if encoding != "decimal" and all(end <= a or b <= start for _, a, b in spans):
+            encoding = "base36" if encoding == "hex" else encoding  # no words are spelled in hex
+            size, own = length_class(end - start, encoding), int(np.floor(uneven / STEP))
             out.append(("random", start, end, size, own, False))
-            prose = prose_codes(text) if prose is None else prose
-            bins = np.floor(prose_unevenness(prose, end - start) / STEP).astype(int).tolist()
+            if encoding not in prose:
+                prose[encoding] = prose_codes(text, encoding)
+            bins = np.floor(prose_unevenness(prose[encoding], encoding, end - start) / STEP).astype(int).tolist()
             bins += [own] * text[start:end].isalpha()
             out += [("random", start, end, size, b, True) for b in bins]
     return out
@@ -204,7 +221,7 @@ def find_secrets(documents: DataFrame, rate: float = 0.05) -> DataFrame:
     scan_texts(documents).write.parquet(path)
     found = spark.read.parquet(path)
     limits = random_limits(found, rate).withColumnRenamed("length_class", "_class")
-    # At most two rows per power of two of the length.
+    # At most two rows per encoding and power of two of the length.
     return found.where("not word").join(F.broadcast(limits), F.col("length_class") == F.col("_class"), "left").where(
         (F.col("kind") != "random") | (F.col("bin") <= F.col("limit"))).select("doc_id", "kind", "start", "end")
 

@@ -70,6 +70,25 @@ def test_random_parts_of_longer_runs_are_found(spark):
     assert found == sorted(forms.values())
 
 
+def test_names_and_numbers_are_no_secrets(spark):
+    draw = random.Random(11)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    parts = """customer invoice manager payment order status report service account shipping address total amount monthly
+        default factory builder handler request response session window layout module record update history balance""".split()
+    joins = [lambda w: "".join(map(str.capitalize, w)), "_".join, "-".join, lambda w: "_".join(w).upper(),
+             lambda w: w[0] + "".join(map(str.capitalize, w[1:])), lambda w: "".join(w), lambda w: "".join(w).upper()]
+    names = [joins[i % len(joins)](draw.sample(parts, 4)) for i in range(700)]
+    numbers = ["".join(draw.choices(digits, k=draw.randint(20, 30))) for _ in range(300)]
+    keys = ["".join(draw.choices(letters, k=draw.randint(20, 64))) for letters in (
+        upper + lower + digits + "+/", upper + lower + digits, lower + digits, upper + lower + digits + "-_") for _ in range(75)]
+    texts = [f"please open {x} for the upload of all the papers" for x in keys + names + numbers]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id for r in find_secrets(documents).collect()}
+    missed, wrong = [k for i, k in enumerate(keys) if i not in found], [texts[i].split()[2] for i in found if i >= len(keys)]
+    assert len(missed) <= 0.1 * len(keys), missed
+    assert len(wrong) <= 0.05 * len(names + numbers), wrong
+
+
 def test_report_has_every_document(spark, tables):
     report = secret_report(spark, tables)
     assert report.count() == spark.read.parquet(f"{tables}/documents.parquet").count()
