@@ -1,7 +1,7 @@
 import numpy as np
 
 from meterlens.llm.char_model import Alphabet, count_grams, log_chances
-from meterlens.llm.url_filter import judge_urls
+from meterlens.llm.url_filter import judge_urls, unseen_by_rules
 from pyspark.sql import functions as F
 
 
@@ -29,6 +29,21 @@ def test_models_tell_held_out_urls_apart(spark):
     assert verdicts == ["allow"] * 50 + ["block"] * 50
 
 
+def test_models_do_not_see_what_rules_go_by(spark):
+    cases = [("a.news.com", "/x/y/z9", "com/", "a.news/y/z0"), ("example.com", "/en/Story", "example.com/en/", "/story"),
+             ("w.q.net", "/es/a/b12", "net/es/", "w.q/a/b0"), ("w.q.org", "/de/a", None, "w.q/a"), ("", "", None, "/"), ("com", "/a", "com/", "/a")]
+    rows = spark.createDataFrame([c[:3] for c in cases], "host string, path string, rule string")
+    got = [r[0] for r in rows.coalesce(1).select(unseen_by_rules(*map(F.col, rows.columns))).collect()]
+    assert got == [c[3] for c in cases]
+
+
+def test_urls_that_read_alike_are_allowed(spark):
+    # Nothing but the parts that the rules name differs between allowed and blocked URLs.
+    urls = [f"http://s{i}{end}/story-{i % 7}" for i in range(400) for end in (".com/a", ".net/es")] + [f"http://t{i}.org/a/story-1" for i in range(60)]
+    verdicts = [r.verdict for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).orderBy("page_id").collect()]
+    assert verdicts[800:] == ["allow"] * 60
+
+
 def test_counts_and_chances(spark):
     rows = spark.createDataFrame([("abab",), ("b",), (None,)], "t string")
     letters = Alphabet("ab")
