@@ -1,14 +1,17 @@
 """Classify document quality with help from the site a document comes from.
 
-A classifier judges each text by itself.  Its verdicts are averaged per path
+A classifier judges each text by itself, by its words and by a few measures of
+its form.  Its verdicts are averaged per path
 and per host, where sites with few documents are shrunk towards the level
 above them, and the site's average shifts the odds of each of its documents.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ FEATURES = {
 }
 
 LEVELS = ("host", "path")
+WORD_FEATURES = 1 << 15  # hash values of words
+SHARE_WEIGHT = 20.0  # shares are small numbers; so they count beside words, which are 0 or 1
 MOST_LABELLED = 20_000  # labelled documents to fit the classifier on
 LEAST, MOST = 1e-4, 1 - 1e-4
 
@@ -36,32 +41,37 @@ def odds(p: Column) -> Column:
 
 
 def text_features(documents: DataFrame) -> DataFrame:
-    """``doc_id, host, path`` and the classifier's features; 0 where a text has nothing to measure."""
+    """``doc_id, host, path`` and ``features``: the shares above, 0 where a text has nothing to measure, and its hashed words."""
     measured = measure_texts(documents)
-    ratios = {name: F.coalesce(F.try_divide(part, whole), F.lit(0.0)) for name, (part, whole) in
-              ((n, (F.col(a), F.col(b))) for n, (a, b) in FEATURES.items())}
+    shares = {name: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0)) * SHARE_WEIGHT for name, (part, whole) in FEATURES.items()}
     short = F.when(F.col("n_words") < 20, 1.0).otherwise(0.0)
-    return measured.select("doc_id", *LEVELS, *(c.alias(n) for n, c in ratios.items()), short.alias("short"))
+    words = F.array_distinct(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}]+"))
+    rows = measured.select("doc_id", *LEVELS, *(c.alias(n) for n, c in shares.items()), short.alias("short"), words.alias("words"))
+    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=WORD_FEATURES, binary=True).transform(rows)
+    vectors = VectorAssembler(inputCols=[*FEATURES, "short", "hashed"], outputCol="features").transform(hashed)
+    return vectors.select("doc_id", *LEVELS, "features")
 
 
-def classify(features: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Column:
-    """Fit ``label`` (1 good, 0 bad) on at most ``most`` labelled rows; returns the probability of good.
+def classify(documents: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
+    """``doc_id, host, path, p_text``: the probability that a text is good, by itself.
 
-    With labels of one kind only, or none, that probability is their share.
+    The classifier is fitted on ``label`` (1 good, 0 bad) of at most ``most``
+    labelled rows.  With labels of one kind only, or none, the probability is their
+    share.
     """
-    names = [*FEATURES, "short"]
-    known = labels.dropna().orderBy(F.xxhash64("_labelled")).limit(most)
-    sample = features.join(known, F.col("doc_id") == F.col("_labelled")).select(*names, "label").persist()
-    size, good = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if good in (0, size):
-        return F.lit((good + 1) / (size + 2))
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(sample)
-    model = LogisticRegression(regParam=1e-4, maxIter=50).fit(vectors)
-    sample.unpersist()
-    line = F.lit(float(model.intercept))
-    for name, weight in zip(names, model.coefficients):
-        line = line + F.col(name) * float(weight)
-    return 1 / (1 + F.exp(-line))
+    known = F.broadcast(labels.dropna().orderBy(F.xxhash64("_labelled"), "label").limit(most))
+    texts = documents.join(known, F.col("doc_id") == F.col("_labelled")).select(
+        F.struct("doc_id", "label").alias("doc_id"), "text", *LEVELS)
+    sample = text_features(texts).select("features", "doc_id.label").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        size, good = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
+        if good in (0, size):
+            return documents.select("doc_id", *LEVELS, F.lit((good + 1) / (size + 2)).alias("p_text"))
+        model = LogisticRegression(regParam=0.01, maxIter=50, standardization=False).fit(sample)
+    finally:
+        sample.unpersist()
+    return model.transform(text_features(documents)).select(
+        "doc_id", *LEVELS, vector_to_array("probability")[1].alias("p_text"))
 
 
 def site_averages(judged: DataFrame) -> tuple[DataFrame, float]:
@@ -103,11 +113,10 @@ def judge_documents(documents: DataFrame, labels: DataFrame, least: float = 0.5)
     hosts and paths are sites of their own.
     """
     spark = documents.sparkSession
-    stored = run_folder(spark, "text-features")
-    text_features(documents.select("doc_id", "text", *LEVELS)).write.parquet(stored)
-    features = spark.read.parquet(stored)
-    p_text = classify(features, labels.select(F.col("doc_id").alias("_labelled"), F.col("label").cast("double").alias("label")))
-    judged = features.select("doc_id", *LEVELS, p_text.alias("p_text"))
+    stored = run_folder(spark, "text-quality")
+    classify(documents.select("doc_id", "text", *LEVELS), labels.select(
+        F.col("doc_id").alias("_labelled"), F.col("label").cast("double").alias("label"))).write.parquet(stored)
+    judged = spark.read.parquet(stored)
     sites, mean = site_averages(judged)
     p_site = (F.col("s") - F.col("p_text") + F.col("k") * F.col("p_host")) / (F.col("n") - 1 + F.col("k"))
     same = F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path"))
