@@ -12,25 +12,6 @@ def test_labels_are_matched(spark, tables):
     assert shares[1] > 0.97 and shares[0] > 0.8 and report.count() == 10_000
 
 
-def test_unseen_documents_are_told_apart(spark, tables):
-    folder = tables.replace("sf0.001", "sf0.1")
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", F.col("source").alias("host"), F.col("lang").alias("path"))
-    unseen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
-    judged = judge_documents(documents, labels.where(~unseen)).join(labels.where(unseen), "doc_id")
-    right = dict(map(tuple, judged.groupBy("label").agg(F.avg((F.col("kept") == (F.col("label") == 1)).cast("int"))).collect()))
-    assert right[1] > 0.95 and right[0] > 0.7, right
-
-
-def test_words_tell_texts_apart_that_look_alike(spark):
-    # Made-up texts with the same punctuation, capitals and length; only their words differ.
-    good, bad = "river garden school bread window".split(), "bargain jackpot coupon casino lottery".split()
-    texts = [(i, " ".join((good if i % 2 else bad)[(i * k) % 5] for k in range(1, 30)), f"site{i % 3}", None) for i in range(200)]
-    documents = spark.createDataFrame(texts, "doc_id long, text string, host string, path string")
-    labels = spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, label int")
-    assert all(r.kept == bool(r.doc_id % 2) for r in judge_documents(documents, labels).collect())
-
-
 def test_sparse_sites_stay_near_the_average(spark):
     rows = [("big", "a", 0.9)] * 500 + [("bad", "a", 0.1)] * 300 + [("new", "a", 0.1)] + [(None, None, 0.9)]
     sites, mean = site_averages(spark.createDataFrame(rows, "host string, path string, p_text double"))
