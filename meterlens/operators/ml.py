@@ -12,6 +12,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -255,6 +256,29 @@ def weighted_f1(predictions: DataFrame, label: str = "label", prediction: str =
                                     F.lit(0.0)).alias("f1"))
 
 
+def held_out_scores(rows: DataFrame, key: str, estimator, folds: int = 3) -> DataFrame:
+    """``(key, score)``: the mean probability of label 1 over a key's rows, by a model that saw none of them.
+
+    ``rows`` need ``label`` (0 or 1) and ``features``.  Keys are dealt into
+    ``folds`` by a hash, and the rows of each fold are scored by a model fitted
+    on the other folds.  Where those lack a label, the score is NULL.
+    """
+    dealt = persist_laid_out(rows.withColumn("_fold", F.pmod(F.xxhash64(F.col(key)), F.lit(folds)).cast("int")))
+    labels = {(r["_fold"], r["label"]) for r in dealt.select("_fold", "label").distinct().collect()}
+
+    def score(fold: int) -> DataFrame:
+        own = dealt.filter(F.col("_fold") == fold)
+        if len({label for other, label in labels if other != fold}) < 2:
+            return own.select(key, F.lit(None).cast("double").alias("score")).distinct()
+        model = estimator.fit(dealt.filter(F.col("_fold") != fold))
+        # Rounded, as the last digits of a mean depend on the order of its rows.
+        return model.transform(own).groupBy(key).agg(
+            F.round(F.avg(vector_to_array("probability")[1]), 12).alias("score"))
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        return reduce(DataFrame.union, pool.map(score, range(folds)))
+
+
 def model_key(train: DataFrame, estimator) -> str:
     """Names the model that ``estimator`` fits on these rows: the same rows, columns and settings give the same name.
 

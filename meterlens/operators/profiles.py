@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterlens.functions.calendar import season
 from meterlens.functions.measures import row_total
-from meterlens.schemas import HOURS, PROFILE_DROPPED, PROFILE_KEYS
+from meterlens.schemas import HOURS, PROFILE_DROPPED, PROFILE_KEYS, REACTIVA
 from meterlens.session import run_folder
 
 # Bands of the day by hour column: morning H7-H14, afternoon H15-H22, night H23-H24 and H1-H6.
@@ -182,3 +182,18 @@ def peak_hour_by_type_and_season(profiles: DataFrame) -> DataFrame:
             .filter(F.col("peak_load").isNotNull())
             .select("CNAE", "SEASON", F.concat(F.lit("H"), F.col("_h").cast("string")).alias("peak_hour"),
                     "peak_load"))
+
+
+def power_factors(raw: DataFrame) -> DataFrame:
+    """Active and reactive energy per consumer and month, and the power factor they give.
+
+    The factor is 1 for a purely active load and falls as the reactive part
+    grows; it is NULL without any energy.  Repeated rows count once, and rows
+    with a missing, negative or infinite hour are left out; 25th hours don't count.
+    """
+    hours = [*HOURS, *REACTIVA[:24]]
+    sound = F.expr("IDENTIFICADOR IS NOT NULL AND " + " AND ".join(f"{c} >= 0 AND {c} < double('infinity')" for c in hours))
+    total = lambda cols: F.sum(F.expr(" + ".join(cols)))
+    sums = raw.filter(sound).distinct().groupBy("IDENTIFICADOR", "ANOMES").agg(
+        total(HOURS).alias("active_energy"), total(REACTIVA[:24]).alias("reactive_energy"))
+    return sums.withColumn("power_factor", F.try_divide("active_energy", F.hypot("active_energy", "reactive_energy")))

@@ -36,6 +36,31 @@ def daily_statistics(readings: DataFrame) -> DataFrame:
         F.col(c) if c == "energy_count" else F.col(c).cast("float").alias(c) for c in stats.columns[2:]])
 
 
+def fill_gaps(readings: DataFrame, longest: int = 4) -> DataFrame:
+    """The energy of each meter and clock half hour, with gaps of up to ``longest`` half hours estimated.
+
+    Missing half hours lie on the straight line between the energies before and
+    after the gap.  Longer gaps stay open.  Readings are summed per half hour
+    first, so a meter has at most one row per half hour of its time in the window.
+    """
+    step = F.expr("INTERVAL '30' MINUTE")
+    slots = readings.groupBy("lclid", F.window("reading_time", "30 minutes").alias("_slot")).agg(
+        F.sum(F.col("energy_kwh").cast("double")).alias("energy_kwh")).select(
+        "lclid", F.col("_slot.start").alias("slot_start"), "energy_kwh")
+    by_time = Window.partitionBy("lclid").orderBy("slot_start")
+    rows = slots.withColumns({"_time": F.lag("slot_start").over(by_time), "_energy": F.lag("energy_kwh").over(by_time)})
+    short = (F.col("slot_start") > F.col("_time") + step) & (F.col("slot_start") <= F.col("_time") + step * (longest + 1))
+    # Every half hour after the one before the gap, up to this row's own.
+    times = F.when(short, F.sequence(F.col("_time") + step, F.col("slot_start"), step)).otherwise(F.array("slot_start"))
+    share = lambda i: (i + 1) / F.size(times)
+    filled = F.transform(times, lambda time, i: F.struct(
+        time.alias("slot_start"),
+        F.when(time == F.col("slot_start"), F.col("energy_kwh")).otherwise(
+            F.col("_energy") + (F.col("energy_kwh") - F.col("_energy")) * share(i)).alias("energy_kwh"),
+        (time != F.col("slot_start")).alias("estimated")))
+    return rows.select("lclid", F.inline(filled))
+
+
 def load_shift(readings: DataFrame, households: DataFrame) -> DataFrame:
     """Each half hour's share of the energy of standard and of time-of-use households, 48 rows.
 

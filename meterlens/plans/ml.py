@@ -273,3 +273,24 @@ def feature_importances(spark: SparkSession, folder: str, model_path: str | None
         model = estimator.fit(train)
         ml.keep_model(spark, key, model)
     return ml.feature_importances(spark, model, HOURS)
+
+
+def find_mistyped_consumers(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumers whose load looks like the other consumer type than the one they are registered as."""
+    return mistyped_consumers(cleaned_profiles(spark, folder))
+
+
+def mistyped_consumers(profiles: DataFrame) -> DataFrame:
+    """One row per consumer and registered type, with ``t2_score``: how much the hourly loads look like type T2.
+
+    Rows without a consumer, of another type or with a missing or infinite hour are left out.
+    """
+    sound = F.expr("IDENTIFICADOR IS NOT NULL AND CNAE IN ('T1', 'T2') AND "
+                   + " AND ".join(f"abs({c}) < double('infinity')" for c in HOURS))
+    rows = profiles.filter(sound).select("IDENTIFICADOR", "CNAE", *HOURS)
+    labelled = ml.assemble_features(rows.withColumn("label", (F.col("CNAE") == "T2").cast("double")), HOURS)
+    scores = ml.held_out_scores(labelled, "IDENTIFICADOR", ml.random_forest(SEED)).withColumnRenamed("score", "t2_score")
+    registered = rows.groupBy("IDENTIFICADOR", "CNAE").agg(F.count(F.lit(1)).alias("profiles"))
+    other = F.when(F.col("CNAE") == "T1", F.col("t2_score") > 0.5).otherwise(F.col("t2_score") < 0.5)
+    return registered.join(scores, "IDENTIFICADOR").select(
+        "IDENTIFICADOR", "CNAE", "profiles", "t2_score", F.coalesce(other, F.lit(False)).alias("mistyped"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlens.functions.text import coerce_and_fill, coerce_numeric, parse_prices, rows_to_json
+from meterlens.operators import similarity
 from meterlens.session import run_folder
 from meterlens.sources.files import read_table
 from meterlens.streaming.messages import key_by_column
@@ -171,3 +172,8 @@ SELECT array_to_string(names[:level], '|') AS category_path, level::INT AS level
        count(*) AS listings, median(price) AS median_price, avg(discount) AS avg_discount, avg(rating) AS avg_rating
 FROM l GROUP BY 1, 2
 """
+
+
+def similar_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product the five others with the most similar titles, as a shop shows them beside a listing."""
+    return similarity.similar_products(_products(spark, folder))

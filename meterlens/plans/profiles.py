@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlens.operators import profiles as op
 from meterlens.operators import quality
-from meterlens.schemas import HOURLY_PROFILES, HOURS, PROFILE_DROPPED, PROFILE_KEYS
+from meterlens.schemas import HOURLY_PROFILES, HOURS, PROFILE_DROPPED, PROFILE_KEYS, REACTIVA
 from meterlens.sources.catalog import sql_over_view
 from meterlens.sources.files import read_table
 
@@ -285,3 +285,19 @@ SELECT a.MERCADO, a.ANOMES, count(*) AS consumers, sum(a.energy) AS energy, sum(
 FROM m a JOIN m b ON a.MERCADO = b.MERCADO AND a.IDENTIFICADOR = b.IDENTIFICADOR AND a.ANOMES::INT = b.ANOMES::INT + 100
 GROUP BY 1, 2
 """
+
+
+def power_factor_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each consumer's monthly power factor, to find those who strain the grid."""
+    return op.power_factors(raw_profiles(spark, folder))
+
+
+POWER_FACTOR_REPORT_SQL = f"""
+WITH sound AS (
+  SELECT DISTINCT * FROM hourly_profiles
+  WHERE IDENTIFICADOR IS NOT NULL AND {" AND ".join(f"{c} >= 0 AND isfinite({c})" for c in [*HOURS, *REACTIVA[:24]])}),
+sums AS (
+  SELECT IDENTIFICADOR, ANOMES, sum({" + ".join(HOURS)}) AS active_energy, sum({" + ".join(REACTIVA[:24])}) AS reactive_energy
+  FROM sound GROUP BY ALL)
+SELECT *, active_energy / nullif(sqrt(active_energy ** 2 + reactive_energy ** 2), 0) AS power_factor FROM sums
+"""

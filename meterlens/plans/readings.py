@@ -31,6 +31,25 @@ FROM ({_SOUND_SQL}) GROUP BY ALL
 """
 
 
+def fill_missing_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """A regular half-hourly series per meter, short gaps estimated, as billing and forecasts need it."""
+    return op.fill_gaps(op.sound_readings(read_table(spark, folder, "half_hourly_readings")))
+
+
+FILL_MISSING_READINGS_SQL = f"""
+WITH slots AS (
+  SELECT lclid, time_bucket(INTERVAL 30 MINUTE, reading_time) AS slot_start, sum(energy_kwh::DOUBLE) AS energy_kwh
+  FROM ({_SOUND_SQL}) GROUP BY ALL),
+gaps AS (
+  SELECT *, lead(energy_kwh) OVER w AS next_energy, date_diff('minute', slot_start, lead(slot_start) OVER w) // 30 AS steps
+  FROM slots WINDOW w AS (PARTITION BY lclid ORDER BY slot_start))
+SELECT lclid, slot_start, energy_kwh, false AS estimated FROM gaps
+UNION ALL
+SELECT lclid, slot_start + i * INTERVAL 30 MINUTE, energy_kwh + (next_energy - energy_kwh) * i / steps, true
+FROM gaps, range(1, 5) t(i) WHERE steps BETWEEN 2 AND 5 AND i < steps
+"""
+
+
 def tariff_load_shift(spark: SparkSession, folder: str) -> DataFrame:
     """When time-of-use and standard households use their energy, by half hour of the day."""
     return op.load_shift(op.sound_readings(read_table(spark, folder, "half_hourly_readings")),

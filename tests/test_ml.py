@@ -144,3 +144,28 @@ def test_model_keys_follow_rows_and_settings(spark):
     assert key(rows) == key(rows[::-1])
     assert len({key(rows), key(rows[:3]), key(rows[:2] + rows[3:]), key(rows, max_iter=2), key([])}) == 5
     assert ops.kept_model(spark, key([(9, "never fitted")]), None) is None
+
+
+def test_consumers_are_scored_without_their_own_rows(spark):
+    """Made-up consumers: T1 peaks in the evening, T2 at noon; consumer 0 is registered as the wrong type."""
+    from pyspark.sql import functions as F
+
+    from meterlens.plans.ml import mistyped_consumers
+    from meterlens.schemas import HOURS
+    rows = []
+    for i in range(60):
+        business = i % 3 == 0
+        peak = 12 if business else 20
+        for month in range(2):
+            loads = [10.0 + i % 7 + month + (50.0 if abs(h - peak) < 3 else 0.0) for h in range(24)]
+            rows.append((str(i), "T1" if i == 0 or not business else "T2", *loads))
+    rows += [(None, "T1", *[1.0] * 24), ("x", "T3", *[1.0] * 24), ("y", "T1", float("nan"), *[1.0] * 23)]
+    profiles = spark.createDataFrame(rows, ["IDENTIFICADOR", "CNAE", *HOURS])
+    found = {r["IDENTIFICADOR"]: r for r in mistyped_consumers(profiles).collect()}
+    assert set(found) == {str(i) for i in range(60)} and all(r["profiles"] == 2 for r in found.values())
+    assert [i for i, r in found.items() if r["mistyped"]] == ["0"]
+    registered_right = profiles.withColumn("CNAE", F.when(F.col("IDENTIFICADOR") == "0", "T2").otherwise(F.col("CNAE")))
+    again = {r["IDENTIFICADOR"]: r for r in mistyped_consumers(registered_right).collect()}
+    assert again["0"]["t2_score"] == found["0"]["t2_score"] and not again["0"]["mistyped"]
+    one_type = mistyped_consumers(profiles.filter("CNAE = 'T1'")).collect()
+    assert one_type and all(r["t2_score"] is None and not r["mistyped"] for r in one_type)

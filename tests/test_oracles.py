@@ -66,6 +66,10 @@ PAIRS = [
     (profiles.year_on_year_energy, profiles.YEAR_ON_YEAR_ENERGY_SQL),
     (products.category_price_report, products.CATEGORY_PRICE_REPORT_SQL),
     (topics.sync_product_catalog, topics.SYNC_PRODUCT_CATALOG_SQL),
+    (readings.fill_missing_readings, readings.FILL_MISSING_READINGS_SQL),
+    (profiles.power_factor_report, profiles.POWER_FACTOR_REPORT_SQL),
+    (topics.track_product_prices, topics.TRACK_PRODUCT_PRICES_SQL),
+    (topics.find_undelivered_records, topics.FIND_UNDELIVERED_RECORDS_SQL),
 ]
 
 
@@ -80,7 +84,8 @@ ODD = ["tariff_comparison", "avg_consumption_by_acorn", "neighbour_days", "low_c
        "worst_air_quality", "read_topic", "topic_landing", "index_categories", "parse_prices_job",
        "meter_day_coverage", "sensor_gap_report", "profile_month_coverage", "product_price_outliers",
        "build_daily_energy", "tariff_load_shift", "unusual_meter_days", "year_on_year_energy", "category_price_report",
-       "sync_product_catalog"]
+       "sync_product_catalog", "fill_missing_readings", "power_factor_report", "track_product_prices",
+       "find_undelivered_records"]
 
 
 @pytest.mark.parametrize("job,sql", [p for p in PAIRS if p[0].__name__ in ODD],

@@ -23,8 +23,8 @@ def _jobs(*modules, skip=()):
     return found
 
 
-# Every batch job of these modules (publishing writes, so it is left out).
-BATCH_JOBS = _jobs(meters, profiles, sensors, products, skip=("publish_twice",))
+# Every batch job of these modules (publishing writes and titles are compared in Python, so these are left out).
+BATCH_JOBS = _jobs(meters, profiles, sensors, products, skip=("publish_twice", "similar_products"))
 
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])
