@@ -1,8 +1,9 @@
 """Find passages of benchmark texts in training documents.
 
 Benchmark texts are cut into windows of 13 consecutive words; a shorter text
-is one window.  Each batch of documents gets an FM-index of its own, in which
-all windows are searched at once; overlapping occurrences merge into spans.
+is one window.  Each shard of documents, a task's whole share or so much of it as
+memory allows, gets an FM-index of its own, in which all windows are searched
+at once; overlapping occurrences merge into spans, which can be cut out.
 Only stretches of benchmark words that are as long as the shortest window can
 hold one, so only those are indexed.
 """
@@ -30,6 +31,9 @@ WORD_TEXT = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 # Each task holds all windows, so the benchmark's size is checked.
 MOST_BENCHMARK_CHARS = 100_000_000
 
+# Texts indexed together take at most so many bytes, or are one Arrow batch.
+SHARD_BYTES = 1 << 25
+
 FOUND = "doc_id {}, n_words bigint, n_hit bigint, items array<string>, spans array<struct<start:bigint, end:bigint>>"
 
 
@@ -116,6 +120,35 @@ def search(texts: list[str | None], windows: Windows) -> Hits:
     return out
 
 
+def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Join consecutive batches up to ``SHARD_BYTES``."""
+    joined, size = [], 0
+    for batch in batches:
+        if joined and size + batch.nbytes > SHARD_BYTES:
+            yield pa.Table.from_batches(joined)
+            joined, size = [], 0
+        joined.append(batch)
+        size += batch.nbytes
+    if joined:
+        yield pa.Table.from_batches(joined)
+
+
+def text_spans(text: str | None, ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges of word numbers as code points of the text."""
+    if not ranges:
+        return []
+    words = [m.span() for m in WORD_TEXT.finditer(text)]
+    return [(words[a][0], words[b - 1][1]) for a, b in ranges]
+
+
+def cut(text: str | None, spans: list[tuple[int, int]]) -> str | None:
+    """The text without its spans, which are in order and apart."""
+    if not spans:
+        return text
+    ends = [0, *(end for _, end in spans)]
+    return "".join(text[a:b] for a, b in zip(ends, [*(start for start, _ in spans), len(text)]))
+
+
 def read_windows(benchmark: DataFrame) -> Windows:
     """The windows of ``benchmark`` (``item_id, text``), after a check of its size."""
     size = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -136,35 +169,37 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(read_windows(benchmark))
 
-    def spans(text: str, ranges: list[tuple[int, int]]) -> list[dict[str, int]]:
-        if not ranges:
-            return []
-        words = [m.span() for m in WORD_TEXT.finditer(text)]
-        return [{"start": words[a][0], "end": words[b - 1][1]} for a, b in ranges]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
+        for shard in shards(batches):
+            texts = shard["text"].to_pylist()
             hits = search(texts, shared.value)
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(hits.n_words), pa.array(hits.n_hit),
-                pa.array(hits.items, pa.list_(pa.string())),
-                pa.array(list(map(spans, texts, hits.ranges)),
-                         pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-            ], names=["doc_id", "n_words", "n_hit", "items", "spans"])
+            spans = [[{"start": start, "end": end} for start, end in text_spans(*found)] for found in zip(texts, hits.ranges)]
+            yield from pa.table({
+                "doc_id": shard["doc_id"], "n_words": hits.n_words, "n_hit": hits.n_hit,
+                "items": pa.array(hits.items, pa.list_(pa.string())),
+                "spans": pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))}).to_batches()
 
     rows = documents.select("doc_id", "text")
     return rows.mapInArrow(run, FOUND.format(rows.schema["doc_id"].dataType.simpleString()))
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those of which a twentieth or more is benchmark text; columns unchanged."""
+    """``documents`` without those of which a twentieth or more is benchmark text.
+
+    Passages found in the others are cut out of their ``text``; all other
+    columns and texts are unchanged.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(read_windows(benchmark))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits = search(batch.column("text").to_pylist(), shared.value)
-            yield batch.filter(pa.array(~hits.contaminated()))
+        for shard in shards(batches):
+            texts = shard["text"].to_pylist()
+            hits = search(texts, shared.value)
+            if hits.n_hit.any():
+                place = shard.schema.get_field_index("text")
+                clean = [cut(text, text_spans(text, ranges)) for text, ranges in zip(texts, hits.ranges)]
+                shard = shard.set_column(place, shard.schema.field(place), pa.array(clean, shard.schema.field(place).type))
+            yield from shard.filter(pa.array(~hits.contaminated())).to_batches()
 
     return documents.mapInArrow(run, documents.schema)
 

@@ -1,8 +1,10 @@
 import random
 
+import pyarrow as pa
 import pytest
 
-from meterlens.llm.decontamination import WINDOW, Windows, drop_contaminated, find_passages, search, words_of
+from meterlens.llm import decontamination
+from meterlens.llm.decontamination import WINDOW, Windows, cut, drop_contaminated, find_passages, search, words_of
 
 
 def by_brute_force(text, benchmark):
@@ -51,6 +53,9 @@ def test_spans_and_filter(spark):
     kept = drop_contaminated(documents, benchmark)
     assert kept.columns == documents.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 4, 5]
+    # What little benchmark text a kept document has is cut out; other texts stay as they are.
+    texts = {r.doc_id: r.text for r in kept.collect()}
+    assert texts == {2: None, 3: "", 4: "clean text", 5: " other" * 400}
     assert find_passages(documents.limit(0), benchmark).count() == 0
     assert all(r.n_hit == 0 for r in find_passages(documents, benchmark.limit(0)).collect())
 
@@ -59,3 +64,20 @@ def test_benchmark_text_without_id_hits_words_only():
     hits = search(["before one two three after"], Windows.of([(None, "one two three"), ("b", "two three")]))
     assert hits.n_hit.tolist() == [3] and hits.items == [["b"]]
     assert search(["one two three"], Windows.of([(None, "one two three")])).items == [[]]
+
+
+@pytest.mark.parametrize("most", [1, 3000, 1 << 25])
+def test_one_index_per_shard_finds_the_same(monkeypatch, most):
+    draw = random.Random(most)
+    monkeypatch.setattr(decontamination, "SHARD_BYTES", most)
+    batches = [pa.record_batch({"text": [str(draw.random()) * draw.randrange(9) for _ in range(20)]}) for _ in range(30)]
+    joined = list(decontamination.shards(iter(batches)))
+    assert pa.concat_tables(joined).equals(pa.Table.from_batches(batches))
+    assert all(t.nbytes <= most or t.num_rows == 20 for t in joined)
+    assert len(joined) == {1: 30, 1 << 25: 1}.get(most, len(joined))
+    assert not list(decontamination.shards(iter([])))
+
+
+def test_cut_spans():
+    assert cut("a bc d ef", [(2, 4), (7, 9)]) == "a  d "
+    assert cut("abc", [(0, 3)]) == "" and cut("abc", []) == "abc" and cut(None, []) is None
