@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlens.llm import decontamination, mixing, near_duplicates, quality_rules, token_files
 from meterlens.session import run_folder
@@ -19,8 +20,9 @@ def drop_duplicates(spark: SparkSession, documents: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Documents that are not in good part text of ``benchmark``."""
-    return decontamination.drop_contaminated(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Documents that are not in good part text of ``benchmark``, without the passages of it that they have."""
+    clean = decontamination.drop_contaminated(documents, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
