@@ -77,6 +77,29 @@ def test_one_stream_lands_all_topics_once(spark):
     assert landed("a") == expected(45, "a", 2)
 
 
+def _land_log(spark, work, checkpoint="checkpoint"):
+    schema = "topic string, partition int, offset long, value string"
+    query = land_topics(spark.readStream.schema(schema).parquet(f"{work}/log"), f"{work}/sink", f"{work}/{checkpoint}", ["a", "b"])
+    query.awaitTermination()
+    assert query.exception() is None
+    return {t: sorted((r["partition"], str(r["value"])) for r in landed_values(spark, f"{work}/sink", t).collect()) for t in "ab"}
+
+
+def _add_to_log(spark, work, start, n):
+    rows = [(t, i % 2, i, None if i % 9 == 0 else f"{t} {i} é") for t in "ab" for i in range(start, start + n)]
+    spark.createDataFrame(rows, "topic string, partition int, offset long, value string").write.mode("append").parquet(f"{work}/log")
+    return {t: [(p, str(v)) for topic, p, _, v in rows if topic == t] for t in "ab"}
+
+
+def test_a_mounted_folder_gets_one_file_for_ten_messages_and_nothing_else(spark):
+    work = run_folder(spark, "test-landed-files")
+    expected = _add_to_log(spark, work, 0, 100)
+    assert _land_log(spark, work) == {t: sorted(rows) for t, rows in expected.items()}
+    files = [f for _, _, names in os.walk(f"{work}/sink".removeprefix("file:")) for f in names]
+    # 12 messages without value and 88 others a topic; each of four folders may end with a shorter file.
+    assert all(f.endswith(".txt") and not f.startswith(".") for f in files) and len(files) <= 2 * (10 + 4)
+
+
 def test_lost_messages_stop_a_publish(spark, monkeypatch):
     work = run_folder(spark, "test-lost")
     topics = FileTopics(f"{work}/broker")
