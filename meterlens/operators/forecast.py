@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlens.operators.tables import deal_out
 from meterlens.session import shared_root
 
 AHEAD = 7
@@ -20,8 +21,8 @@ FEATURES = ["last", "week", "month", "same_weekday", "weekend", "ahead"]
 
 def daily_means(daily: DataFrame) -> DataFrame:
     """``lclid, day, actual``: the mean energy of a household's rows of one day, repeated rows once."""
-    rows = daily.filter("lclid IS NOT NULL AND day IS NOT NULL AND abs(energy_sum) < double('infinity')").distinct()
-    return rows.groupBy("lclid", "day").agg(F.avg(F.col("energy_sum").cast("double")).alias("actual"))
+    rows = daily.filter("lclid IS NOT NULL AND day IS NOT NULL AND abs(energy_sum) < double('infinity')")
+    return deal_out(rows, "lclid", "day").distinct().groupBy("lclid", "day").agg(F.avg(F.col("energy_sum").cast("double")).alias("actual"))
 
 
 def describe_days(days: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def describe_days(days: DataFrame) -> DataFrame:
     A household has at most one row per calendar day here, so its windows stay small.
     """
     back = F.row_number().over(Window.partitionBy("lclid").orderBy(F.desc("day"))) - 1
-    numbered = days.withColumns({"_back": back, "n_days": F.count(F.lit(1)).over(Window.partitionBy("lclid"))}).withColumn(
+    numbered = deal_out(days, "lclid").withColumns({"_back": back, "n_days": F.count(F.lit(1)).over(Window.partitionBy("lclid"))}).withColumn(
         "block", F.floor(F.col("_back") / AHEAD).cast("int"))
     blocks = Window.partitionBy("lclid").orderBy("block")
     earlier = lambda n: blocks.rangeBetween(1, n)

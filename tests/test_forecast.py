@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from meterlens.operators.forecast import forecast, mean_absolute_errors
+from meterlens.operators.forecast import daily_means, describe_days, forecast, mean_absolute_errors
 from meterlens.sources.files import read_table
 from tests.oracle import data_dir
 
@@ -37,3 +37,9 @@ def test_too_few_days_to_learn_from(spark, daily):
         F.date_add(F.lit("2012-01-01").cast("date"), F.col("id").cast("int")).alias("day"), F.lit(2.0).alias("energy_sum"))
     found = forecast(rows).collect()
     assert [(r["lclid"], r["prediction"], r["naive"]) for r in found] == [("A", 2.0, 2.0)] * 7
+
+
+def test_days_are_described_in_many_parts(spark, daily):
+    """However small they are when shuffled, adaptive execution must not merge them."""
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert daily_means(daily).rdd.getNumPartitions() == describe_days(daily_means(daily)).rdd.getNumPartitions() == parts
