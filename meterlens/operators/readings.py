@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterlens.operators.tables import deal_out
+
 TARIFFS = {"Std": "std_share", "ToU": "tou_share"}
 INFINITE = float("inf")
 
@@ -18,7 +20,8 @@ def faulty() -> Column:
 
 def sound_readings(readings: DataFrame) -> DataFrame:
     """Readings that are not faulty, repeats removed."""
-    return readings.select("lclid", "reading_time", "energy_kwh").filter(~faulty()).distinct()
+    sound = readings.select("lclid", "reading_time", "energy_kwh").filter(~faulty())
+    return deal_out(sound, "lclid", "reading_time").distinct()
 
 
 def daily_statistics(readings: DataFrame) -> DataFrame:
@@ -44,9 +47,10 @@ def fill_gaps(readings: DataFrame, longest: int = 4) -> DataFrame:
     first, so a meter has at most one row per half hour of its time in the window.
     """
     step = F.expr("INTERVAL '30' MINUTE")
-    slots = readings.groupBy("lclid", F.window("reading_time", "30 minutes").alias("_slot")).agg(
-        F.sum(F.col("energy_kwh").cast("double")).alias("energy_kwh")).select(
+    timed = readings.select("lclid", F.window("reading_time", "30 minutes").alias("_slot"), "energy_kwh").select(
         "lclid", F.col("_slot.start").alias("slot_start"), "energy_kwh")
+    slots = deal_out(deal_out(timed, "lclid", "slot_start").groupBy("lclid", "slot_start").agg(
+        F.sum(F.col("energy_kwh").cast("double")).alias("energy_kwh")), "lclid")
     by_time = Window.partitionBy("lclid").orderBy("slot_start")
     rows = slots.withColumns({"_time": F.lag("slot_start").over(by_time), "_energy": F.lag("energy_kwh").over(by_time)})
     short = (F.col("slot_start") > F.col("_time") + step) & (F.col("slot_start") <= F.col("_time") + step * (longest + 1))
