@@ -100,6 +100,21 @@ def test_a_mounted_folder_gets_one_file_for_ten_messages_and_nothing_else(spark)
     assert all(f.endswith(".txt") and not f.startswith(".") for f in files) and len(files) <= 2 * (10 + 4)
 
 
+def test_restarts_add_files_for_new_messages_only(spark, monkeypatch):
+    for store in ("mounted", "other"):
+        if store == "other":
+            monkeypatch.setattr("meterlens.streaming.landing.local_path", lambda spark, path: None)
+        work, expected, files = run_folder(spark, "test-restarts"), {"a": [], "b": []}, []
+        for start in (0, 50, None):
+            for topic, rows in (_add_to_log(spark, work, start, 50) if start is not None else {}).items():
+                expected[topic] += rows
+            assert _land_log(spark, work) == {t: sorted(rows) for t, rows in expected.items()}
+            files.append({f"{at}/{f}" for at, _, names in os.walk(f"{work}/sink".removeprefix("file:")) for f in names})
+        assert files[0] < files[1]
+        if store == "mounted":
+            assert files[1] == files[2] and len(files[2]) <= 2 * 2 * (5 + 4)
+
+
 def test_lost_messages_stop_a_publish(spark, monkeypatch):
     work = run_folder(spark, "test-lost")
     topics = FileTopics(f"{work}/broker")
