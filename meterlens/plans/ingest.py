@@ -23,7 +23,7 @@ from meterlens.plans.products import PRODUCT_COLUMNS, PRODUCT_PARTITIONS, clean_
 from meterlens.schemas import DAILY_ENERGY, HOUSEHOLDS, HOURLY_PROFILES, PRODUCTS_RAW, SENSOR_VALUE_COLUMNS
 from meterlens.sources.catalog import create_database, delimited_table, json_table, load_into_table
 from meterlens.sources.files import csv_scan_inferred, csv_scan_typed, parquet_sink
-from meterlens.streaming.landing import land_topic, topic_folder
+from meterlens.streaming.landing import land_topic, land_topics, landed_values, topic_folder
 from meterlens.streaming.messages import key_by_column, key_by_sequence
 from meterlens.streaming.topics import FileTopics, KafkaTopics, publish_topic, read_topic
 
@@ -110,9 +110,10 @@ def product_ingest(spark: SparkSession, csv_path: str, work: str,
     transport = transport or FileTopics(f"{work}/broker", {"products": PRODUCT_PARTITIONS})
     messages = key_by_column(clean_products(read_products_csv(spark, csv_path)), "product_id")
     publish_topic(messages, "products", transport)
-    _wait(land_topic(read_topic(spark, "products", transport), f"{work}/sink", f"{work}/checkpoints/products",
-                     "products", max_records))
-    landed = spark.read.schema(PRODUCT_ROW).json(topic_folder(f"{work}/sink", "products"))
+    _wait(land_topics(read_topic(spark, "products", transport), f"{work}/sink", f"{work}/checkpoints/products",
+                      ["products"], max_records))
+    rows = landed_values(spark, f"{work}/sink", "products").select(F.from_json("value", PRODUCT_ROW).alias("row"))
+    landed = rows.select("row.*")
     return landed.select(F.coalesce(F.col("product_id"), F.lit("")).alias("key"), *PRODUCT_COLUMNS)
 
 

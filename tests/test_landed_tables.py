@@ -2,8 +2,11 @@
 
 import os
 
+from meterlens.plans.ingest import product_ingest
 from meterlens.plans.topics import recreate_sensor_table
+from meterlens.schemas import PRODUCTS_RAW
 from meterlens.session import run_folder
+from meterlens.sources.files import write_csv
 
 
 def files_below(path):
@@ -18,3 +21,14 @@ def test_sensor_table_lies_over_landed_lines_alone(spark):
     assert sorted(r.air_salon for r in table.collect()) == [i + 0.5 for i in range(1, 40)]
     landed = files_below(table.inputFiles()[0].split("/partition=")[0])
     assert len(landed) == 4 and all(f.endswith(".txt") and len(open(f).readlines()) == 10 for f in landed)
+
+
+def test_products_land_ten_to_a_file(spark):
+    """Made-up products, one with a quoted line break."""
+    work = run_folder(spark, "products")
+    rows = [tuple(f"{i}\n{name}" if name == "product_name" and not i else str(i) for name in PRODUCTS_RAW.fieldNames()) for i in range(30)]
+    write_csv(spark.createDataFrame(rows, PRODUCTS_RAW), f"{work}/input")
+    found = product_ingest(spark, f"{work}/input", work).collect()
+    assert sorted((r.key, r.product_name) for r in found) == sorted((str(i), str(i) if i else "0\nproduct_name") for i in range(30))
+    landed = files_below(f"{work}/sink/topics/products")
+    assert all(f.endswith(".txt") and "/partition=" in f and len(open(f).readlines()) <= 10 for f in landed)
