@@ -100,6 +100,15 @@ def test_a_mounted_folder_gets_one_file_for_ten_messages_and_nothing_else(spark)
     assert all(f.endswith(".txt") and not f.startswith(".") for f in files) and len(files) <= 2 * (10 + 4)
 
 
+def test_landed_values_are_read_back_unchanged(spark):
+    """Made-up values: a byte order mark, carriage returns, blanks, no text and no value."""
+    work = run_folder(spark, "test-landed-values")
+    values = ["\ufeffa", "b\rc", "d\r", " e ", "", None, ""]
+    rows = [(t, 0, i, value) for t in "ab" for i, value in enumerate(values)]
+    spark.createDataFrame(rows, "topic string, partition int, offset long, value string").write.parquet(f"{work}/log")
+    assert _land_log(spark, work) == {t: sorted((0, str(value)) for value in values) for t in "ab"}
+
+
 def test_restarts_add_files_for_new_messages_only(spark, monkeypatch):
     for store in ("mounted", "other"):
         if store == "other":
