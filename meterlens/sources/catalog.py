@@ -75,9 +75,11 @@ def json_table(spark: SparkSession, name: str, schema: T.StructType, path: str,
     """
     options = {"path": path, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": UNREAD, "timestampFormat": timestamp_format,
                "timestampNTZFormat": timestamp_format, "recursiveFileLookup": "true"}
+    existed = spark.catalog.tableExists(name)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({_ddl(schema)}, {UNREAD} STRING) USING json "
               f"OPTIONS ({_options(options)})")
-    spark.catalog.refreshTable(name)
+    if existed:  # a new table has no old list of its files, and making one takes long for many files
+        spark.catalog.refreshTable(name)
     # Any field that was read proves an object; Spark also refuses to read the unread lines alone.
     fields = [F.col(f"`{f.name}`").isNotNull() for f in schema]
     parsed = F.try_parse_json(UNREAD)

@@ -1,12 +1,16 @@
 """Jobs that land a topic and read it back: what they leave in its folder."""
 
 import os
+from types import SimpleNamespace
+
+import pyarrow as pa
 
 from meterlens.plans.ingest import product_ingest
 from meterlens.plans.topics import recreate_sensor_table
 from meterlens.schemas import PRODUCTS_RAW
 from meterlens.session import run_folder
 from meterlens.sources.files import write_csv
+from meterlens.streaming import landing
 
 
 def files_below(path):
@@ -32,3 +36,12 @@ def test_products_land_ten_to_a_file(spark):
     assert sorted((r.key, r.product_name) for r in found) == sorted((str(i), str(i) if i else "0\nproduct_name") for i in range(30))
     landed = files_below(f"{work}/sink/topics/products")
     assert all(f.endswith(".txt") and "/partition=" in f and len(open(f).readlines()) <= 10 for f in landed)
+
+
+def test_landed_files_are_dealt_over_folders(tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "FOLDER_FILES", 4)
+    monkeypatch.setattr(landing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 3)))
+    rows = pa.RecordBatch.from_pydict({"folder": [str(tmp_path)] * 95, "line": [b"%d" % i for i in range(95)]})
+    assert [b.to_pydict() for b in landing.write_files(iter([rows]), "first", 10)] == [{"folder": [str(tmp_path)]}]
+    assert sorted(len(names) for _, _, names in os.walk(tmp_path) if names) == [2, 4, 4]
+    assert sorted(int(line) for f in files_below(str(tmp_path)) for line in open(f)) == list(range(95))
