@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlens.llm.hash_bits import has_bit, hash_bits
 from meterlens.session import run_folder
 
 SHINGLE = 5
@@ -191,12 +192,14 @@ def verify(pairs: DataFrame, documents: DataFrame, path: str) -> DataFrame:
     """The pairs whose texts are similar.
 
     Texts in pairs are few against all; they are written below ``path`` once
-    and joined from there.
+    and joined from there.  They are told by bits of their ids, so that the
+    texts of all documents need not be exchanged; a few others may come along.
     """
     pairs.write.parquet(f"{path}/pairs")
     pairs = documents.sparkSession.read.parquet(f"{path}/pairs")
-    paired = pairs.select(F.explode(F.array("hub", "doc_id")).alias("doc_id")).distinct()
-    documents.select("doc_id", "text").join(paired, "doc_id", "left_semi").write.parquet(f"{path}/texts")
+    ids = pairs.select(F.explode(F.array("hub", "doc_id")).alias("doc_id"))
+    paired = hash_bits(ids.select(F.xxhash64("doc_id").alias("hash")), "hash").scalar()
+    documents.select("doc_id", "text").where(has_bit(paired, F.xxhash64("doc_id"))).write.parquet(f"{path}/texts")
     texts = documents.sparkSession.read.parquet(f"{path}/texts")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

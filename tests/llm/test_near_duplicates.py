@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from meterlens.llm.near_duplicates import Text, WordHashes, components, drop_duplicates, duplicate_classes, duplicate_report, similar
+from meterlens.llm.near_duplicates import Text, WordHashes, components, drop_duplicates, duplicate_classes, duplicate_report, similar, verify
+from meterlens.session import run_folder
 
 
 def aligned(a, b):
@@ -111,3 +112,12 @@ def test_texts_without_an_id_of_their_own_stay(spark):
     rows = [(None, "one two three"), (None, "four five six"), (None, "four five six"), (7, "seven eight"), (7, "nine ten"), (None, None)]
     kept = drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, {*rows}))
+
+
+def test_only_texts_in_pairs_are_exchanged(spark):
+    path = run_folder(spark, "test-pairs")
+    documents = spark.range(20000).selectExpr("id AS doc_id", "concat_ws(' ', 'one two three four five six', id div 2) AS text")
+    pairs = spark.createDataFrame([(2, 3), (4, 5), (6, 900)], "hub long, doc_id long")
+    assert sorted(map(tuple, verify(pairs, documents, path).collect())) == [(2, 3), (4, 5), (6, 900)]
+    written = {r.doc_id for r in spark.read.parquet(f"{path}/texts").collect()}
+    assert {2, 3, 4, 5, 6, 900} <= written and len(written) < 20
