@@ -1,92 +1,110 @@
 """Find phrases whose words stand together more often than each of their parts would suggest.
 
-Every word is counted once, together with the words after it: only the longest
-windows are counted from the text, padded where a piece of text ends.  Shorter
-phrases are prefixes of these windows, so a rollup sums their counts from the
-windows' counts, and no text is cut into phrases of each length.
+Tasks count the phrases of some megabytes of text at a time and pass them on
+packed together, many phrases to a row, so that the exchange stays about as
+large as the text however many phrases are frequent.  Each part of the phrases
+is then added up on its own.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterlens.llm.text_batches import even_parts
 from meterlens.session import run_folder
 
 BREAKS = ".,;:!?\n\v\f\r"  # phrases don't reach across these
+PLAIN = bytes.maketrans((ascii_uppercase + BREAKS + "\t").encode(), (ascii_lowercase + "\n" * len(BREAKS) + " ").encode())
 
-# Windows are cut at rare pairs of words.  These are told by one bit per hash value, 8 MB
-# in all; where pairs share a value, their phrases are merely counted in vain.
-SLOTS = 1 << 26
+COUNTED = 16 << 20  # bytes of text whose phrases a task counts at a time
+ADDED = 16 << 20  # bytes of text for each part of the phrases that is added up on its own
+LEAST_PARTS = 64
 
 # A language's phrases are first ranked in so many parts.
 PARTS = 16
 
 
-def split_words(documents: DataFrame) -> DataFrame:
-    """``lang`` and ``words``, the words of each text in order with a line feed wherever a piece ends."""
-    text = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase + BREAKS + "\t",
-                       ascii_lowercase + "\n" * len(BREAKS) + " ")
-    return documents.select(F.coalesce("lang", F.lit("und")).alias("lang"),
-                            F.regexp_extract_all(text, F.lit(r"[^ \n]+|\n"), F.lit(0)).alias("words"))
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, one after another, and for each word the number of the piece of text it stands in."""
+    joined = b"\n".join(t or b"" for t in texts.cast(pa.binary()).to_pylist())
+    signs = np.frombuffer(b"\n" + joined.translate(PLAIN) + b"\n", np.uint8)
+    inside = (signs != ord(" ")) & (signs != ord("\n"))
+    borders = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, ends = borders[::2], borders[1::2]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(signs[inside]))
+    return words, np.searchsorted(np.flatnonzero(signs == ord("\n")), starts)
 
 
-def all_windows(texts: DataFrame, longest: int) -> DataFrame:
-    """``lang`` and columns ``w1`` to ``w<longest>``: each word and the words after it in its piece, then ``''``."""
-    names = [f"w{i + 1}" for i in range(longest)]
-    shifted = [F.slice("words", i + 1, F.size("words")).alias(name) for i, name in enumerate(names)]
-    windows = texts.select("lang", *shifted).select("lang", F.inline(F.arrays_zip(*names))).where("w1 != '\n'")
-    ended, columns = F.lit(False), [F.col("w1")]
-    for name in names[1:]:
-        ended = ended | F.col(name).isNull() | (F.col(name) == "\n")
-        columns.append(F.when(ended, "").otherwise(F.col(name)).alias(name))
-    return windows.select("lang", *columns)
+def count_phrases(texts: pa.Array, longest: int, parts: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All phrases of up to ``longest`` words, how often each occurs, and its part, which a hash tells.
 
-
-def slot(first: str, second: str) -> Column:
-    return F.pmod(F.xxhash64("lang", first, second), F.lit(SLOTS))
-
-
-def frequent_pairs(windows: DataFrame, least: int) -> DataFrame:
-    """One row with a bit for each of ``SLOTS`` hash values, set where its pairs of words occur ``least`` times or more."""
-    found = windows.where("w2 != ''").groupBy(slot("w1", "w2").alias("slot")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))
-    empty = windows.sparkSession.range(SLOTS // 64).select("id", F.lit(0).cast("long").alias("bits"))
-    return found.select(F.floor(F.col("slot") / 64).alias("id"), bit.alias("bits")).union(empty).groupBy("id").agg(
-        F.bit_or("bits").alias("bits")).agg(F.sort_array(F.collect_list(F.struct("id", "bits"))).alias("all")).select(
-        F.col("all.bits").alias("bits"))
-
-
-def word_windows(texts: DataFrame, longest: int, least: int) -> DataFrame:
-    """:func:`all_windows`, each cut before the first pair of words that is too rare for any frequent phrase."""
-    windows = all_windows(texts, longest)
-    bits, ended, columns = frequent_pairs(windows, least).scalar(), F.lit(False), [F.col("w1")]
-    for i in range(2, longest + 1):
-        place = slot(f"w{i - 1}", f"w{i}")
-        bit = F.call_function("shiftright", F.get(bits, F.floor(place / 64).cast("int")), (place % 64).cast("int"))
-        ended = ended | (F.col(f"w{i}") == "") | (bit % 2 == 0)
-        columns.append(F.when(ended, "").otherwise(F.col(f"w{i}")).alias(f"w{i}"))
-    return windows.select("lang", *columns)
-
-
-def phrase_counts(documents: DataFrame, path: str, longest: int = 3, least: int = 10) -> DataFrame:
+    The empty phrase has the number of all words.
+    """
+    words, piece = split_words(texts)
+    coded = words.dictionary_encode()
+    codes = coded.indices.to_numpy().astype(np.int64)
+    hashes = np.array([zlib.crc32(w) for w in coded.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
+    phrases, counts, owner = [pa.array([""])], [np.array([len(words)])], [np.zeros(1, np.int64)]
+    piece = np.append(piece, np.full(longest, -1))
+    at, ids = np.arange(len(words)), codes  # where phrases begin, and equal numbers for equal ones
+    for size in range(1, longest + 1):
+        if size > 1:
+            fits = piece[at] == piece[at + size - 1]
+            at = at[fits]
+            ids, _ = pd.factorize(ids[fits] * len(hashes) + codes[at + size - 1])
+        counts.append(np.bincount(ids))
+        example = np.zeros(len(counts[-1]), np.int64)
+        example[ids] = at
+        phrases.append(pc.binary_join_element_wise(*(words.take(pa.array(example + i)) for i in range(size)), " "))
+        mixed = np.zeros(len(example), np.uint64)
+        for i in range(size):
+            mixed = (mixed + hashes[codes[example + i]] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        owner.append((mixed >> np.uint64(24)).astype(np.int64) % parts)
+    return pa.concat_arrays(phrases), np.concatenate(counts), np.concatenate(owner)
+
+
+def phrase_counts(documents: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     """``lang, words, n`` of all phrases of up to ``longest`` words that occur ``least`` times or more.
 
     ``words`` is an array; the empty one has the number of all words of the
-    language.  Counts of the windows are written below ``path``.
+    language.
     """
-    names = [f"w{i + 1}" for i in range(longest)]
-    word_windows(split_words(documents), longest, least).groupBy("lang", *names).agg(
-        F.count(F.lit(1)).alias("n")).write.parquet(f"{path}/windows")
-    counted = documents.sparkSession.read.parquet(f"{path}/windows")
-    shorter = counted.rollup("lang", *names[:-1]).agg(F.sum("n").alias("n")).where("lang is not null").withColumn(
-        names[-1], F.lit(None).cast("string"))
-    frequent = [part.where(F.col("n") >= least).select("lang", F.array(*names).alias("words"), "n")
-                for part in (counted, shorter)]
-    # NULL stands for words that were summed over, '' for places after the end of a window.
-    return frequent[0].union(frequent[1]).withColumn("words", F.array_compact("words")).where("not array_contains(words, '')")
+    parts = LEAST_PARTS + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ADDED
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in even_parts(batches, COUNTED):
+            for lang in batch.column("lang").unique():
+                phrases, counts, part = count_phrases(batch.filter(pc.equal(batch.column("lang"), lang)).column("text"), longest, parts)
+                order = np.argsort(part, kind="stable")
+                first = np.flatnonzero(np.diff(part[order], prepend=-1))
+                bounds = pa.array(np.append(first, len(order)), pa.int32())
+                packed = pc.binary_join(pa.ListArray.from_arrays(bounds, phrases.take(pa.array(order))), "\n")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part[order][first]), pa.array([lang.as_py()] * len(first)), packed, pa.ListArray.from_arrays(bounds, pa.array(counts[order]))],
+                    names=["part", "lang", "phrases", "counts"])
+
+    def add(packed: pa.Table) -> pa.Table:
+        packed = packed.combine_chunks()
+        phrases = pc.split_pattern(packed["phrases"], "\n")
+        single = pa.table({"lang": packed["lang"].take(pc.list_parent_indices(phrases)), "phrase": pc.list_flatten(phrases),
+                           "n": pc.list_flatten(packed["counts"])})
+        sums = single.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return sums.filter(pc.field("n_sum") >= least).select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+
+    rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+    counted = rows.mapInArrow(count, "part bigint, lang string, phrases string, counts array<bigint>")
+    return counted.groupBy("part").applyInArrow(add, "lang string, phrase string, n bigint").select(
+        "lang", F.array_remove(F.split("phrase", " "), "").alias("words"), "n")
 
 
 def contiguous(words: Column, least: int) -> Column:
@@ -109,7 +127,7 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, inside
     """
     spark = documents.sparkSession
     path = run_folder(spark, "phrases")
-    phrase_counts(documents, path, longest, least).write.parquet(f"{path}/phrases")
+    phrase_counts(documents, longest, least).write.parquet(f"{path}/phrases")
     counts = spark.read.parquet(f"{path}/phrases")
     phrases = counts.where(F.size("words") > 1)
     known = lambda words, n: counts.select("lang", F.col("words").alias(words), F.col("n").alias(n))

@@ -1,10 +1,12 @@
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from meterlens.llm.collocations import collocation_report, collocations
+from meterlens.session import shared_root
 
 
 def expected(rows, longest=3, least=10, inside=50, most=2000):
@@ -55,3 +57,15 @@ def test_phrases_of_the_corpus(spark, tables):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_rare_phrases_of_frequent_pairs_are_not_stored(spark):
+    """Pairs of these words are frequent, but hardly any three of them: only what is frequent goes to files."""
+    draw = random.Random(5)
+    words = ["".join(draw.choices("abcdefgh", k=3)) for _ in range(60)]
+    texts = [" ".join(draw.choices(words, k=2000)) for _ in range(100)]
+    root = Path(shared_root(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in root.rglob("*.parquet"))
+    before = stored()
+    assert collocations(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")).count() > 1000
+    assert stored() - before < sum(map(len, texts)) / 4
