@@ -16,15 +16,18 @@ from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterlens.llm.text_batches import even_parts
 from meterlens.session import run_folder
 
 END = 2
 SPACE = "\u0120"  # how byte-level vocabularies write a space
 ALONE = re.compile(r" (?!\s)(?<!\s )")  # a space without other white space next to it
-INNER = re.compile(r" \s|\s ")
+WHITE = r"[\x09-\x0d\x1c-\x20\x{85}\p{Z}]"
+INNER = f" {WHITE}|{WHITE} "  # a space next to other white space
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -35,7 +38,9 @@ ORC_OPTIONS = {
 }
 
 # Distinct words whose ids a worker remembers; with more it starts anew.
-MOST_WORDS = 150_000
+MOST_WORDS = 500_000
+
+ENCODED = 4 << 20  # bytes of text encoded at a time
 
 
 class Words(dict):
@@ -89,18 +94,30 @@ class Encoder:
         parts = [next(together) if p else np.array(next(alone), np.int32) for p in plain]
         return np.concatenate(parts), np.array(list(map(len, parts)))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def split(self, texts: pa.Array) -> pa.Array:
+        """The words of each text; spaces next to other white space stay inside of words."""
+        odd = pc.match_substring_regex(texts, INNER)
+        pieces = pc.split_pattern(texts, " ")
+        if not pc.any(odd).as_py():
+            return pieces
+        runs = pa.array(map(ALONE.split, texts.filter(odd).to_pylist()), pieces.type)
+        number = np.arange(len(texts))
+        number[odd.to_numpy(zero_copy_only=False)] = len(texts) + np.arange(len(runs))
+        return pa.concat_arrays([pieces, runs]).take(pa.array(number))
+
+    def encode(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
         if len(self.words) > MOST_WORDS:
             self.forget()
-        known, words, counts = len(self.words), [], []
-        for text in texts:
-            # A first word has no space before it; a space in front marks it, and no other word has one.
-            pieces = ALONE.split(text) if INNER.search(text) else text.split(" ")
-            pieces[0] = " " + pieces[0]
-            words += pieces
-            counts.append(len(pieces))
-        numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        if not len(texts):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        known, pieces = len(self.words), self.split(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
+        firsts, words = pieces.offsets.to_numpy()[:-1], pieces.values
+        coded = words.dictionary_encode()
+        look_up = lambda some: np.fromiter(map(self.words.__getitem__, some), np.int64, len(some))
+        numbers = look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        # A first word has no space before it; a space in front marks it, and no other word has one.
+        numbers[firsts] = look_up([" " + w for w in words.take(pa.array(firsts)).to_pylist()])
         if new := list(islice(self.words, known, None)):
             ids, sizes = self.spell(new)
             self.ids = np.concatenate([self.ids, ids])
@@ -108,7 +125,7 @@ class Encoder:
         start, size = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
         first = np.cumsum(size) - size
         out = self.ids[np.arange(size.sum()) + np.repeat(start - first, size)]
-        return out, np.add.reduceat(size, np.cumsum([0, *counts[:-1]])) if counts else size
+        return out, np.add.reduceat(size, firsts)
 
 
 @lru_cache(1)
@@ -129,15 +146,13 @@ def encode_documents(documents: DataFrame, vocabulary: str, end: int = END) -> D
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids, sizes = encoder(shared.value).encode([t or "" for t in part.column("text").to_pylist()])
-                ends = np.cumsum(sizes)
-                offsets = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.ListArray.from_arrays(offsets, np.insert(ids, ends, end))],
-                    names=["doc_id", "tokens"])
+        for part in even_parts(batches, ENCODED):
+            ids, sizes = encoder(shared.value).encode(part.column("text").fill_null(""))
+            ends = np.cumsum(sizes)
+            offsets = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.ListArray.from_arrays(offsets, np.insert(ids, ends, end))],
+                names=["doc_id", "tokens"])
 
     rows = documents.select("doc_id", "text")
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, tokens array<int>")

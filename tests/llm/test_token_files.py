@@ -38,6 +38,16 @@ def test_runs_of_white_space_encode_like_whole_texts(vocabulary):
             assert ids.tolist() == sum(whole, []) and sizes.tolist() == list(map(len, whole))
 
 
+def test_words_are_encoded_once(vocabulary, monkeypatch):
+    encoder, spelled = Encoder(vocabulary_text(vocabulary)), []
+    spell = encoder.spell
+    monkeypatch.setattr(encoder, "spell", lambda words: spelled.extend(words) or spell(words))
+    texts = [" ".join(f"w{i}" for i in range(start, start + 50_000)) for start in range(0, 200_000, 50_000)]
+    for text in texts * 2:
+        encoder.encode([text])
+    assert len(spelled) == len(set(spelled)) > 199_000
+
+
 def test_index_equals_ids_in_order(spark, vocabulary):
     rows = [(i * 7 % 19, t, "x") for i, t in enumerate([*TEXTS, None])]
     documents = spark.createDataFrame(rows, "doc_id long, text string, tokens string")
