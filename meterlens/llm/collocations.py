@@ -25,8 +25,9 @@ from meterlens.session import run_folder
 BREAKS = ".,;:!?\n\v\f\r"  # phrases don't reach across these
 PLAIN = bytes.maketrans((ascii_uppercase + BREAKS + "\t").encode(), (ascii_lowercase + "\n" * len(BREAKS) + " ").encode())
 
-COUNTED = 16 << 20  # bytes of text whose phrases a task counts at a time
-ADDED = 16 << 20  # bytes of text for each part of the phrases that is added up on its own
+COUNTED = 8 << 20  # bytes of text whose phrases a task counts at a time
+PACKED = 16  # so many times it packs some of them
+ADDED = 8 << 20  # bytes of text for each part of the phrases that is added up on its own
 LEAST_PARTS = 64
 
 # A language's phrases are first ranked in so many parts.
@@ -45,16 +46,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(np.flatnonzero(signs == ord("\n")), starts)
 
 
-def count_phrases(texts: pa.Array, longest: int, parts: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """All phrases of up to ``longest`` words, how often each occurs, and its part, which a hash tells.
+def count_phrases(texts: pa.Array, longest: int, parts: int) -> Iterator[tuple[pa.Array, pa.Array, pa.Array]]:
+    """All phrases of up to ``longest`` words and how often each occurs, packed by part, which a hash tells.
 
-    The empty phrase has the number of all words.
+    The empty phrase has the number of all words.  Phrases are numbers until
+    they are packed, some parts at a time, as their text takes several times
+    the room of ``texts``.
     """
     words, piece = split_words(texts)
     coded = words.dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.int64)
     hashes = np.array([zlib.crc32(w) for w in coded.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
-    phrases, counts, owner = [pa.array([""])], [np.array([len(words)])], [np.zeros(1, np.int64)]
+    firsts, sizes, counts, owner = [np.zeros(1, np.int32)], [np.zeros(1, np.int8)], [np.array([len(words)])], [np.zeros(1, np.int32)]
     piece = np.append(piece, np.full(longest, -1))
     at, ids = np.arange(len(words)), codes  # where phrases begin, and equal numbers for equal ones
     for size in range(1, longest + 1):
@@ -63,14 +66,27 @@ def count_phrases(texts: pa.Array, longest: int, parts: int) -> tuple[pa.Array,
             at = at[fits]
             ids, _ = pd.factorize(ids[fits] * len(hashes) + codes[at + size - 1])
         counts.append(np.bincount(ids))
-        example = np.zeros(len(counts[-1]), np.int64)
+        example = np.zeros(len(counts[-1]), np.int32)
         example[ids] = at
-        phrases.append(pc.binary_join_element_wise(*(words.take(pa.array(example + i)) for i in range(size)), " "))
+        firsts.append(example)
+        sizes.append(np.full(len(example), size, np.int8))
         mixed = np.zeros(len(example), np.uint64)
         for i in range(size):
             mixed = (mixed + hashes[codes[example + i]] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        owner.append((mixed >> np.uint64(24)).astype(np.int64) % parts)
-    return pa.concat_arrays(phrases), np.concatenate(counts), np.concatenate(owner)
+        owner.append(((mixed >> np.uint64(24)) % np.uint64(parts)).astype(np.int32))
+    first, size, n, part = map(np.concatenate, (firsts, sizes, counts, owner))
+    del piece, at, ids, codes, coded, firsts, sizes, counts, owner
+    order = np.argsort(part, kind="stable")
+    edges = np.append(np.flatnonzero(np.diff(part[order], prepend=-1)), len(order))
+    for some in np.array_split(np.arange(len(edges) - 1), PACKED):
+        if len(some):
+            bounds = edges[some[0]:some[-1] + 2]
+            rows = order[bounds[0]:bounds[-1]]
+            one, *others = (words.take(pa.array(first[rows] + i, mask=size[rows] <= i)) for i in range(longest))
+            phrases = pc.binary_join_element_wise(one.fill_null(""), *others, " ", null_handling="skip")
+            lists = pa.array(bounds - bounds[0], pa.int32())
+            yield (pa.array(part[order[bounds[:-1]]], pa.int64()), pc.binary_join(pa.ListArray.from_arrays(lists, phrases), "\n"),
+                   pa.ListArray.from_arrays(lists, pa.array(n[rows], pa.int64())))
 
 
 def phrase_counts(documents: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -84,26 +100,22 @@ def phrase_counts(documents: DataFrame, longest: int = 3, least: int = 10) -> Da
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in even_parts(batches, COUNTED):
             for lang in batch.column("lang").unique():
-                phrases, counts, part = count_phrases(batch.filter(pc.equal(batch.column("lang"), lang)).column("text"), longest, parts)
-                order = np.argsort(part, kind="stable")
-                first = np.flatnonzero(np.diff(part[order], prepend=-1))
-                bounds = pa.array(np.append(first, len(order)), pa.int32())
-                packed = pc.binary_join(pa.ListArray.from_arrays(bounds, phrases.take(pa.array(order))), "\n")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[order][first]), pa.array([lang.as_py()] * len(first)), packed, pa.ListArray.from_arrays(bounds, pa.array(counts[order]))],
-                    names=["part", "lang", "phrases", "counts"])
+                texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
+                for part, phrases, counts in count_phrases(texts, longest, parts):
+                    yield pa.RecordBatch.from_arrays([part, pa.repeat(lang, len(part)), phrases, counts],
+                                                     names=["part", "lang", "phrases", "counts"])
 
     def add(packed: pa.Table) -> pa.Table:
-        packed = packed.combine_chunks()
-        phrases = pc.split_pattern(packed["phrases"], "\n")
-        single = pa.table({"lang": packed["lang"].take(pc.list_parent_indices(phrases)), "phrase": pc.list_flatten(phrases),
-                           "n": pc.list_flatten(packed["counts"])})
-        sums = single.group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-        return sums.filter(pc.field("n_sum") >= least).select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+        lang, packed = packed["lang"][0], packed.combine_chunks()
+        coded = pc.list_flatten(pc.split_pattern(packed["phrases"], "\n")).combine_chunks().dictionary_encode()
+        sums = np.zeros(len(coded.dictionary), np.int64)
+        np.add.at(sums, coded.indices.to_numpy(), pc.list_flatten(packed["counts"]).to_numpy())
+        often = sums >= least
+        return pa.table({"lang": pa.repeat(lang, int(often.sum())), "phrase": coded.dictionary.filter(pa.array(often)), "n": sums[often]})
 
     rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     counted = rows.mapInArrow(count, "part bigint, lang string, phrases string, counts array<bigint>")
-    return counted.groupBy("part").applyInArrow(add, "lang string, phrase string, n bigint").select(
+    return counted.groupBy("part", "lang").applyInArrow(add, "lang string, phrase string, n bigint").select(
         "lang", F.array_remove(F.split("phrase", " "), "").alias("words"), "n")
 
 

@@ -3,9 +3,10 @@ import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
-from meterlens.llm.collocations import collocation_report, collocations
+from meterlens.llm.collocations import collocation_report, collocations, count_phrases
 from meterlens.session import shared_root
 
 
@@ -69,3 +70,18 @@ def test_rare_phrases_of_frequent_pairs_are_not_stored(spark):
     before = stored()
     assert collocations(spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")).count() > 1000
     assert stored() - before < sum(map(len, texts)) / 4
+
+
+def test_phrases_are_packed_in_little_memory():
+    """All phrases written out at once would take many times the room of their text."""
+    draw = random.Random(7)
+    words = ["".join(draw.choices("abcdefgh", k=7)) for _ in range(20_000)]
+    texts = pa.array([" ".join(draw.choices(words, k=2000)) for _ in range(100)])
+    usual, counted = pa.default_memory_pool(), pa.proxy_memory_pool(pa.default_memory_pool())
+    pa.set_memory_pool(counted)
+    try:
+        for _ in count_phrases(texts, 3, 64):
+            pass
+    finally:
+        pa.set_memory_pool(usual)
+    assert counted.max_memory() < 6 * texts.nbytes
