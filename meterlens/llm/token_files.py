@@ -7,16 +7,16 @@ parallel.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import compress, islice
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,10 +24,39 @@ from meterlens.llm.text_batches import even_parts
 from meterlens.session import run_folder
 
 END = 2
-SPACE = "\u0120"  # how byte-level vocabularies write a space
-ALONE = re.compile(r" (?!\s)(?<!\s )")  # a space without other white space next to it
-WHITE = r"[\x09-\x0d\x1c-\x20\x{85}\p{Z}]"
-INNER = f" {WHITE}|{WHITE} "  # a space next to other white space
+SPACE, LINE = "\u0120", "\u010a"  # how byte-level vocabularies write a space and a line feed
+
+# Kinds of characters, told by their bytes.  ``WHITE`` is white space that stands alone, ``ODD`` whatever may be more.
+ODD, LETTER, DIGIT, SIGN, APOSTROPHE, OTHER, BLANK, WHITE = range(8)
+KIND = np.array([WHITE if 9 <= b <= 13 else BLANK if b == 32 else OTHER if b > 127 else ODD if b < 32 or b == 127 else APOSTROPHE if b == 39 else
+                 DIGIT if chr(b).isdigit() else LETTER if chr(b).isalpha() else SIGN for b in range(256)], np.uint8)
+BEFORE_BLANK = [(k, BLANK) for k in (LETTER, DIGIT, SIGN, APOSTROPHE, OTHER)]
+# Between these the splitter of byte-level vocabularies always cuts; an apostrophe can belong to the letters after it.
+CUTS = BEFORE_BLANK + [(k, WHITE) for k, _ in BEFORE_BLANK] + [(WHITE, k) for k in (LETTER, DIGIT, SIGN, APOSTROPHE)] + [
+    (LETTER, DIGIT), (LETTER, SIGN), (LETTER, APOSTROPHE), (DIGIT, LETTER), (DIGIT, SIGN), (DIGIT, APOSTROPHE), (SIGN, LETTER), (SIGN, DIGIT),
+    (APOSTROPHE, DIGIT)]
+SIMPLE = re.compile(r" ?\S+")
+
+
+def kinds(data: np.ndarray) -> np.ndarray:
+    """The kind of each byte of UTF-8 text; all bytes of a character have the same."""
+    kind = KIND[data]
+    latin = np.flatnonzero(data == 0xC3)
+    latin = latin[(data[latin + 1] & 0xDF) != 0x97]  # the signs for times and divided by are left out with two letters
+    kind[latin] = kind[latin + 1] = LETTER
+    # Characters that are white space, or near it in the table of characters.
+    two = np.flatnonzero(data == 0xC2)
+    two = two[data[two + 1] <= 0xA0]
+    kind[two] = kind[two + 1] = ODD
+    three = np.flatnonzero((data >= 0xE1) & (data <= 0xE3))
+    first, second, third = (data[three + i] for i in range(3))
+    three = three[(first == 0xE1) & ((second == 0x9A) | (second == 0xA0)) | (first == 0xE3) & (second == 0x80) & (third == 0x80)
+                  | (first == 0xE2) & ((second == 0x80) & ((third < 0x90) | (third > 0xA7)) | (second == 0x81))]
+    kind[three] = kind[three + 1] = kind[three + 2] = ODD
+    white = np.flatnonzero(kind == WHITE)
+    kind[white[np.isin(kind[white - 1], (ODD, BLANK, WHITE))]] = ODD
+    return kind
+
 
 ORC_OPTIONS = {
     "compression": "zstd",
@@ -37,7 +66,7 @@ ORC_OPTIONS = {
     "orc.stripe.size": str(16 << 20),
 }
 
-# Distinct words whose ids a worker remembers; with more it starts anew.
+# Distinct words whose ids a worker remembers; with more it forgets those that it met only once.
 MOST_WORDS = 500_000
 
 ENCODED = 4 << 20  # bytes of text encoded at a time
@@ -54,11 +83,10 @@ class Words(dict):
 class Encoder:
     """Encodes texts with a byte-level BPE of the tokenizers library, each distinct word once.
 
-    The byte-level splitter never joins a word to what stands before its
-    space, so the ids of single words, each with its leading space, add up to
-    the ids of the text.  A space next to other white space, such as a
-    no-break space, can be in one token with it; words around such a run are
-    encoded together with it.
+    The tokenizer first splits a text into words, each with the space before
+    it, and signs.  Where it is sure to cut, texts are cut beforehand, so the
+    ids of the parts add up to the ids of the text.  Other vocabularies may
+    keep signs and words together; with them texts are cut at spaces only.
     """
 
     def __init__(self, vocabulary: str):
@@ -68,11 +96,25 @@ class Encoder:
         tokens = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(tokens.values()) + 1, bool)  # ids whose text begins with a space
         self.spaced[[number for token, number in tokens.items() if token.startswith(SPACE)]] = True
-        self.forget()
+        self.line = tokens.get(LINE, -1)
+        rules = json.loads(vocabulary)
+        splitter = rules.get("pre_tokenizer") or {}
+        usual = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not rules.get("normalizer")
+        self.cuts = np.zeros(64, bool)
+        self.cuts[[8 * left + right for left, right in (CUTS if usual else BEFORE_BLANK)]] = True
+        self.added = re.compile("|".join(re.escape(t["content"]) for t in rules.get("added_tokens") or []).encode() or b"(?!)")
+        self.words = Words()
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int32)  # of all words, one after another
+        self.met = np.zeros(0, np.int32)  # how many times each word was looked up
 
     def forget(self) -> None:
-        self.words = Words()
-        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)  # of all words, one after another
+        """Keep the words that were looked up again, if they are few enough."""
+        keep = self.met > 1
+        keep &= 2 * keep.sum() < MOST_WORDS
+        sizes = np.diff(self.ends)
+        self.words = Words(zip(compress(self.words, keep), range(len(keep))))
+        self.ids, self.ends = self.ids[np.repeat(keep, sizes)], np.concatenate([[0], np.cumsum(sizes[keep])]).astype(np.int32)
+        self.met = np.ones(len(self.words), np.int32)
 
     def whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -80,30 +122,40 @@ class Encoder:
     def spell(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words, one after another, and how many each word has.
 
-        Words without a space are encoded as one text: a space begins each of them and is nowhere else.
+        Words without inner white space are encoded as one text: a space or a line feed begins each of them and is nowhere else.
         """
-        plain = [bool(w) and " " not in w for w in words]
-        ids = np.array(self.whole(["".join(" " + w for w in compress(words, plain))])[0], np.int32)
-        starts = np.flatnonzero(self.spaced[ids])
-        if len(starts) != sum(plain):  # the vocabulary has other tokens that begin with a space
-            plain = [False] * len(words)
-        if all(plain):
-            return ids, np.diff(starts, append=len(ids))
-        together = iter(np.split(ids, starts[1:]))
-        alone = iter(self.whole([w[1:] if w[:1] == " " else " " + w for w, p in zip(words, plain) if not p]))
-        parts = [next(together) if p else np.array(next(alone), np.int32) for p in plain]
-        return np.concatenate(parts), np.array(list(map(len, parts)))
-
-    def split(self, texts: pa.Array) -> pa.Array:
-        """The words of each text; spaces next to other white space stay inside of words."""
-        odd = pc.match_substring_regex(texts, INNER)
-        pieces = pc.split_pattern(texts, " ")
-        if not pc.any(odd).as_py():
-            return pieces
-        runs = pa.array(map(ALONE.split, texts.filter(odd).to_pylist()), pieces.type)
-        number = np.arange(len(texts))
-        number[odd.to_numpy(zero_copy_only=False)] = len(texts) + np.arange(len(runs))
-        return pa.concat_arrays([pieces, runs]).take(pa.array(number))
+        simple = np.fromiter((SIMPLE.fullmatch(w) is not None for w in words), bool, len(words))
+        together = "".join(w if w[0] == " " else "\n" + w for w in compress(words, simple))
+        ids = np.array(self.whole([together])[0], np.int32)
+        line = ids == self.line
+        starts = np.flatnonzero(self.spaced[ids] | line)
+        if len(starts) != simple.sum():  # the vocabulary has other tokens that begin with a space
+            simple[:] = False
+            ids = line = starts = np.zeros(0, np.int32)
+        alone = self.whole(list(compress(words, ~simple)))
+        sizes = np.zeros(len(words), np.int32)
+        sizes[simple] = np.diff(starts, append=len(ids)) - line[starts]
+        sizes[~simple] = list(map(len, alone))
+        out, owned = np.empty(sizes.sum(), np.int32), np.repeat(simple, sizes)
+        out[owned] = ids[line == 0]
+        out[~owned] = list(chain.from_iterable(alone))
+        return out, sizes
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, one after another, and where in them each text begins and the last one ends."""
+        bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        if bounds[0] == bounds[-1]:
+            return pa.array([], pa.string()), np.zeros(len(bounds), np.int64)
+        buffer = texts.buffers()[2].slice(bounds[0], bounds[-1] - bounds[0])
+        data, bounds = np.frombuffer(buffer, np.uint8), bounds - bounds[0]
+        kind = kinds(data)
+        cut = np.ones(len(data) + 1, bool)
+        cut[1:-1] = self.cuts[8 * kind[:-1] + kind[1:]]
+        for found in self.added.finditer(buffer):
+            cut[found.start() + 1:found.end()] = False
+        cut[bounds] = True
+        starts = np.flatnonzero(cut).astype(np.int32)
+        return pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), buffer), np.searchsorted(starts, bounds)
 
     def encode(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
@@ -111,21 +163,22 @@ class Encoder:
             self.forget()
         if not len(texts):
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        known, pieces = len(self.words), self.split(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
-        firsts, words = pieces.offsets.to_numpy()[:-1], pieces.values
+        known = len(self.words)
+        words, bounds = self.split(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()))
         coded = words.dictionary_encode()
-        look_up = lambda some: np.fromiter(map(self.words.__getitem__, some), np.int64, len(some))
-        numbers = look_up(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
-        # A first word has no space before it; a space in front marks it, and no other word has one.
-        numbers[firsts] = look_up([" " + w for w in words.take(pa.array(firsts)).to_pylist()])
+        numbers = np.fromiter(map(self.words.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)), np.int32, len(coded.dictionary))
         if new := list(islice(self.words, known, None)):
             ids, sizes = self.spell(new)
             self.ids = np.concatenate([self.ids, ids])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        start, size = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
-        first = np.cumsum(size) - size
-        out = self.ids[np.arange(size.sum()) + np.repeat(start - first, size)]
-        return out, np.add.reduceat(size, firsts)
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes, dtype=np.int32)])
+            self.met = np.concatenate([self.met, np.zeros(len(new), np.int32)])
+        self.met[numbers] += 1
+        indices = coded.indices.to_numpy()
+        start, size = self.ends[numbers][indices], (self.ends[numbers + 1] - self.ends[numbers])[indices]
+        ends = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
+        places = np.repeat(start - ends[:-1], size)
+        places += np.arange(len(places), dtype=np.int32)
+        return self.ids[places], np.diff(ends[bounds])
 
 
 @lru_cache(1)

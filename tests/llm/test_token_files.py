@@ -1,11 +1,13 @@
 import os
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterlens.llm import token_files
 from meterlens.llm.token_files import END, Encoder, index_documents, read_documents, vocabulary_text, write_token_files
 
 TEXTS = ["a  b", "a \n b", " x", " ", "", "a\n b", "a \n\n b", "it's 'll  x", "<|endoftext|> a", "a <|endoftext|>b",
@@ -48,6 +50,40 @@ def test_words_are_encoded_once(vocabulary, monkeypatch):
     assert len(spelled) == len(set(spelled)) > 199_000
 
 
+def test_words_are_encoded_once_whatever_signs_follow(vocabulary, monkeypatch):
+    encoder, spelled = Encoder(vocabulary_text(vocabulary)), []
+    spell = encoder.spell
+    monkeypatch.setattr(encoder, "spell", lambda words: spelled.extend(words) or spell(words))
+    signs = [", ", ". ", "! ", "?! ", "...\n", "; "]
+    texts = [" " + "".join(f"élan{sign}élan " for sign in signs), " élan's élan\n"]
+    ids, _ = encoder.encode(texts)
+    assert ids.tolist() == sum(encoder.whole(texts), [])
+    assert len([word for word in spelled if "élan" in word]) <= 2
+
+
+def test_signs_and_letters_encode_like_whole_texts(vocabulary):
+    encoder, draw = Encoder(vocabulary_text(vocabulary)), random.Random(8)
+    signs = ["a", "Bc", "é", "\u00d7", "\u00f7", "'", "'s", "'ll", "7", ",", "!!", " ", " ", " ", "\n", "\n", "\r", "\t", "\x85", "\u2003", "\u2028",
+             "\u2014", "\u201d", "\u0301", "\u0441\u043b", "\u6f22", "\u304b", "\U0001f600", "<|endoftext|>", "<|", "|>"]
+    for _ in range(300):
+        texts = ["".join(draw.choices(signs, k=draw.randrange(25))) for _ in range(20)]
+        ids, sizes = encoder.encode(texts)
+        whole = encoder.whole(texts)
+        assert ids.tolist() == sum(whole, []) and sizes.tolist() == list(map(len, whole))
+
+
+def test_frequent_words_are_remembered(vocabulary, monkeypatch):
+    monkeypatch.setattr(token_files, "MOST_WORDS", 100)
+    encoder, spelled = Encoder(vocabulary_text(vocabulary)), []
+    spell = encoder.spell
+    monkeypatch.setattr(encoder, "spell", lambda words: spelled.extend(words) or spell(words))
+    letters = ["".join(pair) for pair in product("abcdefghijklmnopqrstuvwxyz", repeat=2)]
+    for start in range(0, 600, 20):
+        texts = [" often " + " ".join(letters[start:start + 20])]
+        assert encoder.encode(texts)[0].tolist() == encoder.whole(texts)[0]
+    assert spelled.count(" often") == 1 and len(encoder.words) < 200
+
+
 def test_index_equals_ids_in_order(spark, vocabulary):
     rows = [(i * 7 % 19, t, "x") for i, t in enumerate([*TEXTS, None])]
     documents = spark.createDataFrame(rows, "doc_id long, text string, tokens string")
